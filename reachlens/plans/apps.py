@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reachlens.functions.text import same_text
 from reachlens.functions.timeparts import hour_in_range, local_hour
@@ -177,7 +176,7 @@ def usage_audience(spark: SparkSession, root: str, threshold: int = 400, categor
     return audience_intersect([heavy, users])
 
 
-PERSONA_SCHEMA = StructType.fromDDL("label string, reach bigint, rank int, section string")
+PERSONA_SCHEMA = ("label string, reach bigint, rank int, section string")
 
 
 def profile_sections(bundles: DataFrame, catalog: DataFrame, sections: Sequence[str],

@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reachlens.functions.ids import valid_id
 from reachlens.functions.labels import FIXED_TIER_CUTS, FIXED_TIER_LABELS, fixed_tier, relative_tier
@@ -248,7 +247,7 @@ def carrier_split_export(spark: SparkSession, root: str, out: str | None = None)
     return export_split(pairs, "carrier", output_dir(spark, "carrier_split_export", out))
 
 
-COHORT_SCHEMA = StructType.fromDDL("period string, carrier string, section string, value string, reach bigint")
+COHORT_SCHEMA = ("period string, carrier string, section string, value string, reach bigint")
 
 
 def carrier_cohorts(months: DataFrame, carriers: Sequence[str]) -> DataFrame:

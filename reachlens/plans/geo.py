@@ -38,7 +38,7 @@ def poi_census(spark: SparkSession, root: str) -> DataFrame:
                                            F.count_distinct("unique_id").alias("pois"))
 
 
-POI_REPORT_SCHEMA = StructType.fromDDL("period string, level int, code string, name string, reach bigint")
+POI_REPORT_SCHEMA = ("period string, level int, code string, name string, reach bigint")
 
 
 def poi_category_reach(months: DataFrame, poi: DataFrame, taxonomy: DataFrame, periods: Sequence[str],
@@ -115,7 +115,7 @@ def _hits_at_pois(t, levels: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
     return per_poi.join(t.poi_master.select(F.col("unique_id").alias("poi_id"), "level_id"), "poi_id")
 
 
-GEOFENCE_REPORT_SCHEMA = StructType.fromDDL("level int, code string, name string, reach bigint, hits bigint")
+GEOFENCE_REPORT_SCHEMA = ("level int, code string, name string, reach bigint, hits bigint")
 
 
 def geofence_category_report(spark: SparkSession, root: str, hit_paths: Sequence[str] | None = None,

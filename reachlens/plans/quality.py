@@ -106,7 +106,7 @@ def quality_profile(snap: DataFrame, schema: StructType = DEVICE_MONTHS) -> Data
     return long
 
 
-QUALITY_SCHEMA = StructType.fromDDL(
+QUALITY_SCHEMA = (
     "period string, field string, total bigint, nulls bigint, null_text bigint, nan bigint, empties bigint")
 
 

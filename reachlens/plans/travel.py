@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reachlens.functions.ids import valid_id
 from reachlens.functions.text import same_text
@@ -124,9 +123,6 @@ def trip_frequency(spark: SparkSession, root: str, city_a: str = "Nodipur", city
         "segment", F.coalesce("devices", F.lit(0)).cast("long").alias("devices"))
 
 
-TRIP_STAGE_SCHEMA = StructType.fromDDL("ifa string, day date")
-
-
 def traveller_audience_export(spark: SparkSession, root: str, origin: str = "Nodipur",
                               destination: str = "Shalbari", days: Sequence[str] | None = None,
                               out: str | None = None) -> DataFrame:

@@ -55,7 +55,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     w.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
     """Read header CSV from a file, folder or glob with a declared schema."""
     return spark.read.schema(schema).option("header", header).csv(path)
 

@@ -52,8 +52,8 @@ def _run(stream: DataFrame, fn, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- POI footfall per local day
 
-FOOTFALL_STATE = StructType.fromDDL("poi_id string, ifa string, row_key string, day date")
-FOOTFALL_RESULT = StructType.fromDDL("poi_id string, visitors bigint, hits bigint, day date")
+FOOTFALL_STATE = ("poi_id string, ifa string, row_key string, day date")
+FOOTFALL_RESULT = ("poi_id string, visitors bigint, hits bigint, day date")
 
 
 def footfall_rows(batch: DataFrame, max_late_days: int = 30) -> DataFrame:
@@ -93,9 +93,9 @@ def stream_poi_daily_footfall(spark: SparkSession, deliveries: str, out: str | N
 
 # ---------------------------------------------------------------- audience growth per device
 
-GROWTH_STATE = StructType.fromDDL(
+GROWTH_STATE = (
     "ifa string, poi_id string, first_batch string, first_seen timestamp_ntz, bucket int")
-GROWTH_RESULT = StructType.fromDDL(
+GROWTH_RESULT = (
     "ifa string, first_batch string, first_seen timestamp_ntz, pois bigint, bucket int")
 
 
