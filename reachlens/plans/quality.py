@@ -44,66 +44,47 @@ def value_profile(spark: SparkSession, root: str, fields: Sequence[str] = DEFAUL
     return reach_by(pairs, ["field", "value"])
 
 
-def _is_null_text(c: Column) -> Column:
-    return F.lower(F.trim(c)) == F.lit("null")
-
-
-def _count_in(arr: Column, pred) -> Column:
-    """Number of elements of a (possibly NULL) array that satisfy ``pred``."""
-    return F.coalesce(F.size(F.filter(arr, pred)), F.lit(0))
-
-
-def _field_test(name: str, test):
-    """Element predicate applying ``test`` to field ``name`` of a struct element."""
-    return lambda x: test(x[name])
+def _flags(name: str, c: Column, dtype, empty: Column | None = None) -> Column:
+    """One value's contribution to the profile: field name and 0/1 flags."""
+    text = (F.lower(F.trim(c)) == F.lit("null")) if isinstance(dtype, StringType) else F.lit(False)
+    nan = F.isnan(c) if isinstance(dtype, (FloatType, DoubleType)) else F.lit(False)
+    empty = empty if empty is not None else F.lit(False)
+    return F.struct(F.lit(name).alias("field"), c.isNull().alias("is_null"),
+                    F.coalesce(text, F.lit(False)).alias("is_text"), F.coalesce(nan, F.lit(False)).alias("is_nan"),
+                    F.coalesce(empty, F.lit(False)).alias("is_empty"))
 
 
 def quality_profile(snap: DataFrame, schema: StructType = DEVICE_MONTHS) -> DataFrame:
-    """(period, field, total, nulls, null_text, nan, empties) for every field of a snapshot."""
-    specs: list[tuple[str, list[Column]]] = []
-    zero = F.lit(0).cast("long")
-
-    def row_field(name: str, c: Column, dtype) -> None:
-        is_str = isinstance(dtype, StringType)
-        is_float = isinstance(dtype, (FloatType, DoubleType))
-        specs.append((name, [F.count("*"), F.count_if(c.isNull()),
-                             F.count_if(_is_null_text(c)) if is_str else zero,
-                             F.count_if(F.isnan(c)) if is_float else zero, zero]))
+    """(period, field, total, nulls, null_text, nan, empties) for every field of a snapshot.
 
+    Every value is turned into a small (field, flags) struct with ``inline`` -
+    row-level fields from each row, element fields from each array's exploded
+    elements (reading only that array's nested columns) - and one aggregation
+    per (period, field) adds the flags up.  Partial aggregation keeps the
+    shuffle at one row per (period, field) and task.
+    """
+    row_flags, parts = [], []
     for f in schema.fields:
         if f.name == "period":
             continue
         dt = f.dataType
         if isinstance(dt, StructType):
-            for sf in dt.fields:
-                row_field(f"{f.name}.{sf.name}", F.col(f.name)[sf.name], sf.dataType)
+            row_flags += [_flags(f"{f.name}.{sf.name}", F.col(f.name)[sf.name], sf.dataType) for sf in dt.fields]
         elif isinstance(dt, ArrayType):
             arr = F.col(f.name)
-            specs.append((f.name, [F.count("*"), F.count_if(arr.isNull()), zero, zero,
-                                   F.count_if(F.size(arr) == 0)]))
-            for ef in dt.elementType.fields:
-                is_str = isinstance(ef.dataType, StringType)
-                is_float = isinstance(ef.dataType, (FloatType, DoubleType))
-                n = ef.name
-                specs.append((f"{f.name}.{n}", [
-                    F.sum(F.coalesce(F.size(arr), F.lit(0))),
-                    F.sum(_count_in(arr, _field_test(n, lambda v: v.isNull()))),
-                    F.sum(_count_in(arr, _field_test(n, _is_null_text))) if is_str else zero,
-                    F.sum(_count_in(arr, _field_test(n, F.isnan))) if is_float else zero,
-                    zero]))
+            row_flags.append(_flags(f.name, arr, dt, F.size(arr) == 0))
+            fields = dt.elementType.fields
+            e = elements(snap, f.name, [x.name for x in fields], ("period",))
+            parts.append(e.select("period", F.inline(F.array(
+                *[_flags(f"{f.name}.{x.name}", F.col(x.name), x.dataType) for x in fields]))))
         else:
-            row_field(f.name, F.col(f.name), dt)
-
-    aggs = []
-    for i, (_, exprs) in enumerate(specs):
-        for j, e in enumerate(exprs):
-            aggs.append(F.coalesce(e.cast("long"), zero).alias(f"m{i}_{j}"))
-    wide = snap.groupBy("period").agg(*aggs)
-    metrics = ("total", "nulls", "null_text", "nan", "empties")
-    long = wide.select("period", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("field"), *[F.col(f"m{i}_{j}").alias(m) for j, m in enumerate(metrics)])
-        for i, (name, _) in enumerate(specs)])))
-    return long
+            row_flags.append(_flags(f.name, F.col(f.name), dt))
+    values = snap.select("period", F.inline(F.array(*row_flags)))
+    for p in parts:
+        values = values.unionByName(p)
+    return values.groupBy("period", "field").agg(
+        F.count("*").alias("total"), F.count_if("is_null").alias("nulls"), F.count_if("is_text").alias("null_text"),
+        F.count_if("is_nan").alias("nan"), F.count_if("is_empty").alias("empties"))
 
 
 QUALITY_SCHEMA = (
