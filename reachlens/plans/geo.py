@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from reachlens.functions.geo import cell_size_deg, geohash, haversine_m, metres_per_deg_lat
+from reachlens.functions.geo import cell_size_deg, haversine_m, metres_per_deg_lat, with_geohash
 from reachlens.functions.ids import valid_id
 from reachlens.functions.text import same_text, starts_with_any
 from reachlens.functions.timeparts import hour_in_range, local_day, local_hour
@@ -303,7 +303,7 @@ def geohash_index(spark: SparkSession, root: str, precision: int = 7) -> DataFra
     pts = (t.geofence_hits.select("dev_lat", "dev_lon")
            .filter(F.col("dev_lat").isNotNull() & F.col("dev_lon").isNotNull()
                    & ~F.isnan("dev_lat") & ~F.isnan("dev_lon")).distinct())
-    return pts.withColumn("geohash", geohash("dev_lat", "dev_lon", precision))
+    return with_geohash(pts, "dev_lat", "dev_lon", precision)
 
 
 # ---------------------------------------------------------------- geofence from raw locations
@@ -342,9 +342,9 @@ def covering_cells(places: DataFrame, precision: int) -> DataFrame:
         F.floor((F.col("lon") + dlon + 180) / dlon_cell)).cast("long")
     grid = (places.withColumn("_i", F.explode(F.sequence(i0, i1)))
             .withColumn("_j", F.explode(F.transform(F.sequence(j0, j1), lambda j: F.pmod(j, F.lit(n_lon))))))
-    centre_lat = (F.col("_i") + 0.5) * dlat_cell - 90
-    centre_lon = (F.col("_j") + 0.5) * dlon_cell - 180
-    return grid.withColumn("cell", geohash(centre_lat, centre_lon, precision)).drop("_i", "_j").distinct()
+    centres = (grid.withColumn("_clat", (F.col("_i") + 0.5) * dlat_cell - 90)
+               .withColumn("_clon", (F.col("_j") + 0.5) * dlon_cell - 180))
+    return with_geohash(centres, "_clat", "_clon", precision, "cell").drop("_i", "_j", "_clat", "_clon").distinct()
 
 
 def geofence_join_from(points: DataFrame, places: DataFrame, precision: int = 6,
@@ -356,7 +356,7 @@ def geofence_join_from(points: DataFrame, places: DataFrame, precision: int = 6,
     great-circle distance decides.  The per-key minimum is a partial
     aggregation, so repeated points collapse before the shuffle.
     """
-    pts = points.withColumn("cell", geohash("latitude", "longitude", precision))
+    pts = with_geohash(points, "latitude", "longitude", precision, "cell")
     cov = covering_cells(places, precision)
     j = pts.join(cov, "cell")
     d = haversine_m(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reachlens.functions.geo import GEOHASH_ALPHABET, geohash, haversine_m
+from reachlens.functions.geo import GEOHASH_ALPHABET, geohash, haversine_m, with_geohash
 from reachlens.functions.ids import valid_id
 from reachlens.functions.labels import (age_band, fixed_tier, income_midpoint, os_major, os_minor, os_name,
                                         price_class, release_year, relative_tier)
@@ -62,6 +62,12 @@ def test_geohash_equals_bisection(spark):
     for r in rows:
         for p in range(1, 13):
             assert r[f"g{p}"] == bisection_geohash(r.lat, r.lon, p), (r.lat, r.lon, p)
+    framed = df
+    for p in (1, 6, 9, 12):
+        framed = with_geohash(framed, "lat", "lon", p, f"h{p}")
+    for r in framed.collect():
+        for p in (1, 6, 9, 12):
+            assert r[f"h{p}"] == bisection_geohash(r.lat, r.lon, p)
 
 
 def test_longer_geohash_extends_shorter(spark):
