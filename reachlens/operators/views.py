@@ -24,6 +24,15 @@ def elements(snap: DataFrame, array: str, fields: Sequence[str],
     return snap.select(*keep, F.inline(zipped))
 
 
+def field_array(array: str, field: str) -> Column:
+    """The values of one element field of an array column (empty for a NULL array).
+
+    Higher-order predicates over this field array, unlike ones over the whole
+    struct array, let the Parquet reader skip every other element field.
+    """
+    return F.coalesce(F.col(f"{array}.{field}"), F.array())
+
+
 def valid_rows(df: DataFrame, col: str = "ifa") -> DataFrame:
     """Rows whose device id is usable (see :func:`reachlens.functions.ids.valid_id`)."""
     return df.filter(valid_id(col))

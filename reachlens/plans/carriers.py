@@ -17,7 +17,7 @@ from reachlens.functions.labels import FIXED_TIER_CUTS, FIXED_TIER_LABELS, fixed
 from reachlens.functions.text import carrier_name, norm_name, same_text
 from reachlens.operators.joins import restrict_to
 from reachlens.operators.reach import reach_by, top_n_per_group
-from reachlens.operators.views import elements
+from reachlens.operators.views import elements, field_array
 from reachlens.plans.apps import _catalog, device_bundles
 from reachlens.plans.common import tables, valid_snap
 from reachlens.sources.sinks import export_audience, export_split, output_dir, read_csv, write_csv
@@ -45,7 +45,7 @@ def carrier_share(spark: SparkSession, root: str, source: str = "req", periods:
 
 def _array_names(arr: str, field: str, fn) -> Column:
     """Distinct non-NULL normalised names of one field of an array column (per row)."""
-    names = F.transform(F.coalesce(F.col(arr), F.array()), lambda x: fn(x[field]))
+    names = F.transform(field_array(arr, field), lambda v: fn(v))
     return F.array_distinct(F.filter(names, lambda v: v.isNotNull()))
 
 
@@ -97,11 +97,11 @@ def wifi_cellular_overlap(spark: SparkSession, root: str, periods: Sequence[str]
     """Reach of Wi-Fi users, cellular users and both; overall (state NULL) and per IP-located state."""
     t = tables(spark, root)
     rows = valid_snap(t.months(periods))
-    conn = F.coalesce(F.col("connection"), F.array())
     flagged = rows.select(
         "ifa",
-        F.exists(conn, lambda c: F.lower(F.trim(c["req_con_type_desc"])) == "wifi").alias("w"),
-        F.exists(conn, lambda c: F.lower(F.trim(c["mm_con_type_desc"])) == "cellular").alias("c"))
+        F.exists(field_array("connection", "req_con_type_desc"), lambda v: F.lower(F.trim(v)) == "wifi").alias("w"),
+        F.exists(field_array("connection", "mm_con_type_desc"), lambda v: F.lower(F.trim(v)) == "cellular")
+        .alias("c"))
     flags = flagged.groupBy("ifa").agg(F.bool_or("w").alias("wifi"), F.bool_or("c").alias("cellular"))
     st = elements(rows, "maxmind", ("state_name",), ("ifa",))
     trimmed = F.trim("state_name")
@@ -184,19 +184,23 @@ def usage_summary_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- churn
 
-def _uses(conn: Column, carrier: str) -> Column:
+def _declared() -> Column:
+    return field_array("connection", "req_carrier_name")
+
+
+def _uses(carrier: str) -> Column:
+    """The row has a connection declared on ``carrier``."""
     want = carrier.strip().lower()
-    return F.exists(F.coalesce(conn, F.array()), lambda c: carrier_name(c["req_carrier_name"]) == want)
+    return F.exists(_declared(), lambda v: carrier_name(v) == want)
 
 
-def _uses_other(conn: Column, carrier: str, rivals: Sequence[str] | None) -> Column:
+def _uses_other(carrier: str, rivals: Sequence[str] | None) -> Column:
+    """The row has a connection on a rival (any other named carrier without ``rivals``)."""
     want = carrier.strip().lower()
     if rivals:
         rv = [r.strip().lower() for r in rivals]
-        return F.exists(F.coalesce(conn, F.array()), lambda c: carrier_name(c["req_carrier_name"]).isin(*rv))
-    return F.exists(F.coalesce(conn, F.array()),
-                    lambda c: carrier_name(c["req_carrier_name"]).isNotNull()
-                    & (carrier_name(c["req_carrier_name"]) != want))
+        return F.exists(_declared(), lambda v: carrier_name(v).isin(*rv))
+    return F.exists(_declared(), lambda v: carrier_name(v).isNotNull() & (carrier_name(v) != want))
 
 
 def churners_from(months: DataFrame, carrier: str, before: Sequence[str], after: Sequence[str],
@@ -204,9 +208,9 @@ def churners_from(months: DataFrame, carrier: str, before: Sequence[str], after:
     """Devices on ``carrier`` before, on a rival after, and never on ``carrier`` after."""
     rows = valid_snap(months.filter(F.col("period").isin(*before, *after)))
     is_before, is_after = F.col("period").isin(*before), F.col("period").isin(*after)
-    flags = rows.select("ifa", (is_before & _uses(F.col("connection"), carrier)).alias("b"),
-                        (is_after & _uses_other(F.col("connection"), carrier, rivals)).alias("r"),
-                        (is_after & _uses(F.col("connection"), carrier)).alias("a"))
+    flags = rows.select("ifa", (is_before & _uses(carrier)).alias("b"),
+                        (is_after & _uses_other(carrier, rivals)).alias("r"),
+                        (is_after & _uses(carrier)).alias("a"))
     dev = flags.groupBy("ifa").agg(F.bool_or("b").alias("b"), F.bool_or("r").alias("r"), F.bool_or("a").alias("a"))
     return dev.filter(F.col("b") & F.col("r") & ~F.col("a")).select("ifa")
 

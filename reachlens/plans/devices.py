@@ -12,7 +12,7 @@ from reachlens.functions.labels import (os_major, os_minor, os_name, price_class
 from reachlens.functions.text import carrier_name, same_text
 from reachlens.operators.joins import exclude_from, restrict_to
 from reachlens.operators.reach import reach_by, top_k
-from reachlens.operators.views import elements
+from reachlens.operators.views import elements, field_array
 from reachlens.plans.common import hit_audience, tables, valid_snap
 from reachlens.sources.sinks import export_split, output_dir
 
@@ -52,8 +52,7 @@ def legacy_os_devices(spark: SparkSession, root: str, years: Sequence[int] = (20
 
 def _on_carrier(carriers: Sequence[str]):
     want = [c.strip().lower() for c in carriers]
-    return F.exists(F.coalesce(F.col("connection"), F.array()),
-                    lambda c: F.lower(F.trim(c["req_carrier_name"])).isin(*want))
+    return F.exists(field_array("connection", "req_carrier_name"), lambda v: F.lower(F.trim(v)).isin(*want))
 
 
 def new_devices(spark: SparkSession, root: str, current: str = "202406", years: Sequence[int] = (2022, 2023),
