@@ -146,6 +146,22 @@ def usage_tiers_relative(spark: SparkSession, root: str, grain: str = "element",
     return reach_by(tiered, ["tier"]).select("tier", "reach", mean.alias("mean"))
 
 
+def usage_tiers_by_age(spark: SparkSession, root: str, low: float = 70, high: float = 130, ultra: float = 390,
+                       periods: Sequence[str] | None = None) -> DataFrame:
+    """Relative usage tiers of monthly device totals, with distinct devices per reported age band.
+
+    The mean is over every non-NULL row total of the periods; each row gets a
+    tier against it and the row's band from ``user.age``.
+    """
+    from reachlens.functions.labels import age_band
+    t = tables(spark, root)
+    rows = t.months(periods).filter(F.col("brq_count").isNotNull())
+    mean = rows.agg(F.avg("brq_count")).scalar()
+    tiered = valid_snap(rows).select("ifa", age_band("user.age").alias("band"),
+                                     relative_tier(F.col("brq_count"), mean, low, high, ultra).alias("tier"))
+    return reach_by(tiered, ["band", "tier"]).select("band", "tier", "reach", mean.alias("mean"))
+
+
 def usage_tiers_fixed(spark: SparkSession, root: str, cuts: Sequence[int] = FIXED_TIER_CUTS,
                       labels: Sequence[str] = FIXED_TIER_LABELS, periods: Sequence[str] | None = None) -> DataFrame:
     """Fixed usage tiers of monthly request totals, with distinct devices per month and tier."""

@@ -376,6 +376,26 @@ def geofence_join(spark: SparkSession, root: str, precision: int = 6) -> DataFra
         "ifa", "period", "unique_id", "distance")
 
 
+def poi_radius_category_reach(spark: SparkSession, root: str, precision: int = 6) -> DataFrame:
+    """Distinct devices per POI category at levels 1-4 from radius matches of daily locations.
+
+    A device counts for a POI when one of its daily gps points lies within the
+    POI's radius (great-circle metres); every category code of the catalogue
+    appears, with reach 0 when nobody came.
+    """
+    t = tables(spark, root)
+    pts = _gps_points(t.days(), ("latitude", "longitude")).select(
+        "ifa", F.col("latitude").cast("double").alias("latitude"),
+        F.col("longitude").cast("double").alias("longitude"))
+    pts = pts.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                     & ~F.isnan("latitude") & ~F.isnan("longitude"))
+    hits = geofence_join_from(pts, poi_geometry(t.poi_master), precision, keys=("ifa",))
+    lv = poi_levels(t.poi_master, t.poi_taxonomy).select("unique_id", "level", "code")
+    counts = reach_by(hits.select("ifa", "unique_id").join(lv, "unique_id"), ["level", "code"])
+    return code_names(t.poi_master, t.poi_taxonomy).join(counts, ["level", "code"], "left").select(
+        "level", "code", "name", F.coalesce("reach", F.lit(0)).cast("long").alias("reach"))
+
+
 # ---------------------------------------------------------------- time of day and events
 
 def hourly_poi_reach(spark: SparkSession, root: str, precision: int = 7) -> DataFrame:
