@@ -256,6 +256,25 @@ def churn_audience_export(spark: SparkSession, root: str, carrier: str = "Tarang
     return export_audience(churners, output_dir(spark, "churn_audience_export", out))
 
 
+def carrier_switch_matrix(spark: SparkSession, root: str, periods: Sequence[str] | None = None) -> DataFrame:
+    """Devices per (month, next month, from carrier, to carrier) of declared carriers.
+
+    A device counts for A -> B when it used A in a month and B, a different
+    carrier, in the calendar month after; per device and month the carriers
+    are a small distinct set, so the pairs stay bounded by the carrier count.
+    """
+    t = tables(spark, root)
+    e = elements(valid_snap(t.months(periods)), "connection", ("req_carrier_name",))
+    used = (e.select("ifa", "period", carrier_name("req_carrier_name").alias("carrier"))
+            .filter(F.col("carrier").isNotNull()).distinct())
+    nxt = F.date_format(F.add_months(F.to_date("period", "yyyyMM"), 1), "yyyyMM")
+    before = used.select("ifa", "period", nxt.alias("next_period"), F.col("carrier").alias("from_carrier"))
+    after = used.select("ifa", F.col("period").alias("next_period"), F.col("carrier").alias("to_carrier"))
+    moves = before.join(after, ["ifa", "next_period"]).filter(F.col("from_carrier") != F.col("to_carrier"))
+    return moves.groupBy("period", "next_period", "from_carrier", "to_carrier").agg(
+        F.count_distinct("ifa").alias("devices"))
+
+
 # ---------------------------------------------------------------- exports and cohorts
 
 def carrier_split_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
