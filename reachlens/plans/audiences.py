@@ -162,11 +162,10 @@ def sample_devices(spark: SparkSession, root: str, fraction: float = 0.1, seed:
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")
     t = tables(spark, root)
-    ids = t.months().filter(valid_id("ifa")).select("ifa").distinct()
     h = F.xxhash64(F.col("ifa"), F.lit(seed))
-    # Map the signed 64-bit hash to [0, 1).
+    # Map the signed 64-bit hash to [0, 1); rows are filtered before the distinct, so only kept ids shuffle.
     u = (h.cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    return ids.filter(u < F.lit(fraction))
+    return t.months().filter(valid_id("ifa") & (u < F.lit(fraction))).select("ifa").distinct()
 
 
 def export_audience(spark: SparkSession, root: str, periods: Sequence[str] = ("202406",), n_files: int = 1,

@@ -71,18 +71,24 @@ AUDIENCE_CSV = StructType([StructField(AUDIENCE_HEADER, StringType())])
 def export_audience(aud: DataFrame, path: str, n_files: int = 1, expected: int | None = None) -> DataFrame:
     """Write distinct ids under the header 'Mobile Device ID' and verify the export.
 
-    The ids are written as ``n_files`` CSV files; the export is read back and its
-    row count compared with the number of distinct ids (computed in the same
-    pass when ``expected`` is not given).  Returns the exported ids as ``ifa``.
+    The distinct ids are first written as Parquet beside the export (one pass
+    over the source, and a lineage cut: later steps read the written ids), then
+    as ``n_files`` CSV files.  The CSV is read back and its row count compared
+    with the staged ids (or with ``expected``).  Returns the exported ids as
+    ``ifa``.
     """
-    ids = aud.select(F.col("ifa").alias(AUDIENCE_HEADER)).distinct()
-    write_csv(ids, path, n_files=n_files)
-    back = read_csv(aud.sparkSession, path, AUDIENCE_CSV)
+    spark = aud.sparkSession
+    staged = f"{path}/_ids"
+    aud.select("ifa").distinct().write.mode("overwrite").parquet(staged)
+    ids = spark.read.parquet(staged)
+    csv_path = f"{path}/csv"
+    write_csv(ids.select(F.col("ifa").alias(AUDIENCE_HEADER)), csv_path, n_files=n_files)
+    back = read_csv(spark, csv_path, AUDIENCE_CSV)
     if expected is None:
-        expected = aud.select("ifa").distinct().count()
+        expected = ids.count()
     got = back.count()
     if got != expected:
-        raise ExportCheckError(f"export at {path} holds {got} ids, expected {expected}")
+        raise ExportCheckError(f"export at {csv_path} holds {got} ids, expected {expected}")
     return back.select(F.col(AUDIENCE_HEADER).alias("ifa"))
 
 

@@ -16,7 +16,7 @@ def test_export_round_trip_keeps_every_id(spark, scratch):
     aud = spark.createDataFrame([(i,) for i in ids], "ifa string")
     back = export_audience(aud, f"{scratch}/ids", n_files=2)
     assert sorted(r.ifa for r in back.collect()) == sorted(set(ids))
-    header = spark.read.text(f"{scratch}/ids").filter(F.col("value") == AUDIENCE_HEADER).count()
+    header = spark.read.text(f"{scratch}/ids/csv").filter(F.col("value") == AUDIENCE_HEADER).count()
     assert header == 2
 
 
