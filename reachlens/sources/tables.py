@@ -68,6 +68,29 @@ class Tables:
         raise AttributeError(name)
 
 
+# Analysis names of geofence hit columns.
+HIT_RENAMES = {"dev_ifa": "ifa", "dev_lat": "latitude", "dev_lon": "longitude",
+               "dev_carrier": "carrier", "dev_platform": "platform"}
+
+
+def read_geofence_hits(spark: SparkSession, paths: Iterable[str], fmt: str = "parquet",
+                       rename: bool = True) -> DataFrame:
+    """Stack hit delivery shards (Parquet, or CSV with a header) in one read with the declared schema.
+
+    With ``rename`` the device columns get their analysis names (``ifa``,
+    ``latitude``, ``longitude``, ``carrier``, ``platform``).
+    """
+    paths = list(paths)
+    reader = spark.read.schema(SCHEMAS["geofence_hits"])
+    if fmt == "parquet":
+        df = reader.parquet(*paths)
+    elif fmt == "csv":
+        df = reader.option("header", True).csv(paths)
+    else:
+        raise ValueError("fmt must be 'parquet' or 'csv'")
+    return df.withColumnsRenamed(HIT_RENAMES) if rename else df
+
+
 def present_periods(df: DataFrame) -> list[str]:
     """Sorted distinct periods of a snapshot frame (a calendar-bounded list)."""
     return sorted(r[0] for r in df.select("period").distinct().collect() if r[0] is not None)

@@ -59,3 +59,16 @@ def test_traveller_export_redo_one_day(spark, sf001, scratch):
 def test_missing_period_fails(spark, sf001, scratch):
     with pytest.raises(MissingPeriodError):
         geo.poi_category_reach_report(spark, sf001, periods=["202401", "209912"], out=f"{scratch}/r")
+
+
+def test_hit_shards_stack_with_declared_schema(spark, odd, scratch):
+    from reachlens.sources.tables import read_geofence_hits
+    hits = spark.read.parquet(f"{odd}/geofence_hits.parquet")
+    a, b = hits.filter("batch_date < '2024-04-01'"), hits.filter("batch_date >= '2024-04-01'")
+    a.write.parquet(f"{scratch}/s1")
+    b.write.option("header", True).csv(f"{scratch}/s2")
+    one = read_geofence_hits(spark, [f"{scratch}/s1"])
+    two = read_geofence_hits(spark, [f"{scratch}/s2"], fmt="csv")
+    assert "ifa" in one.columns and "dev_ifa" not in one.columns
+    assert one.count() + two.count() == hits.count()
+    assert one.schema == two.schema
