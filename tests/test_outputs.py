@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +74,25 @@ def test_hit_shards_stack_with_declared_schema(spark, odd, scratch):
     assert "ifa" in one.columns and "dev_ifa" not in one.columns
     assert one.count() + two.count() == hits.count()
     assert one.schema == two.schema
+
+
+def test_reingesting_a_delivery_replaces_only_it(spark, odd, scratch):
+    from reachlens.plans import ingest
+    out = f"{scratch}/ingest"
+    full = Counter(map(tuple, ingest.geofence_hits_ingest(spark, odd, out=out).collect()))
+    hits = spark.read.parquet(f"{odd}/geofence_hits.parquet")
+    day = sorted(r[0] for r in hits.select("batch_date").distinct().collect())[3]
+    hits.filter(F.col("batch_date") == day).write.parquet(f"{scratch}/one")
+    again = ingest.geofence_hits_ingest(spark, odd, hit_paths=[f"{scratch}/one"], out=out)
+    assert Counter(map(tuple, again.collect())) == full
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    assert set(r.failed_check for r in quarantined.select("failed_check").distinct().collect()) <= {
+        "invalid_id", "bad_time", "bad_batch_date", "unknown_poi"}
+
+
+def test_audience_refresh_rerun_is_stable(spark, odd, scratch):
+    from reachlens.plans import audiences
+    out = f"{scratch}/refresh"
+    first = Counter(map(tuple, audiences.audience_refresh(spark, odd, out=out).collect()))
+    second = Counter(map(tuple, audiences.audience_refresh(spark, odd, out=out).collect()))
+    assert first == second and first
