@@ -17,7 +17,7 @@ from reachlens.functions.timeparts import hour_in_range, local_hour
 from reachlens.operators.joins import cell_of, restrict_to
 from reachlens.operators.reach import reach_by, top_k, top_n_per_group
 from reachlens.operators.sets import audience_intersect
-from reachlens.operators.views import elements
+from reachlens.operators.views import elements, field_array
 from reachlens.plans.common import hit_audience, tables, valid_snap
 from reachlens.sources.sinks import output_dir, write_csv
 
@@ -165,12 +165,34 @@ def category_apps(spark: SparkSession, root: str, category: str = "Shopping",
     return reach_by(named, ["asn"])
 
 
-def usage_audience(spark: SparkSession, root: str, threshold: int = 400, categories: Sequence[str] = ("Games",),
-                   periods: Sequence[str] | None = None) -> DataFrame:
-    """Heavy users: a row above the request threshold and use of apps in given categories."""
+_COMPARE = {">": lambda v, x: v > x, ">=": lambda v, x: v >= x, "<": lambda v, x: v < x,
+            "<=": lambda v, x: v <= x}
+
+
+def usage_test(grain: str, op: str, threshold: float):
+    """Row predicate: the row total, or any gps or app element's request count, compared with a threshold."""
+    if op not in _COMPARE:
+        raise ValueError(f"op must be one of {sorted(_COMPARE)}")
+    cmp = _COMPARE[op]
+    if grain == "row":
+        return F.coalesce(cmp(F.col("brq_count"), F.lit(threshold)), F.lit(False))
+    if grain in ("gps", "app"):
+        return F.exists(field_array(grain, "brq_count"), lambda v: F.coalesce(cmp(v, F.lit(threshold)), F.lit(False)))
+    raise ValueError("grain must be 'row', 'gps' or 'app'")
+
+
+def usage_audience(spark: SparkSession, root: str, threshold: float = 400, categories: Sequence[str] = ("Games",),
+                   periods: Sequence[str] | None = None, grain: str = "row", op: str = ">") -> DataFrame:
+    """Heavy (or light) users of given app categories.
+
+    A device qualifies when some row of the periods passes the usage test -
+    the row's request total, or any location (``gps``) or app element's count,
+    compared with ``threshold`` by ``op`` - and some row, possibly another,
+    has an app listed under one of the level-1 ``categories``.
+    """
     t = tables(spark, root)
     months = valid_snap(t.months(periods))
-    heavy = months.filter(F.col("brq_count") > threshold).select("ifa").distinct()
+    heavy = months.filter(usage_test(grain, op, threshold)).select("ifa").distinct()
     wanted = _listed_in(_catalog(t), "app_l1_name", categories)
     users = restrict_to(device_bundles(months), wanted, "bundle").select("ifa").distinct()
     return audience_intersect([heavy, users])

@@ -53,3 +53,28 @@ def test_two_day_window_includes_same_day(spark, sf001):
     window = {r.route: r.travellers for r in travel.window_travellers(spark, sf001).collect()}
     assert set(same) == set(window)
     assert all(window[k] >= same[k] for k in same)
+
+
+def test_usage_audience_grains(spark, odd):
+    from reachlens.plans import apps
+
+    months = spark.read.parquet(f"{odd}/device_months.parquet").collect()
+    cat = {r.bundle for r in apps.app_catalog(spark, odd).filter("app_l1_name = 'Games'").collect()}
+
+    def brute(test):
+        ok_use, ok_app = set(), set()
+        for r in months:
+            if not r.ifa or r.ifa.lower() == "null":
+                continue
+            if test(r):
+                ok_use.add(r.ifa)
+            if any(a.bundle in cat for a in (r.app or []) if a.bundle is not None):
+                ok_app.add(r.ifa)
+        return ok_use & ok_app
+
+    gps40 = brute(lambda r: any(e.brq_count is not None and e.brq_count >= 40 for e in (r.gps or [])))
+    got = {x.ifa for x in apps.usage_audience(spark, odd, threshold=40, grain="gps", op=">=").collect()}
+    assert got == gps40 and got
+    light = brute(lambda r: any(e.brq_count is not None and e.brq_count < 20 for e in (r.app or [])))
+    got = {x.ifa for x in apps.usage_audience(spark, odd, threshold=20, grain="app", op="<").collect()}
+    assert got == light and got
