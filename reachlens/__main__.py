@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("job", help="<module>.<function> of reachlens.plans")
     ap.add_argument("--root", required=True, help="warehouse folder holding <table>.parquet datasets")
     ap.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
-    ap.add_argument("--write", help="folder to write the result to")
+    ap.add_argument("--write", help="new folder to write the result to (an existing one is refused)")
     ap.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     ap.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     ap.add_argument("--shuffle-partitions", type=int)
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"reachlens {args.job}", args.shuffle_partitions)
     df = fn(spark, args.root, **kwargs)
     if args.write:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         (writer.option("header", True).csv(args.write) if args.format == "csv" else writer.parquet(args.write))
     else:
         df.show(args.show, truncate=False)

@@ -235,7 +235,7 @@ def persona_report(spark: SparkSession, root: str, out: str | None = None) -> Da
     aud = hit_audience(t.geofence_hits)
     bundles = restrict_to(device_bundles(t.months()), aud)
     report = profile_sections(bundles, _catalog(t), ("app_l1", "app_l2", "app_l3", "lifestage", "top_app"))
-    path = output_dir(spark, "persona_report", out)
+    path = f"{output_dir(spark, 'persona_report', out)}/sections"
     (report.repartition("section").write.mode("overwrite").partitionBy("section")
      .option("header", True).csv(path))
     back = spark.read.schema(PERSONA_SCHEMA).option("header", True).csv(path)

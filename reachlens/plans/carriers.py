@@ -283,7 +283,7 @@ def carrier_split_export(spark: SparkSession, root: str, out: str | None = None)
     hits = t.geofence_hits.filter(valid_id("dev_ifa"))
     pairs = hits.select(F.coalesce(norm_name("dev_carrier"), F.lit("unknown")).alias("carrier"),
                         F.col("dev_ifa").alias("ifa")).distinct()
-    return export_split(pairs, "carrier", output_dir(spark, "carrier_split_export", out))
+    return export_split(pairs, "carrier", f"{output_dir(spark, 'carrier_split_export', out)}/lists")
 
 
 COHORT_SCHEMA = ("period string, carrier string, section string, value string, reach bigint")
@@ -329,6 +329,6 @@ def carrier_cohort_report(spark: SparkSession, root: str, carriers: Sequence[str
     top = (top_n_per_group(per_app, ["period", "carrier"], "reach", "bundle", top_n)
            .select("period", "carrier", F.lit("top_app").alias("section"), F.col("bundle").alias("value"), "reach"))
     report = counted.unionByName(top)
-    path = output_dir(spark, "carrier_cohort_report", out)
+    path = f"{output_dir(spark, 'carrier_cohort_report', out)}/report"
     write_csv(report, path, n_files=1)
     return read_csv(spark, path, COHORT_SCHEMA)

@@ -123,5 +123,5 @@ def esim_audience_export(spark: SparkSession, root: str, periods: Sequence[str]
     """eSIM-capable devices split by declared carrier, exported as one id list per carrier."""
     t = tables(spark, root)
     pairs = esim_capable(t.months(periods), models, min_version)
-    return export_split(pairs, "carrier", output_dir(spark, "esim_audience_export", out))
+    return export_split(pairs, "carrier", f"{output_dir(spark, 'esim_audience_export', out)}/lists")
 

@@ -71,7 +71,7 @@ def poi_category_reach_report(spark: SparkSession, root: str, periods: Sequence[
     if periods is None:
         periods = present_periods(months)
     report = poi_category_reach(months, t.poi_master, t.poi_taxonomy, list(periods), precision)
-    path = output_dir(spark, "poi_category_reach_report", out)
+    path = f"{output_dir(spark, 'poi_category_reach_report', out)}/report"
     write_csv(report, path, n_files=1)
     return read_csv(spark, path, POI_REPORT_SCHEMA)
 
@@ -137,7 +137,7 @@ def geofence_category_report(spark: SparkSession, root: str, hit_paths: Sequence
     report = grid.join(counts, ["level", "code"], "left").select(
         "level", "code", "name", F.coalesce("reach", F.lit(0)).cast("long").alias("reach"),
         F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
-    path = output_dir(spark, "geofence_category_report", out)
+    path = f"{output_dir(spark, 'geofence_category_report', out)}/report"
     write_csv(report, path, n_files=1)
     return read_csv(spark, path, GEOFENCE_REPORT_SCHEMA)
 

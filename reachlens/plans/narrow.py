@@ -18,7 +18,7 @@ from reachlens.sources.sinks import output_dir, write_parquet
 
 def _write_view(df: DataFrame, name: str, out: str | None) -> DataFrame:
     spark = df.sparkSession
-    path = output_dir(spark, name, out)
+    path = f"{output_dir(spark, name, out)}/view"
     write_parquet(df.repartition("period"), path, partition_by=["period"])
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 

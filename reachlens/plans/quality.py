@@ -95,7 +95,7 @@ def snapshot_quality_report(spark: SparkSession, root: str, out: str | None = No
     """Per period and field of the monthly snapshots: rows, NULLs, 'null' texts, NaNs and empty arrays, as CSV."""
     t = tables(spark, root)
     report = quality_profile(t.months())
-    path = output_dir(spark, "snapshot_quality_report", out)
+    path = f"{output_dir(spark, 'snapshot_quality_report', out)}/report"
     write_csv(report, path, n_files=1)
     return read_csv(spark, path, QUALITY_SCHEMA)
 
