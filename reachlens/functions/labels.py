@@ -115,7 +115,3 @@ def income_midpoint(text: str | Column) -> Column:
             .when(lt != "", lt.try_cast("double"))
             .when(om != "", om.try_cast("double")))
 
-
-def round_half_away(x: Column, decimals: int) -> Column:
-    """Round half away from zero (Spark's ``round`` on doubles does this)."""
-    return F.round(x, decimals)

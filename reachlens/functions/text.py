@@ -39,11 +39,6 @@ def same_text(c: str | Column, value: str) -> Column:
     return F.lower(F.trim(as_col(c))) == F.lit(value.strip().lower())
 
 
-def in_texts(c: str | Column, values: Iterable[str]) -> Column:
-    """Trimmed, case-insensitive membership in a list of literals."""
-    return F.lower(F.trim(as_col(c))).isin(*[v.strip().lower() for v in values])
-
-
 def starts_with_any(c: str | Column, prefixes: Iterable[str]) -> Column:
     """True when the text starts with any of the prefixes (case kept)."""
     c = as_col(c)

@@ -17,7 +17,6 @@ from reachlens.functions.ids import as_col
 # Local clock of the market the data describes.
 DEFAULT_UTC_OFFSET = "+06:00"
 
-LOCAL_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _LOCAL_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 

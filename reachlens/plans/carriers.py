@@ -231,9 +231,6 @@ def churners_from(months: DataFrame, carrier: str, before: Sequence[str], after:
     return dev.filter(F.col("b") & F.col("r") & ~F.col("a")).select("ifa")
 
 
-CHURN_DEFAULTS = {"carrier": "Tarang", "before": ("202401", "202402"), "after": ("202405", "202406")}
-
-
 def churn_destinations(spark: SparkSession, root: str, carrier: str = "Tarang",
                        before: Sequence[str] = ("202401", "202402"),
                        after: Sequence[str] = ("202405", "202406")) -> DataFrame:

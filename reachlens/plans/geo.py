@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from reachlens.functions.geo import cell_size_deg, haversine_m, metres_per_deg_lat, with_geohash
 from reachlens.functions.ids import valid_id
@@ -485,5 +484,3 @@ def render_arrays(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                                          F.lit("]")))
     return out
 
-
-POINT_SCHEMA = StructType([StructField("lat", DoubleType()), StructField("lon", DoubleType())])
