@@ -29,10 +29,14 @@ def valid_snap(snap: DataFrame) -> DataFrame:
 
 def gps_cells(snap: DataFrame, precision: int, keep: Sequence[str] = ("ifa", "period"),
               source: str = "gps") -> DataFrame:
-    """Distinct (keep..., cell) of location elements with a geohash, for valid ids."""
+    """(keep..., cell) of location elements with a geohash, for valid ids; repeats are kept.
+
+    Callers match these sightings against a small cell catalogue first (a
+    broadcast join, no shuffle) and de-duplicate afterwards, so only sightings
+    that matched a place or area are shuffled, already collapsed map-side.
+    """
     e = elements(valid_snap(snap), source, ("geohash",), keep)
-    return (e.filter(F.col("geohash").isNotNull())
-            .select(*keep, cell_of("geohash", precision).alias("cell")).distinct())
+    return e.filter(F.col("geohash").isNotNull()).select(*keep, cell_of("geohash", precision).alias("cell"))
 
 
 def poi_cells(poi: DataFrame, precision: int) -> DataFrame:

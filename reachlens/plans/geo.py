@@ -190,8 +190,9 @@ def area_reach(spark: SparkSession, root: str) -> DataFrame:
     """Reach of the geofence audience per division, district and thana, from monthly locations."""
     t = tables(spark, root)
     aud = hit_audience(t.geofence_hits)
-    cells = restrict_to(gps_cells(t.months(), 6, keep=("ifa",)), aud)
-    areas = cells.join(_area_cells(t), "cell").select(
+    located = (gps_cells(t.months(), 6, keep=("ifa",)).join(_area_cells(t), "cell")
+               .select("ifa", *AREA_LEVELS).distinct())
+    areas = restrict_to(located, aud).select(
         "ifa", F.inline(F.array(*[F.struct(F.lit(lv).alias("level"), F.col(lv).alias("area"))
                                   for lv in AREA_LEVELS])))
     return reach_by(areas, ["level", "area"])
@@ -402,8 +403,7 @@ def hourly_poi_reach(spark: SparkSession, root: str, precision: int = 7) -> Data
     t = tables(spark, root)
     e = (_gps_points(t.days(), ("geohash", "last_seen"))
          .filter(F.col("geohash").isNotNull() & F.col("last_seen").isNotNull())
-         .select("ifa", local_hour("last_seen").alias("hour"), cell_of("geohash", precision).alias("cell"))
-         .distinct())
+         .select("ifa", local_hour("last_seen").alias("hour"), cell_of("geohash", precision).alias("cell")))
     codes = poi_cells(t.poi_master, precision).select("cell", F.substring("level_id", 1, 3).alias("code")).distinct()
     return reach_by(e.join(codes, "cell"), ["hour", "code"])
 
