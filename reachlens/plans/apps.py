@@ -25,11 +25,14 @@ LEVEL_COLUMNS = {1: "app_l1_name", 2: "app_l2_name", 3: "app_l3_name"}
 
 
 def app_catalog_from(master: DataFrame, levels: DataFrame, lifestages: DataFrame,
-                     how: str = "left") -> DataFrame:
-    """bundle -> three category levels and life stage; one row per distinct catalogue listing."""
+                     how: str = "left", distinct: bool = True) -> DataFrame:
+    """bundle -> three category levels and life stage; one row per distinct catalogue listing.
+
+    With ``distinct=False`` every catalogue row is kept, exact repeats included.
+    """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    return (master.distinct()
+    return ((master.distinct() if distinct else master)
             .join(levels, "app_level_id", how)
             .join(lifestages, "app_lifestage_id", how)
             .select("bundle", "app_level_id", "app_lifestage_id", "app_l1_name", "app_l2_name", "app_l3_name",

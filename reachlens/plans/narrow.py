@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.operators.views import elements, locations
-from reachlens.plans.apps import _catalog
+from reachlens.plans.apps import app_catalog_from
 from reachlens.plans.common import tables
 from reachlens.sources.sinks import output_dir, write_parquet
 
@@ -30,11 +30,11 @@ def flatten_locations(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def flatten_apps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One row per app element and catalogue listing (unlisted bundles keep one row with NULL labels)."""
+    """One row per app element and catalogue row of its bundle (unlisted bundles keep one row, NULL labels)."""
     t = tables(spark, root)
     e = elements(t.months(), "app", ("bundle", "asn", "brq_count", "last_seen"))
-    labels = _catalog(t).select("bundle", "app_l1_name", "app_l2_name", "app_l3_name", "lifestage_name",
-                                "lifestage_type")
+    labels = app_catalog_from(t.app_master, t.app_levels, t.app_lifestages, distinct=False).select(
+        "bundle", "app_l1_name", "app_l2_name", "app_l3_name", "lifestage_name", "lifestage_type")
     view = e.join(labels, "bundle", "left").select(
         "ifa", "period", "bundle", "asn", "brq_count", "last_seen", "app_l1_name", "app_l2_name", "app_l3_name",
         "lifestage_name", "lifestage_type")

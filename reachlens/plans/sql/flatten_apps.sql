@@ -1,7 +1,6 @@
--- One row per app element and catalogue listing, labelled; unlisted bundles keep NULL labels.
+-- One row per app element and catalogue row of its bundle, labelled; unlisted bundles keep NULL labels.
 WITH c AS (
-  SELECT DISTINCT m.bundle, l.app_l1_name, l.app_l2_name, l.app_l3_name, s.lifestage_name, s.lifestage_type,
-         m.app_level_id, m.app_lifestage_id
+  SELECT m.bundle, l.app_l1_name, l.app_l2_name, l.app_l3_name, s.lifestage_name, s.lifestage_type
   FROM app_master m LEFT JOIN app_levels l USING (app_level_id) LEFT JOIN app_lifestages s USING (app_lifestage_id)
 )
 SELECT e.ifa, e.period, e.a.bundle, e.a.asn, e.a.brq_count, e.a.last_seen, c.app_l1_name, c.app_l2_name,
