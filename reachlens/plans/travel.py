@@ -50,14 +50,15 @@ def hub_travellers(visits: DataFrame, hub: str, spokes: Sequence[str], window_da
                                    .alias("day"))
     hub_days = hub_days.distinct()
     spoke_days = visits.filter(F.col("place").isin(*spokes)).select("ifa", "day", F.col("place").alias("route"))
-    travelled = spoke_days.join(hub_days, ["ifa", "day"], "left_semi").select("route", "ifa").distinct()
-    per_route = travelled.groupBy("route").agg(F.count("*").alias("travellers"))
-    overall = travelled.agg(F.count_distinct("ifa").alias("travellers")).select(F.lit("ALL").alias("route"),
-                                                                                  "travellers")
-    routes = literal_frame(visits.sparkSession, [(s,) for s in spokes], "route string")
-    filled = routes.join(per_route, "route", "left").select(
+    travelled = spoke_days.join(hub_days, ["ifa", "day"], "left_semi").select("route", "ifa")
+    # Per route and over all routes in one aggregation; the grand total is the row with grouping id 1.
+    counts = (travelled.groupingSets([["route"], []], "route")
+              .agg(F.count_distinct("ifa").alias("travellers"), F.grouping_id().alias("_g"))
+              .select(F.when(F.col("_g") == 1, F.lit("ALL")).otherwise(F.col("route")).alias("route"),
+                      "travellers"))
+    routes = literal_frame(visits.sparkSession, [(s,) for s in spokes] + [("ALL",)], "route string")
+    return routes.join(counts, "route", "left").select(
         "route", F.coalesce("travellers", F.lit(0)).cast("long").alias("travellers"))
-    return filled.unionByName(overall)
 
 
 def same_day_travellers(spark: SparkSession, root: str, hub: str = "Nodipur Airport",
