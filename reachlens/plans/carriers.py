@@ -286,12 +286,19 @@ def carrier_split_export(spark: SparkSession, root: str, out: str | None = None)
 COHORT_SCHEMA = ("period string, carrier string, section string, value string, reach bigint")
 
 
-def carrier_cohorts(months: DataFrame, carriers: Sequence[str]) -> DataFrame:
-    """(period, carrier, ifa): valid ids with a declared connection on the carrier in that period."""
-    e = elements(valid_snap(months), "connection", ("req_carrier_name",))
+def cohort_device_months(months: DataFrame, carriers: Sequence[str]) -> DataFrame:
+    """(ifa, period, carrier, sims) from one pass over the connection elements.
+
+    Per device and month: the chosen carriers it declared (one row each) and
+    the number of distinct IP-derived carriers on its cellular connections.
+    """
+    e = elements(valid_snap(months), "connection", ("req_carrier_name", "mm_carrier_name", "mm_con_type_desc"))
     names = F.create_map(*[x for c in carriers for x in (F.lit(c.strip().lower()), F.lit(c))])
-    return (e.select("ifa", "period", names[F.lower(F.trim("req_carrier_name"))].alias("carrier"))
-            .filter(F.col("carrier").isNotNull()).distinct())
+    cellular = F.when(same_text("mm_con_type_desc", "Cellular"), norm_name("mm_carrier_name", ("",)))
+    per = e.groupBy("ifa", "period").agg(
+        F.collect_set(names[F.lower(F.trim("req_carrier_name"))]).alias("carriers"),
+        F.count_distinct(cellular).cast("int").alias("sims"))
+    return per.select("ifa", "period", F.explode("carriers").alias("carrier"), "sims")
 
 
 def carrier_cohort_report(spark: SparkSession, root: str, carriers: Sequence[str] = DEFAULT_CARRIERS,
@@ -301,7 +308,8 @@ def carrier_cohort_report(spark: SparkSession, root: str, carriers: Sequence[str
     multi-SIM count and top apps, as one long table written as CSV."""
     t = tables(spark, root)
     months = t.months(periods)
-    cohort = carrier_cohorts(months, carriers)
+    members = cohort_device_months(months, carriers)
+    cohort = members.select("ifa", "period", "carrier")
     keys = ["period", "carrier", "ifa"]
     demo = t.demographics.select("ifa", "period", "gender", "age_label").distinct()
     aff = t.device_affluence.select("ifa", "period", F.lower("final_affluence").alias("affluence")).distinct()
@@ -317,8 +325,8 @@ def carrier_cohort_report(spark: SparkSession, root: str, carriers: Sequence[str
         *keys, F.inline(F.array(F.struct(F.lit("app_l1").alias("section"), F.col("app_l1_name").alias("value")),
                                 F.struct(F.lit("lifestage").alias("section"), F.col("lifestage_name").alias("value")))))
     app_attrs = app_attrs.filter(F.col("value").isNotNull())
-    sims = (cellular_carriers(months).filter(F.col("carriers") > 1).join(cohort, ["ifa", "period"])
-            .select(*keys, F.lit("multi_sim").alias("section"), F.col("carriers").cast("string").alias("value")))
+    sims = members.filter(F.col("sims") > 1).select(*keys, F.lit("multi_sim").alias("section"),
+                                                    F.col("sims").cast("string").alias("value"))
     size = cohort.select(*keys, F.lit("size").alias("section"), F.lit(None).cast("string").alias("value"))
     long = attrs.unionByName(affl).unionByName(app_attrs).unionByName(sims).unionByName(size)
     counted = reach_by(long, ["period", "carrier", "section", "value"])
