@@ -232,14 +232,19 @@ def zone_audiences(spark: SparkSession, root: str, zones: Mapping[str, Sequence[
 
 def area_breakdown(spark: SparkSession, root: str, level: str = "district", attribute: str = "device_vendor",
                    periods: Sequence[str] | None = None) -> DataFrame:
-    """Reach per (area, handset or app attribute), each seen on any row of the device."""
+    """Reach per (area, attribute value), the area and the value each seen on any row of the device.
+
+    Attributes: a handset field as stored (``device_vendor``, ``device_model``,
+    ``major_os``, ``device_category``; NULL is a value), ``app_l1`` (level-1
+    category of catalogued apps) or ``carrier`` (declared carrier, normalised).
+    """
     if level not in AREA_LEVELS:
         raise ValueError(f"level must be one of {AREA_LEVELS}")
     t = tables(spark, root)
     months = valid_snap(t.months(periods))
     areas = (gps_cells(months, 6, keep=("ifa",)).join(_area_cells(t), "cell")
              .select("ifa", F.col(level).alias("area")).distinct())
-    if attribute in ("device_vendor", "device_model", "major_os"):
+    if attribute in ("device_vendor", "device_model", "major_os", "device_category"):
         values = months.select("ifa", F.col(f"device.{attribute}").alias("value")).distinct()
     elif attribute == "app_l1":
         from reachlens.plans.apps import app_catalog_from
@@ -247,8 +252,13 @@ def area_breakdown(spark: SparkSession, root: str, level: str = "district", attr
         bundles = elements(months, "app", ("bundle",), ("ifa",)).filter(F.col("bundle").isNotNull()).distinct()
         values = (bundles.join(cat.select("bundle", F.col("app_l1_name").alias("value")), "bundle")
                   .filter(F.col("value").isNotNull()).select("ifa", "value").distinct())
+    elif attribute == "carrier":
+        from reachlens.functions.text import carrier_name
+        conn = elements(months, "connection", ("req_carrier_name",), ("ifa",))
+        values = (conn.select("ifa", carrier_name("req_carrier_name").alias("value"))
+                  .filter(F.col("value").isNotNull()).distinct())
     else:
-        raise ValueError("attribute must be device_vendor, device_model, major_os or app_l1")
+        raise ValueError("attribute must be device_vendor, device_model, major_os, device_category, app_l1 or carrier")
     return reach_by(areas.join(values, "ifa"), ["area", "value"])
 
 

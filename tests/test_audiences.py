@@ -78,3 +78,28 @@ def test_usage_audience_grains(spark, odd):
     light = brute(lambda r: any(e.brq_count is not None and e.brq_count < 20 for e in (r.app or [])))
     got = {x.ifa for x in apps.usage_audience(spark, odd, threshold=20, grain="app", op="<").collect()}
     assert got == light and got
+
+
+def test_area_breakdown_by_carrier(spark, odd):
+    from collections import defaultdict
+
+    from reachlens.plans import geo
+    cells = {r.geohash: r.district for r in spark.read.parquet(f"{odd}/area_cells.parquet").collect()}
+    areas, carriers = defaultdict(set), defaultdict(set)
+    for r in spark.read.parquet(f"{odd}/device_months.parquet").collect():
+        if not r.ifa or r.ifa.lower() == "null":
+            continue
+        for g in r.gps or []:
+            if g.geohash and g.geohash[:6] in cells:
+                areas[r.ifa].add(cells[g.geohash[:6]])
+        for c in r.connection or []:
+            name = (c.req_carrier_name or "").strip().lower()
+            if name not in ("", "null", "unknown"):
+                carriers[r.ifa].add(name)
+    want = defaultdict(set)
+    for ifa in areas:
+        for a in areas[ifa]:
+            for c in carriers.get(ifa, ()):
+                want[(a, c)].add(ifa)
+    got = {(r.area, r.value): r.reach for r in geo.area_breakdown(spark, odd, attribute="carrier").collect()}
+    assert got == {k: len(v) for k, v in want.items()} and got
