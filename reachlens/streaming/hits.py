@@ -77,9 +77,11 @@ def stream_poi_daily_footfall(spark: SparkSession, deliveries: str, out: str | N
     state_path, result_path = f"{base}/state", f"{base}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = footfall_rows(batch, max_late_days)
+        # The batch's facts are used twice (appended, then their days listed); keep them for this batch only.
+        rows = footfall_rows(batch, max_late_days).persist()
         rows.write.mode("append").partitionBy("day").parquet(state_path)
         days = [r[0] for r in rows.select("day").distinct().collect()]
+        rows.unpersist()
         if not days:
             return
         state = spark.read.schema(FOOTFALL_STATE).parquet(state_path).filter(F.col("day").isin(*days))
@@ -123,9 +125,10 @@ def stream_audience_growth(spark: SparkSession, deliveries: str, out: str | None
     state_path, result_path = f"{base}/state", f"{base}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = growth_rows(batch)
+        rows = growth_rows(batch).persist()
         rows.write.mode("append").partitionBy("bucket").parquet(state_path)
         buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
+        rows.unpersist()
         if not buckets:
             return
         state = spark.read.schema(GROWTH_STATE).parquet(state_path).filter(F.col("bucket").isin(*buckets))
