@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reachlens.sources.schemas import SCHEMAS
 
@@ -68,6 +69,27 @@ class Tables:
         raise AttributeError(name)
 
 
+def scan_snapshots(spark: SparkSession, root: str, dataset: str, country: str, periods: Iterable[str]) -> DataFrame:
+    """Snapshots stored one folder per period: ``<root>/<dataset>/<monthly|daily>/<country>/<period>/``.
+
+    A 6-digit period is monthly, an 8-digit one daily; all periods of one call
+    must be of one kind.  The files carry no period column, so ``period`` is
+    taken from each file's folder.  A period without a folder fails the read
+    instead of being skipped.
+    """
+    periods = [str(p) for p in periods]
+    kinds = {len(p) for p in periods}
+    if not periods or not kinds <= {6, 8} or len(kinds) != 1:
+        raise ValueError("periods must be all yyyyMM or all yyyyMMdd")
+    daily = kinds == {8}
+    name = "device_days" if daily else "device_months"
+    base = f"{root.rstrip('/')}/{dataset}/{'daily' if daily else 'monthly'}/{country}"
+    schema = StructType([f for f in SCHEMAS[name].fields if f.name != "period"])
+    df = spark.read.schema(schema).parquet(*[f"{base}/{p}" for p in periods])
+    period = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{6}|[0-9]{8})/[^/]*$", 1)
+    return df.withColumn("period", period).select(*SCHEMAS[name].fieldNames())
+
+
 # Analysis names of geofence hit columns.
 HIT_RENAMES = {"dev_ifa": "ifa", "dev_lat": "latitude", "dev_lon": "longitude",
                "dev_carrier": "carrier", "dev_platform": "platform"}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reachlens.plans import geo, quality, travel
@@ -96,3 +97,19 @@ def test_audience_refresh_rerun_is_stable(spark, odd, scratch):
     first = Counter(map(tuple, audiences.audience_refresh(spark, odd, out=out).collect()))
     second = Counter(map(tuple, audiences.audience_refresh(spark, odd, out=out).collect()))
     assert first == second and first
+
+
+def test_scan_snapshots_by_period_folders(spark, odd, scratch):
+    from reachlens.sources.tables import Tables, scan_snapshots
+    months = Tables(spark, odd).months()
+    for p in ("202401", "202402"):
+        months.filter(F.col("period") == p).drop("period").write.parquet(f"{scratch}/ds/monthly/QZ/{p}")
+    got = scan_snapshots(spark, scratch, "ds", "QZ", ["202401", "202402"])
+    assert got.columns == months.columns
+    want = months.filter(F.col("period").isin("202401", "202402"))
+    key = ["ifa", "period", "brq_count"]
+    assert Counter(map(tuple, got.select(*key).collect())) == Counter(map(tuple, want.select(*key).collect()))
+    with pytest.raises(AnalysisException):
+        scan_snapshots(spark, scratch, "ds", "QZ", ["202401", "202403"]).count()
+    with pytest.raises(ValueError):
+        scan_snapshots(spark, scratch, "ds", "QZ", ["202401", "20240101"])
