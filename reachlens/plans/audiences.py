@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.functions.ids import valid_id
-from reachlens.functions.labels import AFFLUENCE_TIERS, age_band
+from reachlens.functions.labels import AFFLUENCE_TIERS, age_band, income_midpoint
 from reachlens.functions.text import same_text
 from reachlens.operators import sets
 from reachlens.operators.joins import restrict_to
@@ -190,6 +190,5 @@ def survey_crosstab(answers: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def income_midpoints(df: DataFrame, income_col: str = "income") -> DataFrame:
     """Add the numeric ``midpoint`` of an income-bracket text column."""
-    from reachlens.functions.labels import income_midpoint
     return df.withColumn("midpoint", income_midpoint(income_col))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.functions.ids import valid_id
-from reachlens.functions.labels import FIXED_TIER_CUTS, FIXED_TIER_LABELS, fixed_tier, relative_tier
+from reachlens.functions.labels import FIXED_TIER_CUTS, FIXED_TIER_LABELS, age_band, fixed_tier, relative_tier
 from reachlens.functions.text import carrier_name, norm_name, same_text
 from reachlens.operators.joins import restrict_to
 from reachlens.operators.reach import reach_by, top_n_per_group
@@ -153,7 +153,6 @@ def usage_tiers_by_age(spark: SparkSession, root: str, low: float = 70, high: fl
     The mean is over every non-NULL row total of the periods; each row gets a
     tier against it and the row's band from ``user.age``.
     """
-    from reachlens.functions.labels import age_band
     t = tables(spark, root)
     rows = t.months(periods).filter(F.col("brq_count").isNotNull())
     mean = rows.agg(F.avg("brq_count")).scalar()

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.geo import cell_size_deg, haversine_m, metres_per_deg_lat, with_geohash
 from reachlens.functions.ids import valid_id
-from reachlens.functions.text import same_text, starts_with_any
+from reachlens.functions.labels import fixed_tier
+from reachlens.functions.text import carrier_name, norm_name, same_text, starts_with_any
 from reachlens.functions.timeparts import hour_in_range, local_day, local_hour
 from reachlens.operators.joins import cell_of, code_names, poi_levels, restrict_to, taxonomy_names
 from reachlens.operators.reach import argmax_per_group, reach_by, top_k
 from reachlens.operators.views import elements
+from reachlens.plans.apps import app_catalog_from
 from reachlens.plans.common import (gps_cells, hit_audience, literal_frame, period_grid, poi_cells,
                                     tables, valid_snap)
 from reachlens.sources.sinks import output_dir, read_csv, write_csv
@@ -175,7 +177,6 @@ def place_name_reach(spark: SparkSession, root: str, source: str = "gps", field:
         raise ValueError("source must be gps or maxmind; field city or state_name")
     t = tables(spark, root)
     e = elements(valid_snap(t.months(periods)), source, (field,))
-    from reachlens.functions.text import norm_name
     named = e.select("ifa", "period", norm_name(field).alias("name")).filter(F.col("name").isNotNull())
     if names:
         named = named.filter(F.col("name").isin(*[n.strip().lower() for n in names]))
@@ -247,13 +248,11 @@ def area_breakdown(spark: SparkSession, root: str, level: str = "district", attr
     if attribute in ("device_vendor", "device_model", "major_os", "device_category"):
         values = months.select("ifa", F.col(f"device.{attribute}").alias("value")).distinct()
     elif attribute == "app_l1":
-        from reachlens.plans.apps import app_catalog_from
         cat = app_catalog_from(t.app_master, t.app_levels, t.app_lifestages)
         bundles = elements(months, "app", ("bundle",), ("ifa",)).filter(F.col("bundle").isNotNull()).distinct()
         values = (bundles.join(cat.select("bundle", F.col("app_l1_name").alias("value")), "bundle")
                   .filter(F.col("value").isNotNull()).select("ifa", "value").distinct())
     elif attribute == "carrier":
-        from reachlens.functions.text import carrier_name
         conn = elements(months, "connection", ("req_carrier_name",), ("ifa",))
         values = (conn.select("ifa", carrier_name("req_carrier_name").alias("value"))
                   .filter(F.col("value").isNotNull()).distinct())
@@ -282,7 +281,6 @@ def cell_activity(spark: SparkSession, root: str, periods: Sequence[str] | None
 
 def cell_dominant_tier(spark: SparkSession, root: str, periods: Sequence[str] | None = None) -> DataFrame:
     """Per 7-character cell, the usage tier(s) with the most devices, beside the cell's reach."""
-    from reachlens.functions.labels import fixed_tier
     t = tables(spark, root)
     e = _gps_points(t.months(periods), ("geohash", "brq_count")).filter(F.col("geohash").isNotNull())
     keyed = e.select("ifa", cell_of("geohash", 7).alias("cell"), fixed_tier("brq_count").alias("tier")).distinct()
@@ -448,7 +446,6 @@ def home_area(spark: SparkSession, root: str, h1: int = 20, h2: int = 6, offset:
     every sighting element counts, and ties go to the district name first in
     order.  The ranking window holds one row per (device, district).
     """
-    from pyspark.sql import Window
     t = tables(spark, root)
     e = (_gps_points(t.days(), ("geohash", "last_seen"))
          .filter(F.col("geohash").isNotNull() & hour_in_range(local_hour("last_seen", offset), h1, h2))
