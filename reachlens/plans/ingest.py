@@ -18,7 +18,7 @@ from reachlens.functions.text import norm_name
 from reachlens.functions.timeparts import parse_local
 from reachlens.operators.joins import LEVEL_CODE_LENGTHS, taxonomy_names
 from reachlens.plans.common import tables
-from reachlens.sources.sinks import output_dir
+from reachlens.sources.sinks import for_partitioned_write, output_dir
 
 HIT_COLUMNS = ("dev_ifa", "poi_id", "poi_name", "dev_lat", "dev_lon", "distance", "dev_carrier", "dev_platform",
                "dev_datetime_local", "batch_date")
@@ -59,10 +59,10 @@ def geofence_hits_ingest(spark: SparkSession, root: str, hit_paths: Sequence[str
         t.paths["geofence_hits"] = list(hit_paths)
     checked = check_hits(t.geofence_hits, t.poi_master)
     path = output_dir(spark, "geofence_hits_ingest", out)
-    (checked.filter(F.col("failed_check").isNotNull()).repartition("batch_date").write.mode("overwrite")
+    (for_partitioned_write(checked.filter(F.col("failed_check").isNotNull()), "batch_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(f"{path}/quarantine"))
     clean = clean_hits(checked)
-    (clean.repartition("batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (for_partitioned_write(clean, "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_date").parquet(f"{path}/clean"))
     back = spark.read.schema(clean.schema).parquet(f"{path}/clean")
     return back.select(*clean.columns)

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from reachlens.operators.views import elements, locations
 from reachlens.plans.apps import app_catalog_from
 from reachlens.plans.common import tables
-from reachlens.sources.sinks import output_dir, write_parquet
+from reachlens.sources.sinks import for_partitioned_write, output_dir, write_parquet
 
 
 def _write_view(df: DataFrame, name: str, out: str | None) -> DataFrame:
     spark = df.sparkSession
     path = f"{output_dir(spark, name, out)}/view"
-    write_parquet(df.repartition("period"), path, partition_by=["period"])
+    write_parquet(for_partitioned_write(df, "period"), path, partition_by=["period"])
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

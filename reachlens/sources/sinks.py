@@ -47,6 +47,17 @@ def write_csv(df: DataFrame, path: str, n_files: int | None = None, header: bool
     df.write.mode(mode).option("header", header).csv(path)
 
 
+def for_partitioned_write(df: DataFrame, by: str) -> DataFrame:
+    """Group rows by the output partition column without funnelling a value into one task.
+
+    A plain ``repartition(by)`` sends every row of one period, day or carrier
+    to a single task, which cannot hold a large day.  The rebalance hint lets
+    adaptive execution split oversized partitions and merge small ones, so the
+    write gets few files for small values and many tasks for large ones.
+    """
+    return df.hint("rebalance", by)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] | None = None) -> None:
     w = df.write.mode(mode)
@@ -95,7 +106,7 @@ def export_audience(aud: DataFrame, path: str, n_files: int = 1, expected: int |
 def export_split(df: DataFrame, by: str, path: str) -> DataFrame:
     """One id list per value of ``by`` (a folder ``by=value`` each), header 'Mobile Device ID'."""
     out = df.select(F.col(by), F.col("ifa").alias(AUDIENCE_HEADER)).distinct()
-    out.repartition(by).write.mode("overwrite").partitionBy(by).option("header", True).csv(path)
+    for_partitioned_write(out, by).write.mode("overwrite").partitionBy(by).option("header", True).csv(path)
     schema = StructType([StructField(AUDIENCE_HEADER, StringType()), StructField(by, StringType())])
     back = df.sparkSession.read.schema(schema).option("header", True).csv(path)
     return back.select(F.col(by), F.col(AUDIENCE_HEADER).alias("ifa"))
@@ -107,6 +118,6 @@ def stage_by_period(df: DataFrame, path: str, period_col: str = "period") -> Non
     Uses dynamic partition overwrite, so re-running one day rewrites that day
     alone and leaves every other staged day in place.
     """
-    (df.repartition(period_col).write.mode("overwrite")
+    (for_partitioned_write(df, period_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(period_col).parquet(path))

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from reachlens.functions.ids import valid_id
 from reachlens.functions.timeparts import local_day, parse_local
 from reachlens.sources.schemas import GEOFENCE_HITS
-from reachlens.sources.sinks import output_dir
+from reachlens.sources.sinks import for_partitioned_write, output_dir
 
 # Number of hash buckets the per-device state and result are partitioned into.
 DEVICE_BUCKETS = 64
@@ -40,7 +40,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def _overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
-    (df.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (for_partitioned_write(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).parquet(path))
 
 
