@@ -79,12 +79,13 @@ def read_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> Da
 AUDIENCE_CSV = StructType([StructField(AUDIENCE_HEADER, StringType())])
 
 
-def export_audience(aud: DataFrame, path: str, n_files: int = 1, expected: int | None = None) -> DataFrame:
+def export_audience(aud: DataFrame, path: str, n_files: int | None = None, expected: int | None = None) -> DataFrame:
     """Write distinct ids under the header 'Mobile Device ID' and verify the export.
 
     The distinct ids are first written as Parquet beside the export (one pass
     over the source, and a lineage cut: later steps read the written ids), then
-    as ``n_files`` CSV files.  The CSV is read back and its row count compared
+    as ``n_files`` CSV files (by default as many as the staged ids' partitions, so a large
+    audience is written by many tasks).  The CSV is read back and its row count compared
     with the staged ids (or with ``expected``).  Returns the exported ids as
     ``ifa``.
     """
