@@ -79,7 +79,7 @@ def stream_poi_daily_footfall(spark: SparkSession, deliveries: str, out: str | N
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The batch's facts are used twice (appended, then their days listed); keep them for this batch only.
         rows = footfall_rows(batch, max_late_days).persist()
-        rows.write.mode("append").partitionBy("day").parquet(state_path)
+        for_partitioned_write(rows, "day").write.mode("append").partitionBy("day").parquet(state_path)
         days = [r[0] for r in rows.select("day").distinct().collect()]
         rows.unpersist()
         if not days:
@@ -126,7 +126,7 @@ def stream_audience_growth(spark: SparkSession, deliveries: str, out: str | None
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = growth_rows(batch).persist()
-        rows.write.mode("append").partitionBy("bucket").parquet(state_path)
+        for_partitioned_write(rows, "bucket").write.mode("append").partitionBy("bucket").parquet(state_path)
         buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
         rows.unpersist()
         if not buckets:
