@@ -103,3 +103,20 @@ def test_area_breakdown_by_carrier(spark, odd):
                 want[(a, c)].add(ifa)
     got = {(r.area, r.value): r.reach for r in geo.area_breakdown(spark, odd, attribute="carrier").collect()}
     assert got == {k: len(v) for k, v in want.items()} and got
+
+
+def test_reach_never_falls_as_cells_coarsen(spark, odd):
+    from reachlens.plans import geo
+    t = Tables(spark, odd)
+    months = t.months()
+    periods = sorted(r[0] for r in months.select("period").distinct().collect())
+    by_precision = {}
+    for p in (6, 7, 8):
+        rows = geo.poi_category_reach(months, t.poi_master, t.poi_taxonomy, periods, p).collect()
+        by_precision[p] = {(r.period, r.level, r.code): r.reach for r in rows}
+    assert by_precision[6].keys() == by_precision[7].keys() == by_precision[8].keys()
+    for k in by_precision[6]:
+        assert by_precision[6][k] >= by_precision[7][k] >= by_precision[8][k]
+    assert sum(by_precision[6].values()) > sum(by_precision[8].values())
+    visitors = {p: {r.ifa for r in geo.poi_visitors(spark, odd, precision=p).collect()} for p in (6, 7, 8)}
+    assert visitors[8] <= visitors[7] <= visitors[6]
