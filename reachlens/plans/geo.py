@@ -24,7 +24,7 @@ from reachlens.plans.apps import app_catalog_from
 from reachlens.plans.common import (gps_cells, hit_audience, literal_frame, period_grid, poi_cells,
                                     tables, valid_snap)
 from reachlens.sources.sinks import output_dir, read_csv, write_csv
-from reachlens.sources.tables import present_periods
+from reachlens.sources.tables import present_periods, read_geofence_hits
 
 AREA_LEVELS = ("division", "district", "thana")
 
@@ -109,9 +109,9 @@ def poi_visitors(spark: SparkSession, root: str, code_prefix: str = "RET", name_
     return restrict_to(seen, cells, "cell").select("ifa").distinct()
 
 
-def _hits_at_pois(t, levels: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
-    """Valid hits pre-counted per (ifa, poi_id) and joined to the POI catalogue."""
-    hits = t.geofence_hits.filter(valid_id("dev_ifa"))
+def _hits_at_pois(t, hits: DataFrame | None = None) -> DataFrame:
+    """Valid hits pre-counted per (ifa, poi_id) and joined to the POI catalogue (unknown POIs dropped)."""
+    hits = (t.geofence_hits if hits is None else hits).filter(valid_id("dev_ifa"))
     per_poi = hits.groupBy(F.col("dev_ifa").alias("ifa"), "poi_id").agg(F.count("*").alias("n"))
     return per_poi.join(t.poi_master.select(F.col("unique_id").alias("poi_id"), "level_id"), "poi_id")
 
@@ -120,17 +120,17 @@ GEOFENCE_REPORT_SCHEMA = ("level int, code string, name string, reach bigint, hi
 
 
 def geofence_category_report(spark: SparkSession, root: str, hit_paths: Sequence[str] | None = None,
-                             out: str | None = None) -> DataFrame:
+                             hit_format: str = "parquet", out: str | None = None) -> DataFrame:
     """Distinct devices and hit rows per POI category at levels 1-4 from geofence hits, as CSV.
 
-    Hits are read from all delivery shards (``hit_paths``, default the hit table)
+    Hits are read from all delivery shards (``hit_paths`` in ``hit_format``, Parquet or header CSV;
+    default the hit table)
     with the declared schema, ``dev_ifa`` is renamed to ``ifa``, and hits join the
     catalogue by POI id; unknown POI ids are dropped.
     """
     t = tables(spark, root)
-    if hit_paths:
-        t.paths["geofence_hits"] = list(hit_paths)
-    hits = _hits_at_pois(t)
+    shards = read_geofence_hits(spark, hit_paths, hit_format, rename=False) if hit_paths else None
+    hits = _hits_at_pois(t, shards)
     lv = poi_levels(t.poi_master, t.poi_taxonomy).select(F.col("unique_id").alias("poi_id"), "level", "code")
     counts = hits.join(lv, "poi_id").groupBy("level", "code").agg(
         F.count_distinct("ifa").alias("reach"), F.sum("n").alias("hits"))

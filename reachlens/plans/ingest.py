@@ -19,6 +19,7 @@ from reachlens.functions.timeparts import parse_local
 from reachlens.operators.joins import LEVEL_CODE_LENGTHS, taxonomy_names
 from reachlens.plans.common import tables
 from reachlens.sources.sinks import for_partitioned_write, output_dir
+from reachlens.sources.tables import read_geofence_hits
 
 HIT_COLUMNS = ("dev_ifa", "poi_id", "poi_name", "dev_lat", "dev_lon", "distance", "dev_carrier", "dev_platform",
                "dev_datetime_local", "batch_date")
@@ -48,16 +49,16 @@ def clean_hits(checked: DataFrame) -> DataFrame:
 
 
 def geofence_hits_ingest(spark: SparkSession, root: str, hit_paths: Sequence[str] | None = None,
-                         out: str | None = None) -> DataFrame:
+                         hit_format: str = "parquet", out: str | None = None) -> DataFrame:
     """Load geofence hit deliveries into a clean table by delivery date, quarantining bad rows.
 
-    ``hit_paths`` lists delivery shards (default: the hit table).  Returns the
+    ``hit_paths`` lists delivery shards in ``hit_format`` (Parquet or header CSV; default: the hit
+    table).  Returns the
     clean table read back from ``out``.
     """
     t = tables(spark, root)
-    if hit_paths:
-        t.paths["geofence_hits"] = list(hit_paths)
-    checked = check_hits(t.geofence_hits, t.poi_master)
+    raw = read_geofence_hits(spark, hit_paths, hit_format, rename=False) if hit_paths else t.geofence_hits
+    checked = check_hits(raw, t.poi_master)
     path = output_dir(spark, "geofence_hits_ingest", out)
     (for_partitioned_write(checked.filter(F.col("failed_check").isNotNull()), "batch_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(f"{path}/quarantine"))

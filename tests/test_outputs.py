@@ -113,3 +113,14 @@ def test_scan_snapshots_by_period_folders(spark, odd, scratch):
         scan_snapshots(spark, scratch, "ds", "QZ", ["202401", "202403"]).count()
     with pytest.raises(ValueError):
         scan_snapshots(spark, scratch, "ds", "QZ", ["202401", "20240101"])
+
+
+def test_category_report_from_csv_shards(spark, odd, scratch):
+    from reachlens.plans import geo
+    hits = spark.read.parquet(f"{odd}/geofence_hits.parquet")
+    hits.filter("batch_date < '2024-03-01'").write.option("header", True).csv(f"{scratch}/h1")
+    hits.filter("batch_date >= '2024-03-01'").write.option("header", True).csv(f"{scratch}/h2")
+    from_csv = geo.geofence_category_report(spark, odd, hit_paths=[f"{scratch}/h1", f"{scratch}/h2"],
+                                            hit_format="csv", out=f"{scratch}/r1")
+    from_table = geo.geofence_category_report(spark, odd, out=f"{scratch}/r2")
+    assert Counter(map(tuple, from_csv.collect())) == Counter(map(tuple, from_table.collect()))
