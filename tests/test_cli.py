@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from reachlens.__main__ import main, resolve
 from reachlens.plans import apps
@@ -22,5 +23,5 @@ def test_run_and_write(spark, sf001, scratch):
                  "--write", out, "--format", "csv"]) == 0
     rows = spark.read.option("header", True).csv(out).collect()
     assert [r.rank for r in rows] == ["1", "2", "3"]
-    with pytest.raises(Exception, match="already exists"):
+    with pytest.raises(AnalysisException, match="already exists"):
         main(["apps.top_apps", "--root", sf001, "--write", out])
