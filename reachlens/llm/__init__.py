@@ -1 +1,11 @@
-"""Operators for preparing text corpora: filtering, de-duplication, decontamination, tokenising, sharding."""
+"""Operators for preparing text corpora: filtering, de-duplication, decontamination, tokenising, sharding.
+
+Functions that run inside tasks are sent with the job, so executors need numpy
+and pyarrow but not this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -38,3 +38,12 @@ def ascii_lower(text: Column) -> Column:
 def words_of(text: Column) -> Column:
     """The words of a text: its longest runs of characters other than ASCII white space."""
     return F.filter(F.split(text, SPACE_CLASS + "+"), lambda w: w != "")
+
+
+def small_side(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """``df`` marked for a broadcast join if it has ``max_rows`` rows at most, else as it is.
+
+    Meant for stored frames of a few numbers per row: joining texts with them
+    then needs no shuffle of the texts.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
