@@ -30,6 +30,11 @@ def powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(steps, axis=1)
 
 
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers start[i], ..., start[i] + size[i] - 1 for each i, one after another."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit numbers that spreads every input bit over all output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -38,7 +43,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, block: int = 1 << 15) -> np.ndarray:
-    """The hash of each span ``data[start:end]``; starts and ends must not fall.
+    """The hash of each span ``data[start:end]``; starts and ends must be in ascending order.
 
     A span's hash is a difference of running sums, so overlapping spans cost
     nothing extra.  Spans are taken in blocks to keep the sums in cache.
