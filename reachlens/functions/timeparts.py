@@ -17,7 +17,7 @@ from reachlens.functions.ids import as_col
 # Local clock of the market the data describes.
 DEFAULT_UTC_OFFSET = "+06:00"
 
-_LOCAL_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_LOCAL_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def offset_seconds(offset: str) -> int:

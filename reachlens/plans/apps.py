@@ -19,7 +19,7 @@ from reachlens.operators.reach import reach_by, top_k, top_n_per_group
 from reachlens.operators.sets import audience_intersect
 from reachlens.operators.views import elements, field_array
 from reachlens.plans.common import hit_audience, tables, valid_snap
-from reachlens.sources.sinks import for_partitioned_write, output_dir, write_csv
+from reachlens.sources.sinks import EXACT_CSV, for_partitioned_write, output_dir, write_csv
 
 LEVEL_COLUMNS = {1: "app_l1_name", 2: "app_l2_name", 3: "app_l3_name"}
 
@@ -240,8 +240,8 @@ def persona_report(spark: SparkSession, root: str, out: str | None = None) -> Da
     report = profile_sections(bundles, _catalog(t), ("app_l1", "app_l2", "app_l3", "lifestage", "top_app"))
     path = f"{output_dir(spark, 'persona_report', out)}/sections"
     (for_partitioned_write(report, "section").write.mode("overwrite").partitionBy("section")
-     .option("header", True).csv(path))
-    back = spark.read.schema(PERSONA_SCHEMA).option("header", True).csv(path)
+     .option("partitionOverwriteMode", "static").options(**EXACT_CSV).csv(path))
+    back = spark.read.schema(PERSONA_SCHEMA).options(**EXACT_CSV).csv(path)
     return back.select("section", "label", "reach", "rank")
 
 

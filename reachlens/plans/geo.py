@@ -51,7 +51,7 @@ def poi_category_reach(months: DataFrame, poi: DataFrame, taxonomy: DataFrame, p
     """
     if precision not in (6, 7, 8):
         raise ValueError("precision must be 6, 7 or 8")
-    sightings = gps_cells(months, precision)
+    sightings = gps_cells(months, precision).distinct()
     codes = poi_cells(poi, precision).join(poi_levels(poi, taxonomy).select("unique_id", "level", "code"),
                                            "unique_id").select("cell", "level", "code").distinct()
     counts = reach_by(sightings.join(codes, "cell"), ["period", "level", "code"])
@@ -84,10 +84,11 @@ def poi_footfall(spark: SparkSession, root: str, precision: int = 6,
     e = elements(valid_snap(t.months(periods)), "gps", ("geohash",), ("ifa",))
     cells = (e.filter(F.col("geohash").isNotNull())
              .groupBy("ifa", cell_of("geohash", precision).alias("cell")).agg(F.count("*").alias("n")))
-    pois = poi_cells(t.poi_master, precision).select("cell", "unique_id",
-                                                     F.substring("level_id", 1, 3).alias("code"))
+    # Every POI lies in one cell, so counting the POIs of each cell stands for listing their visitors.
+    pois = (poi_cells(t.poi_master, precision).groupBy("cell", F.substring("level_id", 1, 3).alias("code"))
+            .agg(F.count("*").alias("pois")))
     m = cells.join(pois, "cell").groupBy("code").agg(
-        F.sum("n").alias("matched"), F.count_distinct("unique_id", "ifa").alias("pairs"))
+        F.sum(F.col("n") * F.col("pois")).alias("matched"), F.sum("pois").alias("pairs"))
     codes = t.poi_master.select(F.substring("level_id", 1, 3).alias("code")).distinct()
     return codes.join(m, "code", "left").select(
         "code", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
@@ -411,7 +412,7 @@ def hourly_poi_reach(spark: SparkSession, root: str, precision: int = 7) -> Data
     t = tables(spark, root)
     e = (_gps_points(t.days(), ("geohash", "last_seen"))
          .filter(F.col("geohash").isNotNull() & F.col("last_seen").isNotNull())
-         .select("ifa", local_hour("last_seen").alias("hour"), cell_of("geohash", precision).alias("cell")))
+         .select("ifa", local_hour("last_seen").alias("hour"), cell_of("geohash", precision).alias("cell")).distinct())
     codes = poi_cells(t.poi_master, precision).select("cell", F.substring("level_id", 1, 3).alias("code")).distinct()
     return reach_by(e.join(codes, "cell"), ["hour", "code"])
 

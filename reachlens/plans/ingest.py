@@ -18,7 +18,7 @@ from reachlens.functions.text import norm_name
 from reachlens.functions.timeparts import parse_local
 from reachlens.operators.joins import LEVEL_CODE_LENGTHS, taxonomy_names
 from reachlens.plans.common import tables
-from reachlens.sources.sinks import for_partitioned_write, output_dir
+from reachlens.sources.sinks import output_dir, stage_by_period
 from reachlens.sources.tables import read_geofence_hits
 
 HIT_COLUMNS = ("dev_ifa", "poi_id", "poi_name", "dev_lat", "dev_lon", "distance", "dev_carrier", "dev_platform",
@@ -26,12 +26,11 @@ HIT_COLUMNS = ("dev_ifa", "poi_id", "poi_name", "dev_lat", "dev_lon", "distance"
 
 
 def check_hits(raw: DataFrame, poi: DataFrame) -> DataFrame:
-    """Raw hits with ``failed_check`` (NULL when clean): invalid_id, bad_time, bad_batch_date, unknown_poi."""
+    """Raw hits with ``failed_check`` (NULL when clean): invalid_id, bad_time, unknown_poi."""
     known = poi.select(F.col("unique_id").alias("poi_id"), F.lit(True).alias("_known")).distinct()
     j = raw.join(known, "poi_id", "left")
     failed = (F.when(~F.coalesce(valid_id("dev_ifa"), F.lit(False)), F.lit("invalid_id"))
               .when(parse_local("dev_datetime_local").isNull(), F.lit("bad_time"))
-              .when(F.try_to_date(F.col("batch_date"), "yyyy-MM-dd").isNull(), F.lit("bad_batch_date"))
               .when(F.col("_known").isNull(), F.lit("unknown_poi")))
     return j.select(*HIT_COLUMNS, failed.alias("failed_check"))
 
@@ -60,11 +59,11 @@ def geofence_hits_ingest(spark: SparkSession, root: str, hit_paths: Sequence[str
     raw = read_geofence_hits(spark, hit_paths, hit_format, rename=False) if hit_paths else t.geofence_hits
     checked = check_hits(raw, t.poi_master)
     path = output_dir(spark, "geofence_hits_ingest", out)
-    (for_partitioned_write(checked.filter(F.col("failed_check").isNotNull()), "batch_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(f"{path}/quarantine"))
+    # A delivery sent again replaces its clean and its quarantined rows, also where none are left.
+    deliveries = [r[0] for r in raw.select("batch_date").distinct().collect() if r[0] is not None]
+    stage_by_period(checked.filter(F.col("failed_check").isNotNull()), f"{path}/quarantine", "batch_date", deliveries)
     clean = clean_hits(checked)
-    (for_partitioned_write(clean, "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_date").parquet(f"{path}/clean"))
+    stage_by_period(clean, f"{path}/clean", "batch_date", deliveries)
     back = spark.read.schema(clean.schema).parquet(f"{path}/clean")
     return back.select(*clean.columns)
 

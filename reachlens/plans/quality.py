@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, DoubleType, StringType, StructType
@@ -20,7 +19,8 @@ from reachlens.operators.reach import reach_by
 from reachlens.operators.views import elements
 from reachlens.plans.common import gps_cells, tables, valid_snap
 from reachlens.sources.schemas import DEVICE_MONTHS
-from reachlens.sources.sinks import output_dir, read_csv, stage_by_period, write_csv
+from reachlens.sources.sinks import output_dir, read_csv, stage_by_period, staged_periods, write_csv
+from reachlens.sources.tables import present_periods
 
 
 def period_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -140,26 +140,25 @@ def district_day_reach(days: DataFrame, area_cells: DataFrame) -> DataFrame:
 
 
 def staged_daily_reach(spark: SparkSession, root: str, days: Sequence[str] | None = None, resume: bool = False,
-                       out: str | None = None) -> DataFrame:
+                       out: str | None = None, group_days: int = 7) -> DataFrame:
     """Daily reach per district, staged in one folder per day and merged.
 
     ``days`` (yyyyMMdd) re-runs just those days, replacing only their folders;
-    with ``resume`` only days not yet staged are computed.  The merged result
+    with ``resume`` only days without staged rows are computed.  Days are
+    committed in groups of ``group_days``, so a stop loses one group at most.  The merged result
     equals a single run over all days.
     """
     t = tables(spark, root)
     path = output_dir(spark, "staged_daily_reach", out)
     stage = f"{path}/days"
     snap = t.days(days)
+    todo = present_periods(snap) if days is None else list(days)
     if resume:
-        try:
-            done = [r[0] for r in spark.read.schema("period string").parquet(stage)
-                    .select("period").distinct().collect()]
-        except AnalysisException:
-            done = []
-        if done:
-            snap = snap.filter(~F.col("period").isin(*done))
-    stage_by_period(district_day_reach(snap, t.area_cells), stage, "period")
+        done = staged_periods(spark, stage)
+        todo = [d for d in todo if d not in done]
+    for i in range(0, len(todo), group_days):
+        group = todo[i:i + group_days]
+        stage_by_period(district_day_reach(t.days(group), t.area_cells), stage, "period", group)
     merged = spark.read.schema("district string, reach bigint, period string").parquet(stage)
     return merged.select(period_day("period").alias("day"), "district", "reach")
 

@@ -18,7 +18,7 @@ from reachlens.functions.timeparts import parse_local, period_day
 from reachlens.operators.joins import cell_of, restrict_to
 from reachlens.operators.views import elements
 from reachlens.plans.common import gps_cells, literal_frame, tables, valid_snap
-from reachlens.sources.sinks import export_audience, output_dir, stage_by_period
+from reachlens.sources.sinks import export_audience, output_dir, stage_by_period, staged_periods
 
 # The eight cities of the market; airports and bus terminals are named after them.
 CITIES = ("Nodipur", "Shalbari", "Kashbon", "Tilagor", "Beliapara", "Jhumkona", "Moyna", "Ranga Char")
@@ -83,7 +83,7 @@ def city_days(days: DataFrame, cities: Sequence[str]) -> DataFrame:
     """Distinct (ifa, day, city) where a gps element's trimmed city equals a name, any case."""
     e = elements(valid_snap(days), "gps", ("city",), ("ifa", "period"))
     key = F.lower(F.trim("city"))
-    names = F.create_map(*[x for c in cities for x in (F.lit(c.strip().lower()), F.lit(c))])
+    names = F.create_map(*[F.lit(x) for pair in {c.strip().lower(): c for c in cities}.items() for x in pair])
     return (e.select("ifa", period_day("period").alias("day"), names[key].alias("city"))
             .filter(F.col("city").isNotNull()).distinct())
 
@@ -140,7 +140,7 @@ def traveller_audience_export(spark: SparkSession, root: str, origin: str = "Nod
     if days:
         trips = trips.filter(F.col("day").isin(*[F.to_date(F.lit(d)) for d in days]))
     stage_by_period(trips.select("ifa", F.date_format("day", "yyyy-MM-dd").alias("trip_day")),
-                    f"{base}/staged", "trip_day")
+                    f"{base}/staged", "trip_day", days or staged_periods(spark, f"{base}/staged", "trip_day"))
     staged = spark.read.schema("ifa string, trip_day string").parquet(f"{base}/staged")
     per = staged.groupBy("ifa").agg(F.count_distinct("trip_day").alias("trip_days"))
     per = per.select("ifa", "trip_days", trip_segment(F.col("trip_days")).alias("segment"))

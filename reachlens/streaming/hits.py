@@ -12,7 +12,6 @@ Late rows simply update the keys they belong to.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +19,7 @@ from pyspark.sql.types import StructType
 from reachlens.functions.ids import valid_id
 from reachlens.functions.timeparts import local_day, parse_local
 from reachlens.sources.schemas import GEOFENCE_HITS
-from reachlens.sources.sinks import for_partitioned_write, output_dir
+from reachlens.sources.sinks import for_partitioned_write, output_dir, read_if_there
 
 # Number of hash buckets the per-device state and result are partitioned into.
 DEVICE_BUCKETS = 64
@@ -32,13 +31,6 @@ def hit_stream(spark: SparkSession, deliveries: str, files_per_batch: int = 1) -
             .option("recursiveFileLookup", "true").parquet(deliveries))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
     (for_partitioned_write(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).parquet(path))
@@ -90,7 +82,7 @@ def stream_poi_daily_footfall(spark: SparkSession, deliveries: str, out: str | N
         _overwrite_partitions(result.select("poi_id", "visitors", "hits", "day"), result_path, "day")
 
     _run(hit_stream(spark, deliveries, files_per_batch), merge, f"{base}/checkpoint")
-    return _read_or_empty(spark, result_path, FOOTFALL_RESULT).select("poi_id", "day", "visitors", "hits")
+    return read_if_there(spark, result_path, FOOTFALL_RESULT).select("poi_id", "day", "visitors", "hits")
 
 
 # ---------------------------------------------------------------- audience growth per device
@@ -138,5 +130,5 @@ def stream_audience_growth(spark: SparkSession, deliveries: str, out: str | None
         _overwrite_partitions(per.select("ifa", "first_batch", "first_seen", "pois", "bucket"), result_path, "bucket")
 
     _run(hit_stream(spark, deliveries, files_per_batch), merge, f"{base}/checkpoint")
-    res = _read_or_empty(spark, result_path, GROWTH_RESULT)
+    res = read_if_there(spark, result_path, GROWTH_RESULT)
     return res.select("ifa", "first_batch", "first_seen", "pois")

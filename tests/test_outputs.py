@@ -8,8 +8,16 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from reachlens.plans import geo, quality, travel
-from reachlens.sources.sinks import AUDIENCE_HEADER, ExportCheckError, export_audience, export_split, stage_by_period
+from reachlens.plans import geo, ingest, quality, travel
+from reachlens.sources.sinks import (
+    AUDIENCE_HEADER,
+    ExportCheckError,
+    export_audience,
+    export_split,
+    read_csv,
+    stage_by_period,
+    write_csv,
+)
 from reachlens.sources.tables import MissingPeriodError
 
 
@@ -35,6 +43,44 @@ def test_export_split_one_folder_per_value(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == [("x", "a"), ("x", "b"), ("y", "a")]
 
 
+# Ids and labels made up for the test: outer blanks, quotes, line breaks, a backslash, and empty text.
+ODD_TEXTS = [" a", "a", "b ", "  ", "", 'q"uo"te', "line\nbreak", "back\\", "comma,", "NULL", "\ttab"]
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_written_text_comes_back_as_stored(spark, scratch, mode):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        ids = spark.createDataFrame([(x,) for x in ODD_TEXTS], "ifa string")
+        assert sorted(r[0] for r in export_audience(ids, f"{scratch}/ids").collect()) == sorted(ODD_TEXTS)
+        rows = [(x, None) for x in ODD_TEXTS] + [(None, "z")]
+        write_csv(spark.createDataFrame(rows, "name string, other string"), f"{scratch}/report", n_files=1)
+        back = [tuple(r) for r in read_csv(spark, f"{scratch}/report", "name string, other string").collect()]
+        assert sorted(back, key=str) == sorted(rows, key=str)
+        export_split(ids.selectExpr("ifa", "'x' AS list").union(ids.selectExpr("ifa", "'y'")), "list", f"{scratch}/lists")
+        again = export_split(ids.selectExpr("ifa", "'x' AS list"), "list", f"{scratch}/lists")
+        assert sorted(tuple(r) for r in again.collect()) == sorted(("x", x) for x in ODD_TEXTS)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_a_period_without_rows_loses_its_earlier_ones(spark, scratch):
+    path, schema = f"{scratch}/stage", "ifa string, period string"
+    stage_by_period(spark.createDataFrame([("a", "d1"), ("b", "d2")], schema), path)
+    stage_by_period(spark.createDataFrame([], schema), path, periods=["d2", "d3"])
+    assert [tuple(r) for r in spark.read.schema(schema).parquet(path).collect()] == [("a", "d1")]
+
+
+def test_a_delivery_sent_again_replaces_all_its_rows(spark, sf001, scratch):
+    hits = spark.read.parquet(f"{sf001}/geofence_hits.parquet").filter("batch_date IN ('2024-02-01', '2024-02-02')")
+    hits.write.parquet(f"{scratch}/first")
+    hits.filter("batch_date = '2024-02-01'").withColumn("dev_ifa", F.lit("null")).write.parquet(f"{scratch}/second")
+    first = ingest.geofence_hits_ingest(spark, sf001, [f"{scratch}/first"], out=f"{scratch}/out")
+    assert {str(r[0]) for r in first.select("batch_date").distinct().collect()} == {"2024-02-01", "2024-02-02"}
+    again = ingest.geofence_hits_ingest(spark, sf001, [f"{scratch}/second"], out=f"{scratch}/out")
+    assert {str(r[0]) for r in again.select("batch_date").distinct().collect()} == {"2024-02-02"}
+
+
 def test_staging_replaces_only_rerun_periods(spark, scratch):
     path = f"{scratch}/stage"
     stage_by_period(spark.createDataFrame([("a", "d1"), ("b", "d2")], "ifa string, period string"), path)
