@@ -9,9 +9,8 @@ confirms each prediction.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +52,8 @@ def pairs(words: str) -> Column:
 def paragraphs(docs: DataFrame) -> DataFrame:
     """(doc_id, paragraph, words, grams): each line with a word, its words, and those with their pairs."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    return (lines.select("doc_id", "paragraph", normal_words(F.col("line")).alias("words")).filter("size(words) > 0")
+    return (lines.filter(F.col("line").rlike(r"[\p{L}\p{N}]"))
+            .select("doc_id", "paragraph", normal_words(F.col("line")).alias("words"))
             .withColumn("grams", F.concat("words", pairs("words"))))
 
 
@@ -97,22 +97,26 @@ def licence_paragraphs(docs: DataFrame, background: int = 4000, false_rate: floa
     rows = written(plain.unionByName(training_rows(templates).withColumn("aside", F.lit(False))), "licence_examples")
     names = sorted([NONE, *NOTICES])
     label = F.array_position(F.array(*map(F.lit, names)), F.col("family")).cast("double") - 1
-    model = Pipeline(stages=[
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 16, binary=True),
-        LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=40),
-    ]).fit(rows.filter("NOT aside").withColumn("label", label))
+    # Only n-grams of the notices are features; corpus paragraphs teach which of them are ordinary words.
+    features = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(rows.filter(F.col("family") != NONE))
+    classifier = LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=40).fit(
+        features.transform(rows.filter("NOT aside").withColumn("label", label)))
+
+    p = F.array(*[F.get(vector_to_array("probability"), F.lit(i)) for i, n in enumerate(names) if n != NONE])
+    families = F.array(*[F.lit(n) for n in names if n != NONE])
 
     def named(df: DataFrame) -> DataFrame:
-        p = F.array(*[F.get(vector_to_array("probability"), F.lit(i)) for i, n in enumerate(names) if n != NONE])
-        families = F.array(*[F.lit(n) for n in names if n != NONE])
-        best = model.transform(df).withColumn("all", p).drop("family", "probability")
-        return (best.withColumn("probability", F.array_max("all"))
-                .withColumn("family", F.get(families, (F.array_position("all", F.col("probability")) - 1).cast("int"))))
-
-    aside = named(rows.filter("aside")).agg(F.percentile("probability", F.lit(1 - false_rate))).first()[0]
-    sure = named(lines).filter(F.col("probability") > max(aside or 0.0, 0.2))
-    return (coverage(templates, sure.select("doc_id", "paragraph", "family", "probability", "grams"))
-            .filter(F.col("coverage") >= min_coverage).select("doc_id", "paragraph", "family", "probability", "coverage"))
+        """``df`` with ``best``, the probability of each paragraph's likeliest family and its name."""
+        chances = classifier.transform(features.transform(df)).withColumn("chances", p).drop("family", "probability")
+        return chances.withColumn("best", F.array_max(F.arrays_zip(F.col("chances").alias("probability"), families.alias("family"))))
+
+    aside = named(rows.filter("aside")).agg(F.percentile("best.probability", F.lit(1 - false_rate))).first()[0]
+    # A filter would be moved below the model and repeat its work for every use of a column; exploding
+    # an array of at most one prediction computes each only once.
+    sure = F.filter(F.array("best"), lambda b: b["probability"] > max(aside or 0.0, 0.2))
+    found = named(lines).select("doc_id", "paragraph", "grams", F.inline(sure))
+    return (coverage(templates, found).filter(F.col("coverage") >= min_coverage)
+            .select("doc_id", "paragraph", "family", "probability", "coverage"))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
