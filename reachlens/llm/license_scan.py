@@ -92,7 +92,9 @@ def licence_paragraphs(docs: DataFrame, background: int = 4000, false_rate: floa
     templates = notices(spark)
     lines = paragraphs(docs)
     known = ("license", "licensed", "copyright", "redistribution", "gpl", "permission")
-    plain = (lines.filter(~F.arrays_overlap("words", F.array(*map(F.lit, known)))).select("grams").limit(background)
+    # take() reads as few files as it needs; a limit inside the plan would read and shuffle all.
+    some = lines.filter(~F.arrays_overlap("words", F.array(*map(F.lit, known)))).select("grams").take(background)
+    plain = (spark.createDataFrame(some, "grams array<string>", verifySchema=False)
              .withColumns({"family": F.lit(NONE), "aside": F.pmod(F.xxhash64("grams"), F.lit(2)) == 1}))
     rows = written(plain.unionByName(training_rows(templates).withColumn("aside", F.lit(False))), "licence_examples")
     names = sorted([NONE, *NOTICES])
