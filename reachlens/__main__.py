@@ -17,6 +17,7 @@ import json
 import sys
 
 from reachlens.session import build_session
+from reachlens.sources.tables import Tables
 
 
 def _value(text: str):
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="python -m reachlens", description="Run one reachlens job.")
     ap.add_argument("job", help="<module>.<function> of reachlens.plans")
     ap.add_argument("--root", required=True, help="warehouse folder holding <table>.parquet datasets")
+    ap.add_argument("--audience", help="exported id list (CSV) to limit snapshots and geofence hits to")
     ap.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     ap.add_argument("--write", help="new folder to write the result to (an existing one is refused)")
     ap.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -56,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
             raise SystemExit(f"--param needs NAME=VALUE, got {p!r}")
         kwargs[k] = _value(v)
     spark = build_session(f"reachlens {args.job}", args.shuffle_partitions)
-    df = fn(spark, args.root, **kwargs)
+    df = fn(spark, Tables(spark, args.root, audience=args.audience), **kwargs)
     if args.write:
         writer = df.write.mode("errorifexists")
         (writer.option("header", True).csv(args.write) if args.format == "csv" else writer.parquet(args.write))

@@ -59,6 +59,21 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], measure: str, key: str,
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= n)
 
 
+def top_n_where(df: DataFrame, ranked: Column, group: Sequence[str], measure: str, key: str, n: int,
+                rank_col: str = "rank") -> DataFrame:
+    """Of rows where ``ranked`` holds, the ``n`` of highest ``measure`` per group; all other rows stay, unranked.
+
+    Rows must be unique by ``group`` and ``key``.  A row that is not ranked is
+    its own window group, so one pass serves both kinds and each task keeps at
+    most ``n`` rows of a group before the shuffle.
+    """
+    if n < 1:
+        raise ValueError("n must be positive")
+    w = Window.partitionBy(*group, F.when(~ranked, F.struct(key))).orderBy(F.desc(measure), F.asc(key))
+    top = df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= n)
+    return top.withColumn(rank_col, F.when(ranked, F.col(rank_col)))
+
+
 def argmax_per_group(df: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
     """Rows holding their group's maximum of ``measure``; ties all stay."""
     best = F.max(measure).over(Window.partitionBy(*group))

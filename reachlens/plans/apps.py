@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from reachlens.functions.text import same_text
 from reachlens.functions.timeparts import hour_in_range, local_hour
 from reachlens.operators.joins import cell_of, restrict_to
-from reachlens.operators.reach import reach_by, top_k, top_n_per_group
+from reachlens.operators.reach import reach_by, top_k, top_n_per_group, top_n_where
 from reachlens.operators.sets import audience_intersect
 from reachlens.operators.views import elements, field_array
-from reachlens.plans.common import hit_audience, tables, valid_snap
+from reachlens.plans.common import profiled_audience, tables, valid_snap
 from reachlens.sources.sinks import EXACT_CSV, for_partitioned_write, output_dir, write_csv
 
 LEVEL_COLUMNS = {1: "app_l1_name", 2: "app_l2_name", 3: "app_l3_name"}
@@ -210,32 +210,23 @@ def profile_sections(bundles: DataFrame, catalog: DataFrame, sections: Sequence[
 
     Sections: 'app_l1', 'app_l2', 'app_l3' (category names), 'lifestage'
     (life-stage names) and 'top_app' (the ``top_n`` bundles of highest reach,
-    catalogued or not, ties by bundle).  All category sections come from one
-    aggregation over an exploded (section, label) column.
+    catalogued or not, ties by bundle).  All sections come from one aggregation
+    over an exploded (section, label) column, so the pairs are read once.
     """
-    parts = []
-    label_cols = {"app_l1": "app_l1_name", "app_l2": "app_l2_name", "app_l3": "app_l3_name",
-                  "lifestage": "lifestage_name"}
-    cat_sections = [s for s in sections if s in label_cols]
-    if cat_sections:
-        labelled = bundles.join(catalog, "bundle").select(
-            "ifa", F.inline(F.array(*[F.struct(F.lit(s).alias("section"), F.col(label_cols[s]).alias("label"))
-                                      for s in cat_sections])))
-        parts.append(reach_by(labelled.filter(F.col("label").isNotNull()), ["section", "label"])
-                     .withColumn("rank", F.lit(None).cast("int")))
-    if "top_app" in sections:
-        top = top_k(reach_by(bundles, ["bundle"]), "reach", "bundle", top_n)
-        parts.append(top.select(F.lit("top_app").alias("section"), F.col("bundle").alias("label"), "reach", "rank"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("section", "label", "reach", "rank")
+    labels = {"app_l1": "app_l1_name", "app_l2": "app_l2_name", "app_l3": "app_l3_name",
+              "lifestage": "lifestage_name", "top_app": "bundle"}
+    labelled = bundles.join(catalog, "bundle", "left").select(
+        "ifa", F.inline(F.array(*[F.struct(F.lit(s).alias("section"), F.col(labels[s]).alias("label"))
+                                  for s in sections])))
+    counted = reach_by(labelled.filter(F.col("label").isNotNull()), ["section", "label"])
+    return top_n_where(counted, F.col("section") == "top_app", ["section"], "reach", "label", top_n).select(
+        "section", "label", "reach", "rank")
 
 
 def persona_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """App-category, top-app and life-stage profile of the geofence audience, one CSV per section."""
     t = tables(spark, root)
-    aud = hit_audience(t.geofence_hits)
+    aud = profiled_audience(t)
     bundles = restrict_to(device_bundles(t.months()), aud)
     report = profile_sections(bundles, _catalog(t), ("app_l1", "app_l2", "app_l3", "lifestage", "top_app"))
     path = f"{output_dir(spark, 'persona_report', out)}/sections"

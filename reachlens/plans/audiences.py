@@ -19,7 +19,7 @@ from reachlens.operators import sets
 from reachlens.operators.joins import restrict_to
 from reachlens.operators.reach import reach_by
 from reachlens.plans.apps import _catalog, device_bundles
-from reachlens.plans.common import hit_audience, literal_frame, tables, valid_snap
+from reachlens.plans.common import literal_frame, profiled_audience, tables, valid_snap
 from reachlens.sources.sinks import export_audience as write_audience
 from reachlens.sources.sinks import export_split, output_dir
 
@@ -27,7 +27,7 @@ from reachlens.sources.sinks import export_split, output_dir
 def affluence_reach(spark: SparkSession, root: str, tiers: Sequence[str] = AFFLUENCE_TIERS) -> DataFrame:
     """Reach of the geofence audience per affluence tier; a match in any month counts."""
     t = tables(spark, root)
-    aud = hit_audience(t.geofence_hits)
+    aud = profiled_audience(t)
     names = F.create_map(*[x for tier in tiers for x in (F.lit(tier.strip().lower()), F.lit(tier))])
     aff = (t.device_affluence.select("ifa", names[F.lower(F.trim("final_affluence"))].alias("tier"))
            .filter(F.col("tier").isNotNull()).distinct())
@@ -41,7 +41,7 @@ def demographic_profile(spark: SparkSession, root: str, keep_unknown: bool = Tru
                         periods: Sequence[str] | None = None) -> DataFrame:
     """Reach of the geofence audience per predicted (age band, gender), keeping or dropping unknowns."""
     t = tables(spark, root)
-    aud = hit_audience(t.geofence_hits)
+    aud = profiled_audience(t)
     demo = t.demographics
     if periods:
         demo = demo.filter(F.col("period").isin(*periods))

@@ -16,7 +16,7 @@ from reachlens.functions.ids import valid_id
 from reachlens.functions.labels import FIXED_TIER_CUTS, FIXED_TIER_LABELS, age_band, fixed_tier, relative_tier
 from reachlens.functions.text import carrier_name, norm_name, same_text
 from reachlens.operators.joins import restrict_to
-from reachlens.operators.reach import reach_by, top_n_per_group
+from reachlens.operators.reach import reach_by, top_n_where
 from reachlens.operators.views import elements, field_array
 from reachlens.plans.apps import _catalog, device_bundles
 from reachlens.plans.common import tables, valid_snap
@@ -96,21 +96,21 @@ def multi_sim(spark: SparkSession, root: str, periods: Sequence[str] | None = No
 def wifi_cellular_overlap(spark: SparkSession, root: str, periods: Sequence[str] | None = None) -> DataFrame:
     """Reach of Wi-Fi users, cellular users and both; overall (state NULL) and per IP-located state."""
     t = tables(spark, root)
-    rows = valid_snap(t.months(periods))
-    flagged = rows.select(
+
+    def state(v: Column) -> Column:
+        return F.when((F.trim(v) != "") & (F.lower(F.trim(v)) != "null"), F.trim(v))
+
+    rows = valid_snap(t.months(periods)).select(
         "ifa",
         F.exists(field_array("connection", "req_con_type_desc"), lambda v: F.lower(F.trim(v)) == "wifi").alias("w"),
         F.exists(field_array("connection", "mm_con_type_desc"), lambda v: F.lower(F.trim(v)) == "cellular")
-        .alias("c"))
-    flags = flagged.groupBy("ifa").agg(F.bool_or("w").alias("wifi"), F.bool_or("c").alias("cellular"))
-    st = elements(rows, "maxmind", ("state_name",), ("ifa",))
-    trimmed = F.trim("state_name")
-    states = (st.select("ifa", trimmed.alias("state"))
-              .filter(F.col("state").isNotNull() & (F.col("state") != "") & (F.lower("state") != "null"))
-              .distinct())
-    keyed = flags.select("ifa", F.lit(None).cast("string").alias("state")).unionByName(states)
-    j = keyed.join(flags, "ifa")
-    return j.groupBy("state").agg(
+        .alias("c"),
+        F.explode_outer(_array_names("maxmind", "state_name", state)).alias("state"))
+    # A device's set of states is bounded by the states of the market.
+    devices = rows.groupBy("ifa").agg(F.bool_or("w").alias("wifi"), F.bool_or("c").alias("cellular"),
+                                      F.collect_set("state").alias("states"))
+    overall = F.array(F.lit(None).cast("string"))
+    return devices.select("wifi", "cellular", F.explode(F.concat(overall, "states")).alias("state")).groupBy("state").agg(
         F.count_if("wifi").alias("wifi"), F.count_if("cellular").alias("cellular"),
         F.count_if(F.col("wifi") & F.col("cellular")).alias("both"))
 
@@ -255,20 +255,22 @@ def churn_audience_export(spark: SparkSession, root: str, carrier: str = "Tarang
 def carrier_switch_matrix(spark: SparkSession, root: str, periods: Sequence[str] | None = None) -> DataFrame:
     """Devices per (month, next month, from carrier, to carrier) of declared carriers.
 
-    A device counts for A -> B when it used A in a month and B, a different
-    carrier, in the calendar month after; per device and month the carriers
-    are a small distinct set, so the pairs stay bounded by the carrier count.
+    A device counts for A -> B when it used A in a month but no longer in the
+    next calendar month, and B in that next month but not before.  A second SIM
+    used in both months is no switch.
     """
     t = tables(spark, root)
     e = elements(valid_snap(t.months(periods)), "connection", ("req_carrier_name",))
-    used = (e.select("ifa", "period", carrier_name("req_carrier_name").alias("carrier"))
-            .filter(F.col("carrier").isNotNull()).distinct())
+    # A device's set of carriers is bounded by the carriers of the market.
+    used = e.groupBy("ifa", "period").agg(F.collect_set(carrier_name("req_carrier_name")).alias("carriers"))
     nxt = F.date_format(F.add_months(F.to_date("period", "yyyyMM"), 1), "yyyyMM")
-    before = used.select("ifa", "period", nxt.alias("next_period"), F.col("carrier").alias("from_carrier"))
-    after = used.select("ifa", F.col("period").alias("next_period"), F.col("carrier").alias("to_carrier"))
-    moves = before.join(after, ["ifa", "next_period"]).filter(F.col("from_carrier") != F.col("to_carrier"))
-    return moves.groupBy("period", "next_period", "from_carrier", "to_carrier").agg(
-        F.count_distinct("ifa").alias("devices"))
+    before = used.select("ifa", "period", nxt.alias("next_period"), F.col("carriers").alias("old"))
+    after = used.select("ifa", F.col("period").alias("next_period"), F.col("carriers").alias("new"))
+    left = before.join(after, ["ifa", "next_period"]).select(
+        "period", "next_period", F.explode(F.array_except("old", "new")).alias("from_carrier"),
+        F.array_except("new", "old").alias("joined"))
+    moves = left.select("period", "next_period", "from_carrier", F.explode("joined").alias("to_carrier"))
+    return moves.groupBy("period", "next_period", "from_carrier", "to_carrier").agg(F.count("*").alias("devices"))
 
 
 # ---------------------------------------------------------------- exports and cohorts
@@ -300,6 +302,13 @@ def cohort_device_months(months: DataFrame, carriers: Sequence[str]) -> DataFram
     return per.select("ifa", "period", F.explode("carriers").alias("carrier"), "sims")
 
 
+def _sections(members: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """(period, carrier, ifa, section, value): one row per cohort member row and section."""
+    return members.select("period", "carrier", "ifa", F.inline(F.array(*[
+        F.struct(F.lit(section).alias("section"), value.cast("string").alias("value"))
+        for section, value in values.items()])))
+
+
 def carrier_cohort_report(spark: SparkSession, root: str, carriers: Sequence[str] = DEFAULT_CARRIERS,
                           periods: Sequence[str] | None = None, top_n: int = 10,
                           out: str | None = None) -> DataFrame:
@@ -308,31 +317,19 @@ def carrier_cohort_report(spark: SparkSession, root: str, carriers: Sequence[str
     t = tables(spark, root)
     months = t.months(periods)
     members = cohort_device_months(months, carriers)
-    cohort = members.select("ifa", "period", "carrier")
-    keys = ["period", "carrier", "ifa"]
     demo = t.demographics.select("ifa", "period", "gender", "age_label").distinct()
     aff = t.device_affluence.select("ifa", "period", F.lower("final_affluence").alias("affluence")).distinct()
-    attrs = (cohort.join(demo, ["ifa", "period"], "left").select(
-        *keys, F.inline(F.array(F.struct(F.lit("gender").alias("section"), F.col("gender").alias("value")),
-                                F.struct(F.lit("age").alias("section"), F.col("age_label").alias("value"))))))
-    affl = cohort.join(aff, ["ifa", "period"], "left").select(*keys, F.lit("affluence").alias("section"),
-                                                              F.col("affluence").alias("value"))
-    cat = _catalog(t)
-    bundles = device_bundles(months, keep=("ifa", "period"))
-    cohort_bundles = bundles.join(cohort, ["ifa", "period"])
-    app_attrs = cohort_bundles.join(cat, "bundle").select(
-        *keys, F.inline(F.array(F.struct(F.lit("app_l1").alias("section"), F.col("app_l1_name").alias("value")),
-                                F.struct(F.lit("lifestage").alias("section"), F.col("lifestage_name").alias("value")))))
-    app_attrs = app_attrs.filter(F.col("value").isNotNull())
-    sims = members.filter(F.col("sims") > 1).select(*keys, F.lit("multi_sim").alias("section"),
-                                                    F.col("sims").cast("string").alias("value"))
-    size = cohort.select(*keys, F.lit("size").alias("section"), F.lit(None).cast("string").alias("value"))
-    long = attrs.unionByName(affl).unionByName(app_attrs).unionByName(sims).unionByName(size)
-    counted = reach_by(long, ["period", "carrier", "section", "value"])
-    per_app = reach_by(cohort_bundles, ["period", "carrier", "bundle"])
-    top = (top_n_per_group(per_app, ["period", "carrier"], "reach", "bundle", top_n)
-           .select("period", "carrier", F.lit("top_app").alias("section"), F.col("bundle").alias("value"), "reach"))
-    report = counted.unionByName(top)
+    people = _sections(members.join(demo, ["ifa", "period"], "left").join(aff, ["ifa", "period"], "left"), {
+        "size": F.lit(None), "gender": F.col("gender"), "age": F.col("age_label"), "affluence": F.col("affluence"),
+        "multi_sim": F.when(F.col("sims") > 1, F.col("sims"))})
+    people = people.filter((F.col("section") != "multi_sim") | F.col("value").isNotNull())
+    used = device_bundles(months, keep=("ifa", "period")).join(members.drop("sims"), ["ifa", "period"])
+    used = _sections(used.join(_catalog(t), "bundle", "left"), {
+        "app_l1": F.col("app_l1_name"), "lifestage": F.col("lifestage_name"), "top_app": F.col("bundle")})
+    counted = reach_by(people.unionByName(used.filter(F.col("value").isNotNull())),
+                       ["period", "carrier", "section", "value"])
+    report = top_n_where(counted, F.col("section") == "top_app", ["period", "carrier", "section"],
+                         "reach", "value", top_n).drop("rank")
     path = f"{output_dir(spark, 'carrier_cohort_report', out)}/report"
     write_csv(report, path, n_files=1)
     return read_csv(spark, path, COHORT_SCHEMA)

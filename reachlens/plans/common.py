@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from reachlens.functions.ids import valid_id
 from reachlens.operators.joins import cell_of
+from reachlens.operators.sets import audience
 from reachlens.operators.views import elements
 from reachlens.sources.tables import Tables
 
 
-def tables(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)
+def tables(spark: SparkSession, root: str | Tables) -> Tables:
+    """The tables a job reads: those of a warehouse folder, or a ``Tables`` that the caller set up."""
+    return root if isinstance(root, Tables) else Tables(spark, root)
 
 
 def hit_audience(hits: DataFrame) -> DataFrame:
@@ -23,6 +25,11 @@ def hit_audience(hits: DataFrame) -> DataFrame:
     return hits.filter(valid_id("dev_ifa")).select(F.col("dev_ifa").alias("ifa")).distinct()
 
 
+def profiled_audience(t: Tables) -> DataFrame:
+    """The audience that the caller chose, or else every device with a geofence hit."""
+    return hit_audience(t.geofence_hits) if t.audience is None else audience(t.audience)
+
+
 def valid_snap(snap: DataFrame) -> DataFrame:
     return snap.filter(valid_id("ifa"))
 

@@ -14,7 +14,7 @@ from reachlens.functions.text import carrier_name, same_text
 from reachlens.operators.joins import exclude_from, restrict_to
 from reachlens.operators.reach import reach_by, top_k
 from reachlens.operators.views import elements, field_array
-from reachlens.plans.common import hit_audience, tables, valid_snap
+from reachlens.plans.common import profiled_audience, tables, valid_snap
 from reachlens.sources.sinks import export_split, output_dir
 
 DEVICE_ATTRIBUTES = ("device_vendor", "device_model", "device_name", "device_category")
@@ -81,13 +81,13 @@ def premium_devices(spark: SparkSession, root: str, min_price: float = 650) -> D
     """Members of the geofence audience whose handset costs at least ``min_price``."""
     t = tables(spark, root)
     rich = t.device_prices.filter(F.col("price") >= min_price).select("ifa").distinct()
-    return restrict_to(hit_audience(t.geofence_hits), rich)
+    return restrict_to(profiled_audience(t), rich)
 
 
 def price_grade_affluence(spark: SparkSession, root: str) -> DataFrame:
     """Reach of the geofence audience per handset price class: high, mid, low or unknown."""
     t = tables(spark, root)
-    aud = hit_audience(t.geofence_hits)
+    aud = profiled_audience(t)
     classes = t.device_prices.select("ifa", price_class("pricegrade").alias("price_class")).distinct()
     labelled = aud.join(classes, "ifa", "left").select(
         "ifa", F.coalesce("price_class", F.lit("unknown")).alias("price_class"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.geo import cell_size_deg, haversine_m, metres_per_deg_lat, with_geohash
@@ -19,10 +19,11 @@ from reachlens.functions.text import carrier_name, norm_name, same_text, starts_
 from reachlens.functions.timeparts import hour_in_range, local_day, local_hour
 from reachlens.operators.joins import cell_of, code_names, poi_levels, restrict_to, taxonomy_names
 from reachlens.operators.reach import argmax_per_group, reach_by, top_k
+from reachlens.operators.sets import union_all
 from reachlens.operators.views import elements
 from reachlens.plans.apps import app_catalog_from
-from reachlens.plans.common import (gps_cells, hit_audience, literal_frame, period_grid, poi_cells,
-                                    tables, valid_snap)
+from reachlens.plans.common import (gps_cells, literal_frame, period_grid, poi_cells,
+                                    profiled_audience, tables, valid_snap)
 from reachlens.sources.sinks import output_dir, read_csv, write_csv
 from reachlens.sources.tables import present_periods, read_geofence_hits
 
@@ -191,7 +192,7 @@ def _area_cells(t) -> DataFrame:
 def area_reach(spark: SparkSession, root: str) -> DataFrame:
     """Reach of the geofence audience per division, district and thana, from monthly locations."""
     t = tables(spark, root)
-    aud = hit_audience(t.geofence_hits)
+    aud = profiled_audience(t)
     located = (gps_cells(t.months(), 6, keep=("ifa",)).join(_area_cells(t), "cell")
                .select("ifa", *AREA_LEVELS).distinct())
     areas = restrict_to(located, aud).select(
@@ -356,17 +357,29 @@ def covering_cells(places: DataFrame, precision: int) -> DataFrame:
     return with_geohash(centres, "_clat", "_clon", precision, "cell").drop("_i", "_j", "_clat", "_clon").distinct()
 
 
+def cell_level(radius: str, finest: int) -> Column:
+    """The finest geohash length up to ``finest`` at which a circle spans at most nine rows of cells."""
+    reach = {p: 4 * cell_size_deg(p)[0] * metres_per_deg_lat() for p in range(finest, 0, -1)}
+    return F.coalesce(*[F.when(F.col(radius) <= metres, p) for p, metres in reach.items()], F.lit(1))
+
+
 def geofence_join_from(points: DataFrame, places: DataFrame, precision: int = 6,
                        keys: Sequence[str] = ("ifa", "period")) -> DataFrame:
     """(keys..., unique_id, distance): closest point within each place's radius.
 
-    Points keep a single geohash cell; places are expanded to the cells that
-    cover their circle, the two meet on an equi-join, and the exact
-    great-circle distance decides.  The per-key minimum is a partial
-    aggregation, so repeated points collapse before the shuffle.
+    Places are expanded to the cells that cover their circle, larger circles to
+    coarser cells, so each place needs only tens of them.  Points meet them on
+    an equi-join, once per cell length in use, and the exact great-circle
+    distance decides.  The per-key minimum is a partial aggregation, so
+    repeated points collapse before the shuffle.
     """
+    places = places.withColumn("_level", cell_level("radius", precision))
+    # At most ``precision`` numbers.
+    levels = [r[0] for r in places.select("_level").distinct().collect()] or [precision]
+    cov = union_all([covering_cells(places.filter(F.col("_level") == p).drop("_level"), p) for p in levels])
     pts = with_geohash(points, "latitude", "longitude", precision, "cell")
-    cov = covering_cells(places, precision)
+    if levels != [precision]:
+        pts = pts.withColumn("cell", F.explode(F.array(*[cell_of("cell", p) for p in levels])))
     j = pts.join(cov, "cell")
     d = haversine_m(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
     return (j.withColumn("distance", d).filter(F.col("distance") <= F.col("radius"))

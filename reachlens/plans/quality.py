@@ -1,8 +1,7 @@
 """Data quality and activity over time: period counts, value and NULL profiles, daily reach, hours.
 
-The NULL profile runs as a single aggregation per period over the snapshot
-rows: element-level counts are computed inside each row with higher-order
-functions on the arrays, so nothing is exploded and nothing is scanned twice.
+Profiles and counts are plain aggregations per period: tasks first add up their
+own rows, so what is shuffled follows the number of periods and fields.
 """
 
 from __future__ import annotations
@@ -11,11 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StringType, StructType
 
 from reachlens.functions.ids import valid_id
 from reachlens.functions.timeparts import local_hour, period_day
 from reachlens.operators.reach import reach_by
+from reachlens.operators.sets import union_all
 from reachlens.operators.views import elements
 from reachlens.plans.common import gps_cells, tables, valid_snap
 from reachlens.sources.schemas import DEVICE_MONTHS
@@ -44,47 +44,47 @@ def value_profile(spark: SparkSession, root: str, fields: Sequence[str] = DEFAUL
     return reach_by(pairs, ["field", "value"])
 
 
-def _flags(name: str, c: Column, dtype, empty: Column | None = None) -> Column:
-    """One value's contribution to the profile: field name and 0/1 flags."""
-    text = (F.lower(F.trim(c)) == F.lit("null")) if isinstance(dtype, StringType) else F.lit(False)
-    nan = F.isnan(c) if isinstance(dtype, (FloatType, DoubleType)) else F.lit(False)
-    empty = empty if empty is not None else F.lit(False)
-    return F.struct(F.lit(name).alias("field"), c.isNull().alias("is_null"),
-                    F.coalesce(text, F.lit(False)).alias("is_text"), F.coalesce(nan, F.lit(False)).alias("is_nan"),
-                    F.coalesce(empty, F.lit(False)).alias("is_empty"))
+def _counts(name: str, c: Column, dtype: DataType, total: Column, empties: Column | None = None) -> Column:
+    """The profile of one field as a struct of aggregates; ``total`` counts its rows or elements."""
+    text = F.count_if(F.lower(F.trim(c)) == "null") if isinstance(dtype, StringType) else F.lit(0)
+    nan = F.count_if(F.isnan(c)) if isinstance(dtype, (FloatType, DoubleType)) else F.lit(0)
+    counts = {"total": total, "nulls": total - F.count(c), "null_text": text, "nan": nan,
+              "empties": F.lit(0) if empties is None else empties}
+    return F.struct(F.lit(name).alias("field"), *[v.cast("long").alias(k) for k, v in counts.items()])
+
+
+def _profiled(rows: DataFrame, profiles: Sequence[Column]) -> DataFrame:
+    return rows.groupBy("period").agg(F.array(*profiles).alias("profiles")).select("period", F.inline("profiles"))
 
 
 def quality_profile(snap: DataFrame, schema: StructType = DEVICE_MONTHS) -> DataFrame:
     """(period, field, total, nulls, null_text, nan, empties) for every field of a snapshot.
 
-    Every value is turned into a small (field, flags) struct with ``inline`` -
-    row-level fields from each row, element fields from each array's exploded
-    elements (reading only that array's nested columns) - and one aggregation
-    per (period, field) adds the flags up.  Partial aggregation keeps the
-    shuffle at one row per (period, field) and task.
+    Row-level fields are counted in one aggregation per period, and the element
+    fields of each array in one more, which reads only that array's columns.
+    A row without elements still takes part, so every period lists every field.
     """
-    row_flags, parts = [], []
+    row_profiles, parts = [], []
+    rows = F.count("*")
     for f in schema.fields:
         if f.name == "period":
             continue
-        dt = f.dataType
-        if isinstance(dt, StructType):
-            row_flags += [_flags(f"{f.name}.{sf.name}", F.col(f.name)[sf.name], sf.dataType) for sf in dt.fields]
-        elif isinstance(dt, ArrayType):
-            arr = F.col(f.name)
-            row_flags.append(_flags(f.name, arr, dt, F.size(arr) == 0))
-            fields = dt.elementType.fields
-            e = elements(snap, f.name, [x.name for x in fields], ("period",))
-            parts.append(e.select("period", F.inline(F.array(
-                *[_flags(f"{f.name}.{x.name}", F.col(x.name), x.dataType) for x in fields]))))
+        if isinstance(f.dataType, StructType):
+            row_profiles += [_counts(f"{f.name}.{x.name}", F.col(f"{f.name}.{x.name}"), x.dataType, rows)
+                             for x in f.dataType.fields]
+        elif isinstance(f.dataType, ArrayType):
+            fields = f.dataType.elementType.fields
+            # The values of one number field are as many as the elements, and cheaper to read than whole elements.
+            sized = F.col(f"{f.name}.{next(x.name for x in fields if not isinstance(x.dataType, StringType))}")
+            row_profiles.append(_counts(f.name, sized, f.dataType, rows, F.count_if(F.size(sized) == 0)))
+            zipped = F.arrays_zip(*[F.col(f"{f.name}.{x.name}").alias(x.name) for x in fields])
+            values = snap.select("period", F.posexplode_outer(zipped).alias("position", "element"))
+            parts.append(_profiled(values, [
+                _counts(f"{f.name}.{x.name}", F.col(f"element.{x.name}"), x.dataType, F.count("position"))
+                for x in fields]))
         else:
-            row_flags.append(_flags(f.name, F.col(f.name), dt))
-    values = snap.select("period", F.inline(F.array(*row_flags)))
-    for p in parts:
-        values = values.unionByName(p)
-    return values.groupBy("period", "field").agg(
-        F.count("*").alias("total"), F.count_if("is_null").alias("nulls"), F.count_if("is_text").alias("null_text"),
-        F.count_if("is_nan").alias("nan"), F.count_if("is_empty").alias("empties"))
+            row_profiles.append(_counts(f.name, F.col(f.name), f.dataType, rows))
+    return union_all([_profiled(snap, row_profiles), *parts])
 
 
 QUALITY_SCHEMA = (

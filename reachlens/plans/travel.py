@@ -1,19 +1,18 @@
 """Travel: same-day and two-day hub travellers, next-day trips, trip frequency and flyers.
 
 Days are a column, never a driver loop: presence is reduced to distinct
-(device, day, place) rows, and "the next day" is an equi-join on a shifted
-date, so month ends need no special cases.
+(device, day, place) rows, and "the next day" is a shifted date, so month ends
+need no special cases.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.functions.ids import valid_id
-from reachlens.functions.text import same_text
 from reachlens.functions.timeparts import parse_local, period_day
 from reachlens.operators.joins import cell_of, restrict_to
 from reachlens.operators.views import elements
@@ -79,27 +78,35 @@ def window_travellers(spark: SparkSession, root: str, hub: str = "Nodipur Bus Te
     return hub_travellers(visits, hub, spokes, window_days)
 
 
-def city_days(days: DataFrame, cities: Sequence[str]) -> DataFrame:
-    """Distinct (ifa, day, city) where a gps element's trimmed city equals a name, any case."""
+def trip_days(days: DataFrame, origin: str, destination: str) -> DataFrame:
+    """(ifa, day, there, back): trips that start on ``day`` and end the day after.
+
+    ``there`` holds when the device was in ``origin`` on the day and in
+    ``destination`` on the next, ``back`` for the other direction.  A gps element
+    is in a city when its trimmed name equals the city's, in any case.  Each
+    sighting counts for its own day and, as an arrival, for the day before, so
+    one scan and one aggregation find both ends of a trip.
+    """
+    a, b = origin.strip().lower(), destination.strip().lower()
     e = elements(valid_snap(days), "gps", ("city",), ("ifa", "period"))
-    key = F.lower(F.trim("city"))
-    names = F.create_map(*[F.lit(x) for pair in {c.strip().lower(): c for c in cities}.items() for x in pair])
-    return (e.select("ifa", period_day("period").alias("day"), names[key].alias("city"))
-            .filter(F.col("city").isNotNull()).distinct())
+    seen = (e.select("ifa", period_day("period").alias("on"), F.lower(F.trim("city")).alias("city"))
+            .filter(F.col("city").isin(a, b)))
+    ends = seen.select("ifa", "city", F.inline(F.array(
+        F.struct(F.col("on").alias("day"), F.lit(False).alias("arrival")),
+        F.struct(F.date_sub("on", 1).alias("day"), F.lit(True).alias("arrival")))))
 
+    def was(city: str, arrival: bool) -> Column:
+        return F.bool_or((F.col("city") == city) & (F.col("arrival") == arrival))
 
-def trips_between(presence: DataFrame, origin: str, destination: str) -> DataFrame:
-    """(ifa, day): in ``origin`` on day d and in ``destination`` on d + 1."""
-    o = presence.filter(F.col("city") == origin).select("ifa", "day")
-    d = presence.filter(F.col("city") == destination).select("ifa", F.date_sub("day", 1).alias("day"))
-    return o.join(d, ["ifa", "day"], "left_semi")
+    return (ends.groupBy("ifa", "day")
+            .agg((was(a, False) & was(b, True)).alias("there"), (was(b, False) & was(a, True)).alias("back"))
+            .filter(F.col("there") | F.col("back")))
 
 
 def next_day_trips(spark: SparkSession, root: str, origin: str = "Nodipur",
                    destination: str = "Shalbari") -> DataFrame:
     """Directed trip days: device in the origin city on a day and in the destination the next day."""
-    t = tables(spark, root)
-    return trips_between(city_days(t.days(), [origin, destination]), origin, destination)
+    return trip_days(tables(spark, root).days(), origin, destination).filter("there").select("ifa", "day")
 
 
 SEGMENTS = ("1", "2", "3+")
@@ -112,12 +119,11 @@ def trip_segment(n):
 def trip_frequency(spark: SparkSession, root: str, city_a: str = "Nodipur", city_b: str = "Shalbari",
                    both_ways: bool = True) -> DataFrame:
     """Travellers between two cities grouped by number of trip days: '1', '2' or '3+'."""
-    t = tables(spark, root)
-    presence = city_days(t.days(), [city_a, city_b])
-    trips = trips_between(presence, city_a, city_b)
+    trips = F.col("there").cast("int")
     if both_ways:
-        trips = trips.unionByName(trips_between(presence, city_b, city_a))
-    per = trips.groupBy("ifa").agg(F.count("*").alias("n"))
+        trips = trips + F.col("back").cast("int")
+    per = (trip_days(tables(spark, root).days(), city_a, city_b)
+           .groupBy("ifa").agg(F.sum(trips).alias("n")).filter(F.col("n") > 0))
     seg = per.groupBy(trip_segment(F.col("n")).alias("segment")).agg(F.count("*").alias("devices"))
     all_segments = literal_frame(spark, [(s,) for s in SEGMENTS], "segment string")
     return all_segments.join(seg, "segment", "left").select(
@@ -136,7 +142,7 @@ def traveller_audience_export(spark: SparkSession, root: str, origin: str = "Nod
     """
     t = tables(spark, root)
     base = output_dir(spark, "traveller_audience_export", out)
-    trips = trips_between(city_days(t.days(), [origin, destination]), origin, destination)
+    trips = trip_days(t.days(), origin, destination).filter("there").select("ifa", "day")
     if days:
         trips = trips.filter(F.col("day").isin(*[F.to_date(F.lit(d)) for d in days]))
     stage_by_period(trips.select("ifa", F.date_format("day", "yyyy-MM-dd").alias("trip_day")),

@@ -85,6 +85,11 @@ def read_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> Da
 AUDIENCE_CSV = StructType([StructField(AUDIENCE_HEADER, StringType())])
 
 
+def read_audience(spark: SparkSession, path: str) -> DataFrame:
+    """The ids of an exported CSV list, as ``ifa``."""
+    return read_csv(spark, path, AUDIENCE_CSV).select(F.col(AUDIENCE_HEADER).alias("ifa"))
+
+
 def export_audience(aud: DataFrame, path: str, n_files: int | None = None, expected: int | None = None) -> DataFrame:
     """Write distinct ids under the header 'Mobile Device ID' and verify the export.
 

@@ -14,31 +14,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reachlens.sources.schemas import SCHEMAS
+from reachlens.sources.sinks import read_audience, read_csv
 
 
 class MissingPeriodError(ValueError):
     """A requested snapshot period has no rows."""
 
 
+# The device id column of the tables that an audience restricts.
+DEVICE_IDS = {"device_months": "ifa", "device_days": "ifa", "geofence_hits": "dev_ifa"}
+
+
 class Tables:
     """Reads the tables of one warehouse folder with declared schemas.
 
-    ``paths`` may override the location of any table, e.g. to point the
-    geofence hits at a folder of delivery shards.
+    Every job takes a ``Tables`` in place of the folder's path.
+
+    ``paths`` overrides where a table comes from: another Parquet path or list
+    of paths, a header CSV (a path ending in ``.csv``), or a DataFrame such as
+    the result of :func:`scan_snapshots`.
+
+    ``audience`` limits snapshots and geofence hits to the devices of a frame
+    with an ``ifa`` column, or of an exported id list (the path of its CSV).
     """
 
-    def __init__(self, spark: SparkSession, root: str, paths: Mapping[str, str | list[str]] | None = None):
+    def __init__(self, spark: SparkSession, root: str,
+                 paths: Mapping[str, str | list[str] | DataFrame] | None = None,
+                 audience: DataFrame | str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.paths = dict(paths or {})
-
-    def path(self, name: str) -> str | list[str]:
-        return self.paths.get(name, f"{self.root}/{name}.parquet")
+        self.audience = read_audience(spark, audience) if isinstance(audience, str) else audience
 
     def read(self, name: str) -> DataFrame:
-        p = self.path(name)
-        reader = self.spark.read.schema(SCHEMAS[name])
-        return reader.parquet(*p) if isinstance(p, list) else reader.parquet(p)
+        source = self.paths.get(name, f"{self.root}/{name}.parquet")
+        if isinstance(source, DataFrame):
+            df = source
+        elif isinstance(source, str) and source.endswith(".csv"):
+            df = read_csv(self.spark, source, SCHEMAS[name])
+        else:
+            df = self.spark.read.schema(SCHEMAS[name]).parquet(*([source] if isinstance(source, str) else source))
+        if self.audience is None or name not in DEVICE_IDS:
+            return df
+        key = DEVICE_IDS[name]
+        return df.join(self.audience.select(F.col("ifa").alias(key)), key, "left_semi")
 
     def snapshots(self, name: str, periods: Iterable[str] | None = None, check: bool = False) -> DataFrame:
         """Monthly or daily snapshot rows, limited to ``periods`` when given.

@@ -6,7 +6,7 @@ import math
 import random
 
 from reachlens.functions.geo import EARTH_RADIUS_M
-from reachlens.plans.geo import covering_cells, geofence_join_from
+from reachlens.plans.geo import cell_level, covering_cells, geofence_join_from
 
 
 def great_circle(lat1, lon1, lat2, lon2):
@@ -28,7 +28,7 @@ def test_geofence_join_equals_brute_force(spark):
     # Places of the test: ordinary ones, one at a cell corner, one at high latitude, one on the antimeridian.
     places = [("city", 23.7730, 90.3040, 1500.0), ("small", 22.4120, 91.7700, 50.0),
               ("corner", 22.5, 90.0, 800.0), ("north", 78.2, 15.6, 1200.0), ("dateline", -16.5, 179.999, 900.0),
-              ("zero", 0.0, 0.0, 0.0)]
+              ("zero", 0.0, 0.0, 0.0), ("region", 23.9, 90.2, 100_000.0), ("far north", 85.0, 10.0, 20_000.0)]
     points = []
     for i, (_, lat, lon, r) in enumerate(places):
         for k in range(40):
@@ -57,3 +57,10 @@ def test_covering_cells_wrap_the_antimeridian(spark):
     plc = spark.createDataFrame([("x", 0.0, 179.9999, 500.0)], "unique_id string, lat double, lon double, radius double")
     cells = {r.cell for r in covering_cells(plc, 6).collect()}
     assert any(c.startswith("8") for c in cells) and any(c.startswith("x") or c.startswith("r") for c in cells)
+
+
+def test_large_circles_need_few_cells(spark):
+    plc = spark.createDataFrame([(r,) for r in (1_500.0, 20_000.0, 100_000.0)], "radius double").selectExpr(
+        "cast(radius as string) AS unique_id", "23.8D AS lat", "90.4D AS lon", "radius")
+    for r in plc.withColumn("level", cell_level("radius", 6)).collect():
+        assert covering_cells(plc.filter(plc.unique_id == r.unique_id), r.level).count() <= 90

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from pyspark.sql import functions as F
 from reachlens.plans.quality import quality_profile
 from reachlens.sources.schemas import DEVICE_MONTHS
 from reachlens.sources.tables import Tables
@@ -52,3 +53,16 @@ def test_profile_equals_brute_force(spark, odd):
     got = {(r.period, r.field): (r.total, r.nulls, r.null_text, r.nan, r.empties)
            for r in quality_profile(months).collect()}
     assert got == brute_force(months.collect())
+
+
+def test_array_without_elements_still_lists_its_fields(spark):
+    """One made-up row whose arrays are NULL or empty."""
+    row = spark.createDataFrame([("a", "202401")], "ifa string, period string")
+    snap = row.select(*[F.col(f.name) if f.name in row.columns else
+                        F.from_json(F.lit("[]"), f.dataType).alias("app") if f.name == "app" else
+                        F.lit(None).cast(f.dataType).alias(f.name) for f in DEVICE_MONTHS.fields])
+    got = {r.field: (r.total, r.nulls, r.null_text, r.nan, r.empties) for r in quality_profile(snap).collect()}
+    assert got["app"] == (1, 0, 0, 0, 1)
+    assert got["gps"] == (1, 1, 0, 0, 0)
+    assert got["gps.latitude"] == got["app.bundle"] == (0, 0, 0, 0, 0)
+    assert len(got) == 59
