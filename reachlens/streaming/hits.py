@@ -2,8 +2,9 @@
 
 Deliveries arrive as Parquet files in a folder (typically one sub-folder per
 ``batch_date``).  Both jobs use Structured Streaming with ``foreachBatch``:
-every micro-batch appends its distinct facts to a state table and then
-recomputes only the result partitions it touched from that state.  Results are
+every micro-batch appends its distinct facts to a state table.  Footfall then
+recomputes the days it touched from that state; audience growth is aggregated
+when it is read, so a batch never costs more than its own rows.  Results are
 distinct counts and minima over the state, so a batch replayed after a
 failure (facts appended twice) changes nothing; the checkpoint folder records
 progress so a restarted query resumes with the deliveries not yet processed.
@@ -21,9 +22,6 @@ from reachlens.functions.timeparts import local_day, parse_local
 from reachlens.sources.schemas import GEOFENCE_HITS
 from reachlens.sources.sinks import for_partitioned_write, output_dir, read_if_there
 
-# Number of hash buckets the per-device state and result are partitioned into.
-DEVICE_BUCKETS = 64
-
 
 def hit_stream(spark: SparkSession, deliveries: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming read of delivery files with the declared hit schema, oldest files first."""
@@ -87,14 +85,7 @@ def stream_poi_daily_footfall(spark: SparkSession, deliveries: str, out: str | N
 
 # ---------------------------------------------------------------- audience growth per device
 
-GROWTH_STATE = (
-    "ifa string, poi_id string, first_batch string, first_seen timestamp_ntz, bucket int")
-GROWTH_RESULT = (
-    "ifa string, first_batch string, first_seen timestamp_ntz, pois bigint, bucket int")
-
-
-def _bucket(ifa: str = "ifa"):
-    return F.pmod(F.xxhash64(F.col(ifa)), F.lit(DEVICE_BUCKETS)).cast("int")
+GROWTH_STATE = "ifa string, poi_id string, first_batch string, first_seen timestamp_ntz"
 
 
 def growth_rows(batch: DataFrame) -> DataFrame:
@@ -102,33 +93,22 @@ def growth_rows(batch: DataFrame) -> DataFrame:
     ok = batch.filter(valid_id("dev_ifa"))
     return (ok.groupBy(F.col("dev_ifa").alias("ifa"), "poi_id")
             .agg(F.min("batch_date").alias("first_batch"),
-                 F.min(parse_local("dev_datetime_local")).alias("first_seen"))
-            .withColumn("bucket", _bucket()))
+                 F.min(parse_local("dev_datetime_local")).alias("first_seen")))
 
 
 def stream_audience_growth(spark: SparkSession, deliveries: str, out: str | None = None,
                            files_per_batch: int = 1) -> DataFrame:
     """Each device of the hit stream with its first delivery, first local sighting and distinct POIs.
 
-    Devices appear in the result as their first delivery is processed and
-    their facts improve when later deliveries carry earlier sightings.
+    Devices appear in the result as soon as their first delivery is processed,
+    and their facts improve when later deliveries carry earlier sightings.
     """
     base = output_dir(spark, "stream_audience_growth", out)
-    state_path, result_path = f"{base}/state", f"{base}/result"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = growth_rows(batch).persist()
-        for_partitioned_write(rows, "bucket").write.mode("append").partitionBy("bucket").parquet(state_path)
-        buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
-        rows.unpersist()
-        if not buckets:
-            return
-        state = spark.read.schema(GROWTH_STATE).parquet(state_path).filter(F.col("bucket").isin(*buckets))
-        per = state.groupBy("ifa", "bucket").agg(F.min("first_batch").alias("first_batch"),
-                                                 F.min("first_seen").alias("first_seen"),
-                                                 F.count_distinct("poi_id").alias("pois"))
-        _overwrite_partitions(per.select("ifa", "first_batch", "first_seen", "pois", "bucket"), result_path, "bucket")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        growth_rows(batch).write.mode("append").parquet(f"{base}/state")
 
-    _run(hit_stream(spark, deliveries, files_per_batch), merge, f"{base}/checkpoint")
-    res = read_if_there(spark, result_path, GROWTH_RESULT)
-    return res.select("ifa", "first_batch", "first_seen", "pois")
+    _run(hit_stream(spark, deliveries, files_per_batch), append, f"{base}/checkpoint")
+    return read_if_there(spark, f"{base}/state", GROWTH_STATE).groupBy("ifa").agg(
+        F.min("first_batch").alias("first_batch"), F.min("first_seen").alias("first_seen"),
+        F.count_distinct("poi_id").alias("pois"))

@@ -120,3 +120,12 @@ def test_reach_never_falls_as_cells_coarsen(spark, odd):
     assert sum(by_precision[6].values()) > sum(by_precision[8].values())
     visitors = {p: {r.ifa for r in geo.poi_visitors(spark, odd, precision=p).collect()} for p in (6, 7, 8)}
     assert visitors[8] <= visitors[7] <= visitors[6]
+
+
+def test_survey_crosstab_by_hand(spark):
+    """Made-up answers: a repeated one, one with outer blanks, a missing one and one without a profile."""
+    answers = spark.createDataFrame([("r1", "yes"), ("r1", "yes"), ("r2", " yes "), ("r2", None), ("r3", "no")],
+                                    "respondent string, answer string")
+    profiles = spark.createDataFrame([("r1", "F", 30), ("r2", "F", 31)], "respondent string, gender string, age int")
+    rows = audiences.survey_crosstab(answers, profiles).collect()
+    assert [(r.gender, r.answer, r.respondents) for r in rows] == [("F", "yes", 2)]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from reachlens.sources.schemas import GEOFENCE_HITS
 from reachlens.streaming import hits as streams
 
 
@@ -34,3 +37,18 @@ def test_footfall_and_growth_resume_without_double_counting(spark, odd, scratch)
     assert sorted(map(tuple, foot.collect())) == sorted(map(tuple, foot1.collect()))
     assert sorted(map(tuple, grow.collect())) == sorted(map(tuple, grow1.collect()))
     assert foot.count() > 0 and grow.count() > 0
+
+
+def test_late_and_repeated_hits(spark, scratch):
+    """Made-up hits: a repeated row, a late one, one too late, and one without a usable time."""
+    hits = [("a", "p1", "2024-01-05 10:00:00", "2024-01-06"), ("a", "p1", "2024-01-05 10:00:00", "2024-01-06"),
+            ("a", "p2", "2024-01-04 09:00:00", "2024-01-20"), ("b", "p1", "2024-01-05 23:59:59", "2024-03-01"),
+            ("b", "p1", "soon", "2024-03-01"), ("null", "p1", "2024-01-05 10:00:00", "2024-01-06")]
+    rows = spark.createDataFrame(hits, "dev_ifa string, poi_id string, dev_datetime_local string, batch_date string")
+    rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in GEOFENCE_HITS.fields]).write.parquet(f"{scratch}/deliveries")
+    foot = streams.stream_poi_daily_footfall(spark, f"{scratch}/deliveries", f"{scratch}/foot")
+    assert sorted(map(tuple, foot.collect())) == [("p1", dt.date(2024, 1, 5), 1, 1), ("p2", dt.date(2024, 1, 4), 1, 1)]
+    grow = streams.stream_audience_growth(spark, f"{scratch}/deliveries", f"{scratch}/grow")
+    assert sorted(map(tuple, grow.collect())) == [
+        ("a", "2024-01-06", dt.datetime(2024, 1, 4, 9), 2), ("b", "2024-03-01", dt.datetime(2024, 1, 5, 23, 59, 59), 1)]
