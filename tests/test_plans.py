@@ -43,3 +43,10 @@ def test_plan_is_native_and_pruned(spark, sf001, job):
 def test_period_filter_reaches_the_scan(spark, sf001):
     plan = plan_of(carriers.carrier_share(spark, sf001, periods=["202401"]))
     assert re.search(r"PushedFilters: \[.*In\(period, \[202401\]\)", plan) or "EqualTo(period,202401)" in plan
+
+
+@pytest.mark.parametrize(("job", "table", "scans"), [
+    (travel.trip_frequency, "device_days", 1), (carriers.wifi_cellular_overlap, "device_months", 1),
+    (apps.daypart_persona, "device_days", 2)], ids=lambda x: getattr(x, "__name__", str(x)))
+def test_snapshots_are_not_scanned_again(spark, sf001, job, table, scans):
+    assert len(re.findall(rf"Location: .*{table}", plan_of(job(spark, sf001)))) == scans
