@@ -16,18 +16,19 @@ three times:
    probed by binary search for the candidates that are left (DivideSkip).
 
 Equal sets count once, and documents already connected are not compared again.
-Neighbourhoods too large for one task are first compared with their most
-typical member; only members that this leaves open search the rest, block by
-block.
+Neighbourhoods too large for one task are first compared with single members,
+the hubs; what this leaves open is searched in pairs of blocks, so that no task
+holds more than two blocks however large a neighbourhood is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.llm.components import components
@@ -156,34 +157,81 @@ def search_links(members: DataFrame, percent: int) -> DataFrame:
     return members.groupBy("zone", "block").applyInArrow(search, "rep long, root long")
 
 
+def block_pairs(queries: DataFrame, index: DataFrame, percent: int, task_tokens: int, turn: int) -> DataFrame:
+    """Both sides dealt to blocks of about ``task_tokens`` so that each query meets each index member of its zone once.
+
+    Queries that cannot reach ``percent`` with any index member, by their sizes
+    and the shingles that only one of the two has, are left out.
+    """
+    size = F.size("tokens")
+    parts = (F.sum(size) * 2 / task_tokens).cast("long") + 1
+    least = written(index.groupBy("zone").agg(F.min("n").alias("least_n"), F.min(F.col("n") - size).alias("least_own"),
+                                              parts.alias("index_parts")), "index_parts")
+    able = queries.join(least, "zone").filter((size * (100 + percent) >= percent * (F.col("n") + F.col("least_n")))
+                                              & (100 * size >= percent * (F.col("n") + F.col("least_own"))))
+    counts = written(able.groupBy("zone", "index_parts").agg(parts.alias("query_parts")), "query_parts")
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("rep"), F.col(of))
+
+    def dealt(df: DataFrame, others: str, is_query: bool) -> DataFrame:
+        other = F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias("other")
+        pair = (part("query_parts"), F.col("other")) if is_query else (F.col("other"), part("index_parts"))
+        return (df.select("rep", "n", "tokens", "zone").join(counts, "zone").select("*", other)
+                .select("rep", "n", "tokens", F.lit(not is_query).alias("is_index"), F.lit(is_query).alias("is_query"),
+                        "zone", F.array(F.lit(turn).cast("long"), *pair).alias("block")))
+    return dealt(able, "index_parts", True).unionByName(dealt(index, "query_parts", False))
+
+
+def hub_links(left: DataFrame, percent: int, task_tokens: int) -> tuple[DataFrame, DataFrame]:
+    """Links of members to hubs (rep, root), and the blocks to search for all links that these do not imply.
+
+    Each turn compares the members ``left`` in a zone with one of them, its hub.
+    Those linked to the hub are connected and leave.  Jaccard distance obeys
+    the triangle inequality, so only members within twice the distance of a link
+    can be linked to one that left; they are searched against those.  When hubs
+    no longer take many members away, the rest is searched against itself.
+    """
+    stars, blocks, idle, turn = [], [], 0, 0
+    tokens = F.coalesce(F.sum(F.size("tokens")), F.lit(0)).alias("n")
+    total = left.agg(tokens).first()["n"]
+    while total > task_tokens and idle < 2:
+        # The most typical member has the most links; any other may lead to a second family of the zone.
+        order = F.xxhash64("rep") if turn % 2 else F.col("n") - F.size("tokens")
+        hub = written(left.groupBy("zone").agg(F.min(F.struct(order.alias("order"), "rep")).alias("hub"))
+                      .select("zone", F.col("hub.rep").alias("rep")), "hubs")
+        hubs = written(left.join(hub, ["zone", "rep"]).select(
+            "zone", F.col("rep").alias("hub"), F.col("n").alias("hub_n"), F.col("tokens").alias("hub_tokens")), "hubs")
+        common, sizes = F.size(F.array_intersect("tokens", "hub_tokens")), F.col("n") + F.col("hub_n")
+        near = max(0, 2 * percent - 100)
+        seen = written(left.join(hubs, "zone").select(
+            "rep", "n", "tokens", "zone", "hub", (common * (100 + percent) >= percent * sizes).alias("linked"),
+            (common * (100 + near) >= near * sizes).alias("near")), "hub_links")
+        star, apart = seen.filter("linked"), seen.filter("NOT linked")
+        stars.append(star.filter("rep <> hub").select("rep", F.col("hub").alias("root")))
+        blocks.append(block_pairs(apart.filter("near"), star, percent, task_tokens, turn))
+        left = apart.select("rep", "n", "tokens", "zone")
+        before, total = total, left.agg(tokens).first()["n"]
+        idle = idle + 1 if 10 * total > 9 * before else 0
+        turn += 1
+    blocks.append(block_pairs(left, left, percent, task_tokens, turn))
+    return reduce(DataFrame.unionByName, stars), reduce(DataFrame.unionByName, blocks)
+
+
 def neighbourhood_links(members: DataFrame, percent: int, task_tokens: int) -> DataFrame:
     """(rep, root) links among ``members`` (rep, n, tokens, zone), searched in tasks of about ``task_tokens``."""
-    zones = members.groupBy("zone").agg(
-        F.sum(F.size("tokens")).alias("total"), F.min(F.col("n") - F.size("tokens")).alias("least_own"),
-        F.min(F.struct(F.col("n") - F.size("tokens"), "rep")).alias("hub"))
-    zones = written(zones.select("zone", "total", "least_own", F.col("hub.rep").alias("hub")), "neighbourhoods")
+    zones = written(members.groupBy("zone").agg(F.sum(F.size("tokens")).alias("total")), "neighbourhoods")
     groups = (zones.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("n")).first()["n"]) // task_tokens + 1
     members = members.join(zones, "zone")
     small = (members.filter(F.col("total") <= task_tokens)
              .select("rep", "n", "tokens", F.lit(True).alias("is_index"), F.lit(True).alias("is_query"),
-                     F.lit(None).cast("long").alias("zone"), F.pmod(F.xxhash64("zone"), F.lit(groups)).alias("block")))
-    large = members.filter(F.col("total") > task_tokens)
+                     F.lit(None).cast("long").alias("zone"),
+                     F.array(F.pmod(F.xxhash64("zone"), F.lit(groups))).alias("block")))
     if zones.filter(F.col("total") > task_tokens).isEmpty():
         return search_links(small, percent)
-    hubs = large.filter("rep = hub").select("zone", F.col("n").alias("hub_n"), F.col("tokens").alias("hub_tokens"))
-    common = F.size(F.array_intersect("tokens", "hub_tokens"))
-    large = written(large.join(hubs, "zone").withColumn(
-        "linked", common * (100 + percent) >= percent * (F.col("n") + F.col("hub_n"))).drop("hub_tokens"), "hub_links")
-    # No member can link to this one if even the one with the fewest shingles of its own is too far away.
-    is_open = ~F.col("linked") & (100 * F.size("tokens") >= percent * (F.col("n") + F.col("least_own")))
-    blocks = (F.col("total") / task_tokens).cast("long") + 1
-    home = F.pmod(F.xxhash64("rep"), blocks)
-    targets = F.when(is_open, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(home))
-    dealt = (large.select("rep", "n", "tokens", "zone", is_open.alias("is_query"), home.alias("home"),
-                          F.explode(targets).alias("block"))
-             .select("rep", "n", "tokens", (F.col("home") == F.col("block")).alias("is_index"), "is_query", "zone", "block"))
-    stars = large.filter("linked AND rep <> hub").select("rep", F.col("hub").alias("root"))
-    return search_links(small.unionByName(dealt), percent).unionByName(stars)
+    large = written(members.filter(F.col("total") > task_tokens).select("rep", "n", "tokens", "zone"), "large_neighbourhoods")
+    stars, blocks = hub_links(large, percent, task_tokens)
+    return search_links(small.unionByName(blocks), percent).unionByName(stars)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, share: float = 0.3,

@@ -75,6 +75,36 @@ def test_similarity_groups_equal_all_pairs(spark, odd_texts, task_tokens):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected_groups(docs)
 
 
+def connected(edges: list[tuple[int, int]], n: int) -> list[int]:
+    group = list(range(n))
+    for a, b in edges:
+        old, new = max(group[a], group[b]), min(group[a], group[b])
+        group = [new if g == old else g for g in group]
+    return group
+
+
+def test_search_tasks_stay_small_in_a_large_family(spark, monkeypatch):
+    rng = random.Random(4)
+    # Each member holds most of 200 common shingles and some that nobody else has; many are too far apart for a link.
+    tokens = [sorted(rng.sample(range(200), rng.randint(165, 200))) for _ in range(240)]
+    sizes = [len(t) + rng.randint(0, 25) for t in tokens]
+    common = [[len(set(a).intersection(b)) for b in tokens] for a in tokens]
+    links = [(a, b) for a in range(240) for b in range(a) if 180 * common[a][b] >= 80 * (sizes[a] + sizes[b])]
+    largest, search = [], jaccard_join.search_links
+
+    def measured(members, percent):
+        blocks = members.groupBy("zone", "block").agg(F.sum(F.size("tokens")).alias("n"))
+        largest.append(blocks.agg(F.max("n")).first()[0])
+        return search(members, percent)
+
+    monkeypatch.setattr(jaccard_join, "search_links", measured)
+    members = spark.createDataFrame([(i, sizes[i], t, 7) for i, t in enumerate(tokens)],
+                                    "rep long, n long, tokens array<long>, zone long")
+    found = jaccard_join.neighbourhood_links(members, 80, 6_000).collect()
+    assert connected([(r["rep"], r["root"]) for r in found], 240) == connected(links, 240)
+    assert 0 < max(largest) < 2 * 6_000
+
+
 def test_one_document_of_each_group_stays(spark, odd_docs):
     rows = [(5, "a b c d e f"), (3, "A b c d e f"), (5, "a b c d e f"), (7, None), (None, "a b c d e f"), (8, "other")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
