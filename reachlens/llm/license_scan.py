@@ -33,7 +33,8 @@ NOTICES = {
                          "this work is licensed under a creative commons attribution license"],
     "mozilla": ["this source code form is subject to the terms of the mozilla public license v 2 0",
                 "licensed under the mozilla public license version 2 0"],
-    "proprietary": ["all rights reserved unauthorized copying of this file is strictly prohibited"],
+    "proprietary": ["all rights reserved",
+                    "all rights reserved unauthorized copying of this file is strictly prohibited"],
 }
 NONE = "none"
 
@@ -50,10 +51,19 @@ def pairs(words: str) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, words, grams): each line with a word, its words, and those with their pairs."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    """(doc_id, paragraph, around, words, grams): each line with a word, its words, and those with their pairs.
+
+    ``around`` is the line together with the two lines on each side.
+    """
+    line, start = F.col("lines"), F.array(F.lit(""))
+    runs = F.arrays_zip(F.concat(start, start, line).alias("before2"), F.concat(start, line).alias("before"),
+                        line.alias("line"), F.slice(line, 2, F.size(line)).alias("after"),
+                        F.slice(line, 3, F.size(line)).alias("after2"))
+    lines = (docs.select("doc_id", F.split("text", "\n").alias("lines"))
+             .select("doc_id", F.posexplode(runs).alias("paragraph", "run")).select("doc_id", "paragraph", "run.*"))
     return (lines.filter(F.col("line").rlike(r"[\p{L}\p{N}]"))
-            .select("doc_id", "paragraph", normal_words(F.col("line")).alias("words"))
+            .select("doc_id", "paragraph", F.concat_ws(" ", "before2", "before", "line", "after", "after2").alias("around"),
+                    normal_words(F.col("line")).alias("words"))
             .withColumn("grams", F.concat("words", pairs("words"))))
 
 
@@ -64,17 +74,29 @@ def notices(spark: SparkSession) -> DataFrame:
 
 
 def coverage(templates: DataFrame, df: DataFrame) -> DataFrame:
-    """``df`` (family, grams) with ``coverage``: the largest share of a notice's word pairs that the paragraph holds."""
+    """``df`` (family, grams, around) with ``coverage``: the largest share of a notice's word pairs that is found.
+
+    Notices are often wrapped, so a line that mostly consists of a notice's
+    pairs counts together with the lines around it, any other line alone.
+    """
     known = templates.withColumn("pairs", pairs("words")).groupBy("family").agg(F.collect_list("pairs").alias("known"))
-    share = F.transform("known", lambda t: F.size(F.array_intersect("grams", t)) / F.size(F.array_distinct(t)))
-    return df.join(known, "family").withColumn("coverage", F.array_max(share)).drop("known")
+
+    def share(notice: Column) -> Column:
+        own = F.size(F.array_intersect("grams", notice))
+        # A line of n words has 2n - 1 grams, n - 1 of them pairs.
+        part = (own > 0) & (4 * own >= F.size("grams") - 1)
+        return F.when(part, F.size(F.array_intersect("near", notice))).otherwise(own) / F.size(F.array_distinct(notice))
+    return (df.withColumn("near_words", normal_words(F.col("around"))).withColumn("near", pairs("near_words"))
+            .join(known, "family").withColumn("coverage", F.array_max(F.transform("known", share)))
+            .drop("known", "near", "near_words"))
 
 
 def training_rows(templates: DataFrame) -> DataFrame:
     """(family, grams): all runs of five words or more of each notice, and the whole notices."""
     runs = F.expr("flatten(transform(sequence(0, size(words) - 1), i -> transform("
                   "sequence(least(i + 5, size(words)), size(words)), j -> slice(words, i + 1, j - i))))")
-    return (templates.select("family", F.explode(runs).alias("words")).filter("size(words) >= 5")
+    return (templates.select("family", F.size("words").alias("whole"), F.explode(runs).alias("words"))
+            .filter("size(words) >= least(5, whole)")
             .withColumn("grams", F.concat("words", pairs("words"))).select("family", "grams"))
 
 
@@ -86,12 +108,13 @@ def licence_paragraphs(docs: DataFrame, background: int = 4000, false_rate: floa
     them to train and half to calibrate; paragraphs that contain most of a
     notice are not taken.  At most ``false_rate`` of those kept aside reach the
     probability asked for.  Paragraphs are the lines of a text, counted from 0;
-    NULL and empty texts have none.
+    NULL and empty texts have none.  Each line of a notice wrapped over up to
+    three lines is reported.
     """
     spark = docs.sparkSession
     templates = notices(spark)
     lines = paragraphs(docs)
-    known = ("license", "licensed", "copyright", "redistribution", "gpl", "permission")
+    known = ("license", "licensed", "copyright", "redistribution", "gpl", "permission", "reserved")
     # take() reads as few files as it needs; a limit inside the plan would read and shuffle all.
     some = lines.filter(~F.arrays_overlap("words", F.array(*map(F.lit, known)))).select("grams").take(background)
     plain = (spark.createDataFrame(some, "grams array<string>", verifySchema=False)
@@ -116,7 +139,7 @@ def licence_paragraphs(docs: DataFrame, background: int = 4000, false_rate: floa
     # A filter would be moved below the model and repeat its work for every use of a column; exploding
     # an array of at most one prediction computes each only once.
     sure = F.filter(F.array("best"), lambda b: b["probability"] > max(aside or 0.0, 0.2))
-    found = named(lines).select("doc_id", "paragraph", "grams", F.inline(sure))
+    found = named(lines).select("doc_id", "paragraph", "around", "grams", F.inline(sure))
     return (coverage(templates, found).filter(F.col("coverage") >= min_coverage)
             .select("doc_id", "paragraph", "family", "probability", "coverage"))
 

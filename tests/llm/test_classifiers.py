@@ -83,3 +83,14 @@ def test_licence_notices_are_named(spark, odd_docs):
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [
         (1, 1, "apache"), (2, 0, "mit"), (2, 0, "mit"), (5, 0, "gpl")]
     assert license_scan.licence_paragraphs(docs.limit(0)).count() == 0
+
+
+def test_short_and_wrapped_notices_are_found(spark, odd_docs):
+    header = ("# This program is free software: you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU General Public License as published by\n# somebody in a quiet house")
+    rows = [(1, "a river moves\nAll rights reserved.\nquiet light"), (2, header), (3, "a table reserved for all of them")]
+    docs = odd_docs.select(F.col("doc_id") + 100, "text").unionByName(
+        spark.createDataFrame(rows, "`(doc_id + 100)` long, text string")).toDF("doc_id", "text")
+    found = license_scan.licence_paragraphs(docs).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [
+        (1, 1, "proprietary"), (2, 0, "gpl"), (2, 1, "gpl")]
