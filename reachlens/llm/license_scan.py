@@ -2,9 +2,9 @@
 
 A sparse logistic regression on word n-grams names the licence family of a
 paragraph or says that it is none.  It is trained on notices and parts of them,
-against paragraphs of the corpus itself.  How sure it must be is calibrated on
-corpus paragraphs kept aside; a comparison with the family's notices then
-confirms each prediction.
+against paragraphs from all over the corpus.  A comparison with the family's
+notices confirms each prediction, and how sure it must be is calibrated on all
+paragraphs without a licence.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ NOTICES = {
                     "all rights reserved unauthorized copying of this file is strictly prohibited"],
 }
 NONE = "none"
+# Paragraphs with one of these words are no examples of texts without a licence.
+LICENCE_WORDS = ("license", "licensed", "copyright", "redistribution", "redistribute", "gpl", "permission", "reserved")
 
 
 def normal_words(text: Column) -> Column:
@@ -67,6 +69,22 @@ def paragraphs(docs: DataFrame) -> DataFrame:
             .withColumn("grams", F.concat("words", pairs("words"))))
 
 
+def plain_lines(docs: DataFrame) -> DataFrame:
+    """(key, line) of every line with a word but no licence word; ``key`` is a hash of its document, place and text."""
+    words = rf"(?i)(?<![\p{{L}}\p{{N}}])({'|'.join(LICENCE_WORDS)})(?![\p{{L}}\p{{N}}])"
+    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+            .filter(F.col("line").rlike(r"[\p{L}\p{N}]") & ~F.col("line").rlike(words))
+            .select(F.xxhash64("doc_id", "paragraph", "line").alias("key"), "line"))
+
+
+def background_rows(docs: DataFrame, n: int, total: int) -> DataFrame:
+    """(family, grams) of ``n`` of the ``total`` lines without a licence word, drawn evenly from all documents."""
+    # Only about twice the rows wanted are sorted, however large the corpus is.
+    highest = min(2 ** 63 - 1, -2 ** 63 + 2 ** 64 * (2 * n + 100) // max(total, 1))
+    return (plain_lines(docs).filter(F.col("key") <= highest).orderBy("key", "line").limit(n).select(normal_words(F.col("line")).alias("words"))
+            .select(F.lit(NONE).alias("family"), F.concat("words", pairs("words")).alias("grams")))
+
+
 def notices(spark: SparkSession) -> DataFrame:
     """(family, words) of every known notice."""
     rows = [(family, text.split()) for family, texts in NOTICES.items() for text in texts]
@@ -104,28 +122,22 @@ def licence_paragraphs(docs: DataFrame, background: int = 4000, false_rate: floa
                        min_coverage: float = 0.6) -> DataFrame:
     """(doc_id, paragraph, family, probability, coverage) of every paragraph that holds a licence notice.
 
-    ``background`` corpus paragraphs stand for texts without a licence, half of
-    them to train and half to calibrate; paragraphs that contain most of a
-    notice are not taken.  At most ``false_rate`` of those kept aside reach the
-    probability asked for.  Paragraphs are the lines of a text, counted from 0;
-    NULL and empty texts have none.  Each line of a notice wrapped over up to
-    three lines is reported.
+    ``background`` corpus paragraphs stand for texts without a licence in
+    training.  Of all paragraphs without a licence word or most of a notice, at
+    most ``false_rate`` reach the probability asked for.  Paragraphs are the
+    lines of a text, counted from 0; NULL and empty texts have none.  Each line
+    of a notice wrapped over up to three lines is reported.
     """
     spark = docs.sparkSession
     templates = notices(spark)
-    lines = paragraphs(docs)
-    known = ("license", "licensed", "copyright", "redistribution", "gpl", "permission", "reserved")
-    # take() reads as few files as it needs; a limit inside the plan would read and shuffle all.
-    some = lines.filter(~F.arrays_overlap("words", F.array(*map(F.lit, known)))).select("grams").take(background)
-    plain = (spark.createDataFrame(some, "grams array<string>", verifySchema=False)
-             .withColumns({"family": F.lit(NONE), "aside": F.pmod(F.xxhash64("grams"), F.lit(2)) == 1}))
-    rows = written(plain.unionByName(training_rows(templates).withColumn("aside", F.lit(False))), "licence_examples")
+    n_plain = plain_lines(docs).count()
+    rows = written(background_rows(docs, background, n_plain).unionByName(training_rows(templates)), "licence_examples")
     names = sorted([NONE, *NOTICES])
     label = F.array_position(F.array(*map(F.lit, names)), F.col("family")).cast("double") - 1
     # Only n-grams of the notices are features; corpus paragraphs teach which of them are ordinary words.
     features = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(rows.filter(F.col("family") != NONE))
     classifier = LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=40).fit(
-        features.transform(rows.filter("NOT aside").withColumn("label", label)))
+        features.transform(rows.withColumn("label", label)))
 
     p = F.array(*[F.get(vector_to_array("probability"), F.lit(i)) for i, n in enumerate(names) if n != NONE])
     families = F.array(*[F.lit(n) for n in names if n != NONE])
@@ -135,12 +147,19 @@ def licence_paragraphs(docs: DataFrame, background: int = 4000, false_rate: floa
         chances = classifier.transform(features.transform(df)).withColumn("chances", p).drop("family", "probability")
         return chances.withColumn("best", F.array_max(F.arrays_zip(F.col("chances").alias("probability"), families.alias("family"))))
 
-    aside = named(rows.filter("aside")).agg(F.percentile("best.probability", F.lit(1 - false_rate))).first()[0]
     # A filter would be moved below the model and repeat its work for every use of a column; exploding
     # an array of at most one prediction computes each only once.
-    sure = F.filter(F.array("best"), lambda b: b["probability"] > max(aside or 0.0, 0.2))
-    found = named(lines).select("doc_id", "paragraph", "around", "grams", F.inline(sure))
-    return (coverage(templates, found).filter(F.col("coverage") >= min_coverage)
+    likely = F.filter(F.array("best"), lambda b: b["probability"] > 0.2)
+    found = named(paragraphs(docs)).select("doc_id", "paragraph", "around", "grams", F.inline(likely))
+    plain = ~F.arrays_overlap("grams", F.array(*map(F.lit, LICENCE_WORDS))) & (F.col("coverage") < min_coverage)
+    found = written(coverage(templates, found).select("doc_id", "paragraph", "family", "probability", "coverage",
+                                                      plain.alias("plain")), "licence_candidates")
+    # The paragraphs that are not stored are all less likely, so the stored ones and the count of all give the percentile.
+    false, allowed = found.filter("plain"), int(false_rate * n_plain)
+    surplus, least = false.count() - allowed, 0.0
+    if surplus > 0:
+        least = false.agg(F.percentile_approx("probability", surplus / (surplus + allowed), 100_000)).first()[0]
+    return (found.filter((F.col("probability") > least) & (F.col("coverage") >= min_coverage))
             .select("doc_id", "paragraph", "family", "probability", "coverage"))
 
 

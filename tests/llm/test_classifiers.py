@@ -86,6 +86,7 @@ def test_licence_notices_are_named(spark, odd_docs):
 
 
 def test_short_and_wrapped_notices_are_found(spark, odd_docs):
+    # Documents made up for the test; their notices license nothing.
     header = ("# This program is free software: you can redistribute it and/or modify\n"
               "# it under the terms of the GNU General Public License as published by\n# somebody in a quiet house")
     rows = [(1, "a river moves\nAll rights reserved.\nquiet light"), (2, header), (3, "a table reserved for all of them")]
@@ -94,3 +95,10 @@ def test_short_and_wrapped_notices_are_found(spark, odd_docs):
     found = license_scan.licence_paragraphs(docs).collect()
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [
         (1, 1, "proprietary"), (2, 0, "gpl"), (2, 1, "gpl")]
+
+
+def test_background_comes_from_all_documents(spark):
+    docs = spark.range(4000, numPartitions=4).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("some line "), F.floor(F.col("id") / 1000)).alias("text"))
+    rows = license_scan.background_rows(docs, 400, 4000).groupBy(F.element_at("grams", 3).alias("part")).count().collect()
+    assert sorted(r["part"] for r in rows) == ["0", "1", "2", "3"] and all(60 < r["count"] < 140 for r in rows)
