@@ -72,6 +72,17 @@ def best_segment(equal: np.ndarray, penalty: int = 3) -> tuple[int, int]:
     return int(np.flatnonzero(score[:end + 1] == score[:end + 1].min())[-1]), end
 
 
+def whole_or_best(equal: np.ndarray, size: int, percent: int = 80) -> tuple[int, int]:
+    """(start, end) from the first to the last equal word if they make up ``percent`` of an item, else the best segment.
+
+    A best segment ends before a replaced word that only a few equal ones
+    follow, which would cost a short item the words it needs to be found.
+    """
+    if 100 * equal.sum() >= percent * size:
+        return int(equal.argmax()), len(equal) - int(equal[::-1].argmax())
+    return best_segment(equal)
+
+
 def overlaps(texts: Texts, bench: Benchmark, masks: tuple[str, ...], min_words: int) -> list[tuple[int, ...]]:
     """(text, item, matched, item words, word in text, word in item) of each overlap of ``min_words`` equal words."""
     pairs = []
@@ -89,8 +100,9 @@ def overlaps(texts: Texts, bench: Benchmark, masks: tuple[str, ...], min_words:
         start = max(bench.first[item], texts.first[text] - shift)
         end = min(bench.first[item + 1], texts.first[text + 1] - shift)
         equal = bench.words[start:end] == texts.hashes[start + shift:end + shift]
-        a, b = best_segment(equal)
-        matched, size = int(equal[a:b].sum()), int(bench.first[item + 1] - bench.first[item])
+        size = int(bench.first[item + 1] - bench.first[item])
+        a, b = whole_or_best(equal, size)
+        matched = int(equal[a:b].sum())
         if matched >= min(min_words, size) and matched > found.get((text, item), (0,))[0]:
             found[text, item] = (matched, size, int(start + a + shift - texts.first[text]),
                                  int(start + a - bench.first[item]))
@@ -118,9 +130,9 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, min_words: int = 13, m
                        block_bytes: int = 32 << 20) -> DataFrame:
     """One row for each document and benchmark item that share a passage.
 
-    ``matched_words`` counts the equal words of their best common stretch (A-Z
-    in lower case, split at ASCII white space), ``doc_word`` and ``item_word``
-    say where it starts.  A pair is reported from ``min_words`` equal words on,
+    ``matched_words`` counts the equal words of their best common stretch, or of
+    the whole item if the text holds most of it (A-Z in lower case, split at
+    ASCII white space), ``doc_word`` and ``item_word`` say where it starts.  A pair is reported from ``min_words`` equal words on,
     or the whole item if that is shorter; items with fewer words than the
     shortest mask are never found.  NULL and empty texts share nothing.
     """

@@ -151,3 +151,13 @@ def test_passages_are_found_despite_replaced_words(spark, odd_docs, odd_texts):
 def test_best_segment_stops_at_long_gaps():
     equal = np.array([1, 1, 1, 1, 0, 1, 1, 1, 1, 0, 0, 0, 1, 1], bool)
     assert decontaminate.best_segment(equal) == (0, 9)
+
+
+@pytest.mark.parametrize("size", [14, 15, 16, 18])
+def test_short_items_are_found_whichever_word_was_replaced(size):
+    item = [f"q{i}" for i in range(size)]
+    bench = decontaminate.indexed(pa.table({"item_id": [1], "text": [" ".join(item)]}))
+    copies = [" ".join(["before", *item[:i], "replaced", *item[i + 1:], "after"]) for i in range(size)]
+    for _, texts in words.slices(pa.array(copies)):
+        found = decontaminate.overlaps(texts, bench, decontaminate.SEEDS, 13)
+    assert sorted(hit[:4] for hit in found) == [(i, 0, size - 1, size) for i in range(size)]
