@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,3 +48,24 @@ def small_side(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     then needs no shuffle of the texts.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def hash_mask(hashes: DataFrame, bits: int = 1 << 27) -> np.ndarray:
+    """One bit for each value modulo ``bits`` (a power of two, 32,768 at least) of a frame's only column, as bytes.
+
+    The mask has the same size for any number of hashes.  It may let other
+    values pass, the more the fuller it is, and never hides one of its own.
+    """
+    bit = F.pmod(F.col(hashes.columns[0]), F.lit(bits)) + 1
+    blocks = (hashes.groupBy(F.bitmap_bucket_number(bit).alias("block"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
+    mask = np.zeros(bits // 8, np.uint8)
+    for r in blocks:
+        mask[(r["block"] - 1) * 4096:][:4096] = np.frombuffer(r["bits"], np.uint8)
+    return mask
+
+
+def in_mask(mask: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the ``hashes`` (uint64) may be in a mask."""
+    bit = (hashes & np.uint64(8 * len(mask) - 1)).astype(np.int64)
+    return (mask[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
