@@ -26,7 +26,7 @@ from reachlens.llm.words import STEP, Texts, mixed, ranges, slices, span_hashes
 IS_BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 IS_GAP = IS_BREAK | np.isin(np.arange(256), list(b" \t"))
 WORDS = ["w1", "w2", "w3", "w4"]
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
 
 
 def words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
