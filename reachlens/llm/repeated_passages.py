@@ -9,9 +9,9 @@ reduced to the earliest.
 
 The different stretches of a key are compared by their suffixes.  They are cut
 into shards, each with its own transform.  Refining the interleaving of two
-transforms by one preceding symbol at a time sorts their suffixes together,
+transforms by a few preceding symbols at a time sorts their suffixes together,
 without comparing them again, and marks where neighbours stop agreeing.  What is
-unmarked after ``length`` steps are the intervals of repeated windows.
+unmarked after ``length`` symbols are the intervals of repeated windows.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from reachlens.llm.frames import documents, hash_mask, in_mask, small_side, writ
 from reachlens.llm.words import BYTE_VALUE, mixed, powers, ranges, slices, span_hashes
 
 LENGTH, GRAM = 100, 50
+# Symbols that precede a suffix and are sorted by at once; divides LENGTH.
+STEP = 4
 SLICE_BYTES = 1 << 20
 # Stretches are compared in runs of whole keys that fit in a processor's cache.
 RUN_BYTES = 1 << 17
@@ -126,16 +128,20 @@ def transform(data: np.ndarray, place: np.ndarray, start: np.ndarray, size: np.n
     ahead = np.arange(size.sum()) + 1
     ahead[local + size - 1] = local
     at = ranges(start, size)
-    rank, depth = data[at].astype(np.uint64), 1
+    symbols, depth = data[at].astype(np.uint64), 1
+    while depth < STEP:
+        symbols = symbols << np.uint64(8 * depth) | symbols[ahead]
+        ahead, depth = ahead[ahead], 2 * depth
+    before = np.empty(len(at), np.int64)
+    before[ahead] = np.arange(len(at))
+    rank = symbols
     while depth < LENGTH:
         pair = rank << np.uint64(32) | rank[ahead]
         order = np.argsort(pair)
         rank = np.empty(len(pair), np.uint64)
         rank[order] = np.cumsum(np.concatenate([[False], np.diff(pair[order]) != 0]))
         ahead, depth = ahead[ahead], 2 * depth
-    before = np.arange(len(at)) - 1
-    before[local] = local + size - 1
-    return Transform(data[at[before[order]]], place[at[order]])
+    return Transform(symbols[before[order]], place[at[order]])
 
 
 def merged(a: Transform, b: Transform) -> tuple[Transform, np.ndarray]:
@@ -143,11 +149,11 @@ def merged(a: Transform, b: Transform) -> tuple[Transform, np.ndarray]:
     n = len(a.symbols) + len(b.symbols)
     from_b = np.arange(n) >= len(a.symbols)
     differs = np.zeros(n, bool)
-    symbols, index = np.empty(n, np.uint8), np.arange(n, dtype=np.uint64)
-    for _ in range(LENGTH):
+    symbols, index = np.empty(n, np.uint64), np.arange(n, dtype=np.uint64)
+    for _ in range(0, LENGTH, STEP):
         symbols[~from_b], symbols[from_b] = a.symbols, b.symbols
-        # A stable sort by the preceding symbol orders the suffixes that are longer by it.
-        order = symbols.astype(np.uint64) << np.uint64(32) | index
+        # A stable sort by the preceding symbols orders the suffixes that are longer by them.
+        order = symbols << np.uint64(32) | index
         order.sort()
         first = order >> np.uint64(32)
         order = (order & np.uint64(0xFFFFFFFF)).astype(np.int64)
