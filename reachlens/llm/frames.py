@@ -19,14 +19,14 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written as Parquet in the cluster's shared scratch folder and read back.
 
     Cuts the lineage: a lost executor costs a re-read of these files, not the
     work before them, and a later stage sees the same rows at every attempt.
     """
     path = output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
@@ -78,22 +79,28 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
             yield row, skipped, data, np.array([0, len(data)])
 
 
-def repeated_keys(texts: DataFrame) -> DataFrame:
-    """The keys of more than one stretch of ``texts`` (text)."""
+def originals(batch: pa.RecordBatch, mask: np.ndarray) -> pa.RecordBatch:
+    """The rows of a batch whose ``document``, a hash of id and text, may be in the mask."""
+    return batch.filter(pa.array(in_mask(mask, batch.column("document").to_numpy().view(np.uint64))))
+
+
+def repeated_keys(texts: DataFrame, first_texts: Broadcast[np.ndarray]) -> DataFrame:
+    """The keys of more than one stretch of the first texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in blocks(batch.column("text")):
+            for _, _, data, offsets in blocks(originals(batch, first_texts.value).column("text")):
                 key, n = np.unique(stretches(data, offsets)[2], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter("n > 1").select("key")
 
 
-def candidates(texts: DataFrame, mask: np.ndarray) -> DataFrame:
+def candidates(texts: DataFrame, first_texts: Broadcast[np.ndarray], mask: np.ndarray) -> DataFrame:
     """Stretches whose key may occur again: where they start, their number of windows, key, digest and bytes."""
     shared = texts.sparkSession.sparkContext.broadcast(mask)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = originals(batch, first_texts.value)
             for row, skipped, data, offsets in blocks(batch.column("text")):
                 start, windows, key = stretches(data, offsets)
                 again = in_mask(shared.value, key)
@@ -244,7 +251,17 @@ def repeated_windows(found: DataFrame) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, group_bytes: int = 4 << 20, max_variants: int = 20_000) -> DataFrame:
     """(doc_id, text_hash, begin, end): spans of ``texts`` (doc_id, text_hash, text) covered by windows that start earlier."""
-    found = written(candidates(texts, hash_mask(repeated_keys(texts))), "repeated_stretches")
+    texts = texts.withColumn("document", F.xxhash64("doc_id", "text_hash"))
+    # Equal texts are told apart by document alone: all but the first go as a whole and need no comparison.
+    whole = texts.select("doc_id", "text_hash", "document", F.octet_length("text").cast("long").alias("size")).filter(F.col("size") >= LENGTH)
+    start = F.lit(0).cast("long")
+    first = whole.groupBy("text_hash", "size").agg(F.min(moment(start)).alias("at"), F.min_by("document", moment(start)).alias("first"))
+    first = written(first, "first_texts")
+    again = (whole.join(first, ["text_hash", "size"]).filter(moment(start) != F.col("at")).select(*span(start, F.col("size"))))
+    mask = texts.sparkSession.sparkContext.broadcast(hash_mask(first.select("first")))
+    found = candidates(texts, mask, hash_mask(repeated_keys(texts, mask)))
+    # Neighbouring stretches share most of their bytes, which this codec stores once.
+    found = written(found, "repeated_stretches", compression="zstd")
     same = ["key", "digest"]
     firsts = written(found.groupBy(*same).agg(F.min(moment(F.col("start"))).alias("at"), F.count("*").alias("copies"),
                                               F.first("windows").alias("size")), "first_stretches")
@@ -258,7 +275,7 @@ def repeated_spans(texts: DataFrame, group_bytes: int = 4 << 20, max_variants: i
     group = F.pmod("key", F.lit(total // group_bytes + 1)).alias("group")
     compare = (differing.filter(F.col("variants") <= max_variants)
                .select("doc_id", "text_hash", "start", "key", "content", group).groupBy("group").applyInArrow(compared, SPAN))
-    return copies.unionByName(compare).unionByName(repeated_windows(differing.filter(F.col("variants") > max_variants)))
+    return again.unionByName(copies).unionByName(compare).unionByName(repeated_windows(differing.filter(F.col("variants") > max_variants)))
 
 
 @F.pandas_udf(KEPT)
@@ -267,8 +284,8 @@ def without_spans(text: pd.Series, begin: pd.Series, end: pd.Series) -> pd.DataF
     rows = []
     for t, b, e in zip(text, begin, end):
         e = np.maximum.accumulate(e)
-        new = np.concatenate([[True], b[1:] > e[:-1]])
-        b, e = b[new], e[np.append(np.flatnonzero(new)[1:] - 1, len(e) - 1)]
+        new = np.concatenate([np.ones(min(1, len(b)), bool), b[1:] > e[:-1]])
+        b, e = b[new], e[np.append(new[1:], True)] if len(b) else e
         rows.append((b"".join(t[i:j] for i, j in zip([0, *e], [*b, len(t)])), int((e - b).sum()), len(b)))
     return pd.DataFrame(rows, columns=KEPT.names)
 
@@ -290,13 +307,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
              .agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("__spans")))
     df = (docs.withColumn("__text_hash", F.xxhash64("text"))
           .join(spans, F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("__text_hash") == F.col("__hash")), "left"))
-    whole = df.filter("__spans IS NULL").withColumns({
-        "kept": text.cast("binary"), "n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long")})
-    cut = df.filter("__spans IS NOT NULL").withColumn("__cut", without_spans(
-        text.cast("binary"), F.col("__spans.begin"), F.col("__spans.end")))
-    cut = cut.withColumns({c: F.col("__cut")[c] for c in KEPT.names}).drop("__cut")
-    return (whole.unionByName(cut).withColumn("n_bytes", F.octet_length(text).cast("long"))
-            .drop("__text_hash", "__doc", "__hash", "__spans"))
+    none = F.array().cast("array<long>")
+    cut = without_spans(F.when(F.col("__spans").isNotNull(), text).otherwise("").cast("binary"),
+                        F.coalesce("__spans.begin", none), F.coalesce("__spans.end", none))
+    return (df.withColumn("__cut", cut).withColumns({
+        "kept": F.when(F.col("__spans").isNull(), text.cast("binary")).otherwise(F.col("__cut.kept")),
+        "n_bytes": F.octet_length(text).cast("long"), "n_removed": F.col("__cut.n_removed"), "n_spans": F.col("__cut.n_spans")})
+        .drop("__text_hash", "__doc", "__hash", "__spans", "__cut"))
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
