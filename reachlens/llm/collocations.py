@@ -5,14 +5,15 @@ piece of text, padded with NULL.  Only these longest windows are counted;
 summing the counts over windows with the same beginning, which is what ROLLUP
 does, gives the counts of all shorter phrases.
 
-Most pairs of neighbouring words are too rare to be in any phrase.  A first pass
-counts pairs by hash, and windows end where a pair is rare, so few distinct
-windows are left to shuffle.
+Most pairs of neighbouring words are too rare to be in any phrase.  First passes
+count pairs, then triples of frequent pairs, by hash.  Windows end where one is
+rare and are padded from there, so few distinct windows are left to shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import sha256
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachlens.llm.frames import documents, hash_mask, in_mask, written
-from reachlens.llm.words import STEP, Texts, mixed, ranges, slices, span_hashes
+from reachlens.llm.words import Texts, mixed, ranges, slices, span_hashes, window_hashes
 
 IS_BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 IS_GAP = IS_BREAK | np.isin(np.arange(256), list(b" \t"))
@@ -29,62 +30,78 @@ WORDS = ["w1", "w2", "w3", "w4"]
 SLICE_BYTES = 1 << 21
 
 
-def words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(data, start, end, joined): where each word lies in ``data``, and whether the next one follows in its piece."""
+@dataclass
+class Words:
+    """The words of some texts: each with a blank after it in ``data``."""
+
+    data: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    owner: np.ndarray  # the text of each word
+    hashes: np.ndarray  # of each word together with the language of its text
+    joined: np.ndarray  # whether the next word follows in the same piece
+
+
+def words(texts: Texts, lang: list[str]) -> Words:
+    """The words of texts in the given languages."""
     data = np.insert(texts.data, texts.offsets[1:], 10)
     edges = np.flatnonzero(np.diff(~IS_GAP[data], prepend=False))
     start, end = edges[::2], edges[1::2]
     breaks = np.cumsum(IS_BREAK[data], dtype=np.int32)
     joined = np.append(breaks[start[1:]] == breaks[end[:-1] - 1], False) if len(start) else np.zeros(0, bool)
-    return data, start, end, joined
-
-
-def pair_hashes(texts: Texts, lang: list[str], data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of each word, its follower and the language of its text."""
     tongue = {x: int.from_bytes(sha256(x.encode()).digest()[:8]) for x in set(lang)}
     first = np.searchsorted(start, texts.offsets + np.arange(len(texts.offsets)))
-    own = np.repeat(np.array([tongue[x] for x in lang], np.uint64), np.diff(first))
-    word = span_hashes(data, start, end)
-    return mixed((word * STEP + np.append(word[1:], np.uint64(0))) * STEP + own)
+    owner = np.repeat(np.arange(len(texts)), np.diff(first))
+    hashes = mixed(span_hashes(data, start, end) + np.array([tongue[x] for x in lang], np.uint64)[owner])
+    data[end] = 32
+    size = end - start
+    return Words(data[ranges(start, size + 1)], np.cumsum(size + 1) - size - 1, size, owner, hashes, joined)
+
+
+def followers(found: Words, masks: list[np.ndarray]) -> list[np.ndarray]:
+    """Whether the next one, two, ... words belong to each word's window; ``masks`` has the frequent pairs, triples, ..."""
+    out = []
+    for k in range(1, len(WORDS)):
+        on = found.joined if k == 1 else out[-1] & np.append(out[-1][1:], False)
+        if k <= len(masks):
+            gram = window_hashes(found.hashes, tuple(range(k + 1)))
+            on = on & np.append(in_mask(masks[k - 1], gram), np.zeros(len(on) - len(gram), bool))
+        out.append(on)
+    return out
+
 
+def frequent(texts: DataFrame, masks: list[np.ndarray], min_count: int) -> DataFrame:
+    """The hashes of sequences one word longer than those in ``masks`` that occur ``min_count`` times in one language."""
+    shared, k = texts.sparkSession.sparkContext.broadcast(masks), len(masks) + 1
 
-def frequent_pairs(texts: DataFrame, min_count: int) -> DataFrame:
-    """The hashes of neighbouring words that occur ``min_count`` times or more in one language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in slices(batch.column("text"), max_bytes=SLICE_BYTES):
-                data, start, end, joined = words(part)
-                lang = batch.column("lang").slice(row, len(part)).to_pylist()
-                pair, n = np.unique(pair_hashes(part, lang, data, start, end)[joined], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], names=["pair", "n"])
-    return (texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-            .filter(F.col("n") >= min_count).select("pair"))
+                found = words(part, batch.column("lang").slice(row, len(part)).to_pylist())
+                gram = window_hashes(found.hashes, tuple(range(k + 1)))
+                gram, n = np.unique(gram[followers(found, shared.value)[k - 1][:len(gram)]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], names=["gram", "n"])
+    return (texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+            .filter(F.col("n") >= min_count).select("gram"))
 
 
-def runs(texts: DataFrame, mask: np.ndarray) -> DataFrame:
-    """(lang, run, n): words joined by frequent pairs, with a blank between them; equal ones of a slice are one row."""
-    shared = texts.sparkSession.sparkContext.broadcast(mask)
+def windows(texts: DataFrame, masks: list[np.ndarray]) -> DataFrame:
+    """(lang, window, n): each word with those that follow it in its window; equal windows of a slice are one row."""
+    shared = texts.sparkSession.sparkContext.broadcast(masks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in slices(batch.column("text"), max_bytes=SLICE_BYTES):
-                data, start, end, joined = words(part)
-                if not len(start):
-                    continue
                 lang = batch.column("lang").slice(row, len(part))
-                on = joined & in_mask(shared.value, pair_hashes(part, lang.to_pylist(), data, start, end))
-                data[end] = 32
-                size = end - start + on
-                last = np.flatnonzero(~on)
-                offsets = np.concatenate([[0], np.cumsum(size)[last]])
-                run = pa.LargeStringArray.from_buffers(len(last), pa.py_buffer(offsets.astype(np.int64)),
-                                                       pa.py_buffer(data[ranges(start, size)]))
-                owner = np.searchsorted(part.offsets + np.arange(len(part.offsets)), start[last], side="right") - 1
-                table = pa.table({"lang": lang.take(pa.array(owner)), "run": run}).group_by(["lang", "run"])
-                counted = table.aggregate([([], "count_all")]).select(["lang", "run", "count_all"])
-                yield from counted.cast(pa.schema([("lang", pa.string()), ("run", pa.string()),
-                                                   ("count_all", pa.int64())])).rename_columns(["lang", "run", "n"]).to_batches()
-    return texts.mapInArrow(cut, "lang string, run string, n long")
+                found = words(part, lang.to_pylist())
+                last = np.arange(len(found.start)) + np.sum(followers(found, shared.value), axis=0, dtype=np.int64)
+                size = found.start[last] + found.size[last] - found.start
+                window = pa.LargeStringArray.from_buffers(
+                    len(size), pa.py_buffer(np.append(0, np.cumsum(size))), pa.py_buffer(found.data[ranges(found.start, size)]))
+                counted = pa.table({"lang": lang.take(pa.array(found.owner)), "window": window}).group_by(["lang", "window"]).aggregate([([], "count_all")])
+                yield from (counted.select(["lang", "window", "count_all"]).rename_columns(["lang", "window", "n"])
+                            .cast(pa.schema([("lang", pa.string()), ("window", pa.string()), ("n", pa.int64())])).to_batches())
+    return texts.mapInArrow(cut, "lang string, window string, n long")
 
 
 def phrase_counts(texts: DataFrame, min_count: int) -> DataFrame:
@@ -92,11 +109,12 @@ def phrase_counts(texts: DataFrame, min_count: int) -> DataFrame:
 
     The total has no words and an empty phrase.
     """
-    word = F.split("run", " ")
-    windows = runs(texts, hash_mask(frequent_pairs(texts, min_count))).select("lang", "n", word.alias("w")).select(
-        "lang", "n", F.inline(F.arrays_zip(*[(F.slice("w", i + 1, F.size("w")) if i else F.col("w")).alias(name)
-                                             for i, name in enumerate(WORDS)])))
-    longest = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    masks: list[np.ndarray] = []
+    for _ in range(2):
+        masks.append(hash_mask(frequent(texts, masks, min_count)))
+    word = F.split("window", " ")
+    padded = windows(texts, masks).select("lang", "n", *[F.get(word, F.lit(i)).alias(name) for i, name in enumerate(WORDS)])
+    longest = padded.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     sums = longest.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("rolled"))
     # Of the columns that a row is grouped by, the last one must be a word and not padding.
     kept = (F.col("rolled") == 15) | ((F.col("f") >= min_count) & F.coalesce(
