@@ -270,8 +270,10 @@ def repeated_spans(texts: DataFrame, group_bytes: int = 4 << 20, max_variants: i
     variants = firsts.groupBy("key").agg(F.count("*").alias("variants"), F.sum(F.col("size") + LENGTH).alias("bytes")).filter("variants > 1")
     variants = written(variants, "stretch_variants")
     total = variants.filter(F.col("variants") <= max_variants).agg(F.sum("bytes")).first()[0] or 0
-    differing = small_side(firsts.join(variants, "key").select(*same, "at", "variants"))
-    differing = found.join(differing, same).filter(moment(F.col("start")) == F.col("at"))
+    # One number tells a stretch, so that few bytes are sent to all tasks; a chance match only adds a comparison.
+    chosen = firsts.join(variants, "key").select(F.xxhash64(*same, "at").alias("stretch"), "variants")
+    differing = (found.withColumn("stretch", F.xxhash64(*same, moment(F.col("start"))))
+                 .join(small_side(chosen), "stretch"))
     group = F.pmod("key", F.lit(total // group_bytes + 1)).alias("group")
     compare = (differing.filter(F.col("variants") <= max_variants)
                .select("doc_id", "text_hash", "start", "key", "content", group).groupBy("group").applyInArrow(compared, SPAN))
