@@ -453,10 +453,10 @@ def event_attendees(spark: SparkSession, root: str, schedule: DataFrame | None =
     return att.groupBy("ifa").agg(F.count("*").alias("events"))
 
 
-def home_area(spark: SparkSession, root: str, h1: int = 20, h2: int = 6, offset: str = "+06:00") -> DataFrame:
+def home_area(spark: SparkSession, root: str, h1: int = 20, h2: int = 5, offset: str = "+06:00") -> DataFrame:
     """Devices per home district: the district of most night-time gps sightings of each device.
 
-    Night is the local hours h1..h2 (wrapping past midnight) of ``last_seen``;
+    Night is the local hours h1..h2 (wrapping past midnight, both whole hours included) of ``last_seen``;
     every sighting element counts, and ties go to the district name first in
     order.  The ranking window holds one row per (device, district).
     """

@@ -148,10 +148,15 @@ def stage_by_period(df: DataFrame, path: str, period_col: str = "period", period
 
     Uses dynamic partition overwrite, so re-running one day rewrites that day
     alone and leaves every other staged day in place.  ``periods`` names what
-    was computed: a period that now has no rows loses its earlier ones.
+    was computed: a period that now has no rows loses its earlier ones.  That
+    happens last, so a run that stops on the way leaves each period with its
+    old or its new rows.
     """
-    for p in set(periods) & set(staged_periods(df.sparkSession, path, period_col)):
-        df.drop(period_col).limit(0).write.mode("overwrite").parquet(f"{path}/{period_col}={p}")
+    before = set(periods) & set(staged_periods(df.sparkSession, path, period_col)) if periods else set()
     (for_partitioned_write(df, period_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(period_col).parquet(path))
+    if before:
+        found = {r[0] for r in df.select(period_col).distinct().collect()}
+        for p in before - found:
+            df.drop(period_col).limit(0).write.mode("overwrite").parquet(f"{path}/{period_col}={p}")
