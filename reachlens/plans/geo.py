@@ -453,22 +453,25 @@ def event_attendees(spark: SparkSession, root: str, schedule: DataFrame | None =
     return att.groupBy("ifa").agg(F.count("*").alias("events"))
 
 
-def home_area(spark: SparkSession, root: str, h1: int = 20, h2: int = 5, offset: str = "+06:00") -> DataFrame:
-    """Devices per home district: the district of most night-time gps sightings of each device.
+def home_districts(days: DataFrame, area_cells: DataFrame, h1: int = 20, h2: int = 5, offset: str = "+06:00") -> DataFrame:
+    """(ifa, district): the district of most night-time gps sightings of each device.
 
-    Night is the local hours h1..h2 (wrapping past midnight, both whole hours included) of ``last_seen``;
-    every sighting element counts, and ties go to the district name first in
-    order.  The ranking window holds one row per (device, district).
+    Night is the local hours h1..h2 (wrapping past midnight, both whole hours
+    included) of ``last_seen``; every sighting element counts, and ties go to
+    the district name first in order.
     """
-    t = tables(spark, root)
-    e = (_gps_points(t.days(), ("geohash", "last_seen"))
+    e = (_gps_points(days, ("geohash", "last_seen"))
          .filter(F.col("geohash").isNotNull() & hour_in_range(local_hour("last_seen", offset), h1, h2))
          .select("ifa", cell_of("geohash", 6).alias("cell")))
-    per = (e.join(_area_cells(t).select("cell", "district"), "cell")
+    per = (e.join(area_cells.select(F.col("geohash").alias("cell"), "district"), "cell")
            .groupBy("ifa", "district").agg(F.count("*").alias("n")))
-    w = Window.partitionBy("ifa").orderBy(F.desc("n"), F.asc("district"))
-    home = per.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-    return home.groupBy("district").agg(F.count("*").alias("devices"))
+    return per.groupBy("ifa").agg(F.min(F.struct(-F.col("n"), "district"))["district"].alias("district"))
+
+
+def home_area(spark: SparkSession, root: str, h1: int = 20, h2: int = 5, offset: str = "+06:00") -> DataFrame:
+    """Devices per home district (see :func:`home_districts`)."""
+    t = tables(spark, root)
+    return home_districts(t.days(), t.area_cells, h1, h2, offset).groupBy("district").agg(F.count("*").alias("devices"))
 
 
 # ---------------------------------------------------------------- location sets

@@ -4,7 +4,7 @@ Deliveries arrive as Parquet files in a folder (typically one sub-folder per
 ``batch_date``).  Both jobs use Structured Streaming with ``foreachBatch``:
 every micro-batch appends its distinct facts to a state table.  Footfall then
 recomputes the days it touched from that state; audience growth is aggregated
-when it is read, so a batch never costs more than its own rows.  Results are
+when it is read, from facts that are merged every few batches.  Results are
 distinct counts and minima over the state, so a batch replayed after a
 failure (facts appended twice) changes nothing; the checkpoint folder records
 progress so a restarted query resumes with the deliveries not yet processed.
@@ -96,19 +96,42 @@ def growth_rows(batch: DataFrame) -> DataFrame:
                  F.min(parse_local("dev_datetime_local")).alias("first_seen")))
 
 
+def merged_growth(spark: SparkSession, base: str) -> tuple[DataFrame, int, int]:
+    """The growth facts of all batches, the last batch that is merged, and the folder that holds the merged ones.
+
+    ``log`` names the merged folder in use; only batches after it are read one by one.
+    """
+    last = read_if_there(spark, f"{base}/log", "upto long, slot int").orderBy(F.desc("upto")).first()
+    upto, slot = last or (-1, 1)
+    recent = read_if_there(spark, f"{base}/facts", f"{GROWTH_STATE}, batch long").filter(F.col("batch") > upto).drop("batch")
+    if last:
+        recent = recent.unionByName(spark.read.schema(GROWTH_STATE).parquet(f"{base}/merged/{slot}"))
+    return recent, upto, slot
+
+
 def stream_audience_growth(spark: SparkSession, deliveries: str, out: str | None = None,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = 1, merge_every: int = 16) -> DataFrame:
     """Each device of the hit stream with its first delivery, first local sighting and distinct POIs.
 
     Devices appear in the result as soon as their first delivery is processed,
     and their facts improve when later deliveries carry earlier sightings.
+    After ``merge_every`` batches their facts are merged with the earlier ones
+    to one row per device and POI, in the folder not in use, which then takes
+    over.  So reading the result costs the pairs seen and the latest batches,
+    however long the stream has run.  A replayed batch replaces its own facts.
     """
     base = output_dir(spark, "stream_audience_growth", out)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        growth_rows(batch).write.mode("append").parquet(f"{base}/state")
-
-    _run(hit_stream(spark, deliveries, files_per_batch), append, f"{base}/checkpoint")
-    return read_if_there(spark, f"{base}/state", GROWTH_STATE).groupBy("ifa").agg(
+    def add(batch: DataFrame, batch_id: int) -> None:
+        growth_rows(batch).write.mode("overwrite").parquet(f"{base}/facts/batch={batch_id}")
+        facts, upto, slot = merged_growth(spark, base)
+        if batch_id - upto >= merge_every:
+            pairs = facts.groupBy("ifa", "poi_id").agg(F.min("first_batch").alias("first_batch"), F.min("first_seen").alias("first_seen"))
+            pairs.write.mode("overwrite").parquet(f"{base}/merged/{1 - slot}")
+            (spark.createDataFrame([(batch_id, 1 - slot)], "upto long, slot int").coalesce(1)
+             .write.mode("append").parquet(f"{base}/log"))
+
+    _run(hit_stream(spark, deliveries, files_per_batch), add, f"{base}/checkpoint")
+    return merged_growth(spark, base)[0].groupBy("ifa").agg(
         F.min("first_batch").alias("first_batch"), F.min("first_seen").alias("first_seen"),
         F.count_distinct("poi_id").alias("pois"))

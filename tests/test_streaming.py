@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,24 @@ def test_late_and_repeated_hits(spark, scratch):
     grow = streams.stream_audience_growth(spark, f"{scratch}/deliveries", f"{scratch}/grow")
     assert sorted(map(tuple, grow.collect())) == [
         ("a", "2024-01-06", dt.datetime(2024, 1, 4, 9), 2), ("b", "2024-03-01", dt.datetime(2024, 1, 5, 23, 59, 59), 1)]
+
+
+def test_growth_is_merged_every_few_batches_and_replays_change_nothing(spark, odd, scratch):
+    dates = sorted(r[0] for r in spark.read.parquet(f"{odd}/geofence_hits.parquet").select("batch_date").distinct().collect())[:12]
+    deliveries, out = f"{scratch}/deliveries", f"{scratch}/grow"
+    _deliver(spark, odd, deliveries, dates)
+    files = spark.read.parquet(deliveries).select(F.input_file_name()).distinct().count()
+    grow = streams.stream_audience_growth(spark, deliveries, out, files_per_batch=-(-files // 6), merge_every=2)
+    want = sorted(map(tuple, streams.stream_audience_growth(spark, deliveries, files_per_batch=10_000).collect()))
+    assert sorted(map(tuple, grow.collect())) == want
+    # All but the latest batches are read merged, one row for each device and POI.
+    facts, upto, _ = streams.merged_growth(spark, out)
+    last = max(int(p.name) for p in Path(f"{out}/checkpoint/commits").iterdir() if p.name.isdigit())
+    assert last - upto < 2 <= upto
+    assert facts.count() < spark.read.parquet(f"{out}/facts").count()
+    # Without its commit, the last batch runs again.
+    for name in (f"{last}", f".{last}.crc"):
+        Path(f"{out}/checkpoint/commits/{name}").unlink()
+    again = streams.stream_audience_growth(spark, deliveries, out, merge_every=2)
+    assert Path(f"{out}/checkpoint/commits/{last}").exists()
+    assert sorted(map(tuple, again.collect())) == want

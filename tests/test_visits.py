@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from reachlens.plans import outdoor, rollup, visits
+from reachlens.plans import outdoor, overlap, rollup, visits
 from reachlens.plans.common import valid_snap
 from reachlens.sources.sinks import read_audience
 from reachlens.sources.tables import Tables
@@ -60,6 +60,20 @@ def test_homes_and_workplaces_by_hand(spark):
         ("North", "North", 1), ("North", "South", 1), ("South", "South", 1)]
 
 
+def test_overlap_of_two_audiences_by_hand(spark):
+    night, noon = at("2024-03-29T23:59"), at("2024-03-30T00:00")
+    t = made(spark, app_levels=[{"app_level_id": 1, "app_l1_name": "Games", "app_l2_name": "Chess"}, {"app_level_id": 2, "app_l1_name": "Money", "app_l2_name": "Bank"}],
+             app_master=[{"bundle": "x", "app_level_id": 1}, {"bundle": "y", "app_level_id": 2}, {"bundle": "y", "app_level_id": 1}],
+             app_lifestages=[], area_cells=[{"geohash": c * 6, "district": d} for c, d in (("a", "North"), ("b", "South"))],
+             device_months=[{"ifa": i, "period": "202403", "app": [{"bundle": b}]} for i, b in (("s1", "x"), ("s2", "y"), ("c1", "x"), ("other", "y"))],
+             device_days=[{"ifa": "s1", "period": "20240330", "gps": [{"geohash": g * 9, "last_seen": x}
+                                                                      for g, x in (("b", night), ("b", noon), ("b", noon), ("a", night))]}])
+    seed, candidate = [spark.createDataFrame([(i,) for i in ids], "ifa string") for ids in (["s1", "s2", "s2", "null"], ["c1", "s1", "c2", "c3"])]
+    got = {(r["section"], r["label"]): tuple(r)[2:] for r in overlap.audience_overlap_profile(spark, t, seed, candidate).collect()}
+    assert got == {("app_l1", "Games"): (1.0, 0.5, 0.5), ("app_l1", "Money"): (0.5, 0.0, 0.5), ("app_l2", "Chess"): (1.0, 0.5, 0.5),
+                   ("app_l2", "Bank"): (0.5, 0.0, 0.5), ("home_district", "North"): (0.5, 0.25, 1.0)}
+
+
 def days_of(*rows: tuple) -> list[dict]:
     return [{"ifa": i, "period": p, "app": [{"bundle": b, "brq_count": n, "first_seen": s and at(s), "last_seen": s and at(s)}
                                             for b, n, s in apps]} for i, p, apps in rows]
