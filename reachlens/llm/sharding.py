@@ -14,9 +14,12 @@ import json
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from reachlens.llm.frames import documents, written
 
+BLOCK_ROWS = 1_000_000
+
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
     """How many of ``draws`` rows, taken without replacement, are among the ``good`` ones.
@@ -55,13 +58,15 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> list[list[i
     return matrix
 
 
-def shuffled_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: int = 1_000_000) -> DataFrame:
+def shuffled_into_shards(df: DataFrame, shards: int, seed: int = 0, block_bytes: int = 16 << 20) -> DataFrame:
     """``df`` with ``shard`` (int, 0 to shards - 1) and ``slot`` (long, gapless from 0 in each shard).
 
     Every assignment of rows to shards and slots is equally likely, equal rows
     and NULLs included; columns of these names are replaced.  The driver holds
     one count per partition and shard.  Rows are stored once with their
     partition and place, so a task that runs again sees the same permutation.
+    A shard is permuted in blocks of about ``block_bytes`` of text and of
+    ``BLOCK_ROWS`` rows at most on average.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -69,13 +74,16 @@ def shuffled_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows:
              .withColumn("__id", F.monotonically_increasing_id()).drop("__order"))
     rows = written(local.withColumns({"__part": F.shiftright("__id", 33),
                                       "__place": F.col("__id").bitwiseAND((1 << 33) - 1)}), "permuted_rows")
-    counts = sorted((r["__part"], r["count"]) for r in rows.groupBy("__part").count().collect())
+    text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType in (StringType(), BinaryType())]
+    sizes = rows.groupBy("__part").agg(F.count("*").alias("count"), F.sum(sum(text, F.lit(0))).alias("bytes")).collect()
+    counts = sorted((r["__part"], r["count"]) for r in sizes)
+    blocks = 1 + max(sum(r["bytes"] for r in sizes) // block_bytes, sum(n for _, n in counts) // BLOCK_ROWS) // shards
     matrix = communication_matrix([n for _, n in counts], shards, seed)
     ends = [{"part": part, "ends": np.cumsum(sent).tolist()} for (part, _), sent in zip(counts, matrix)]
     sent_to = (df.sparkSession.range(1).select(F.inline(F.from_json(
         F.lit(json.dumps(ends)), "array<struct<part: bigint, ends: array<bigint>>>")))
         .withColumnsRenamed({"part": "__from", "ends": "__ends"}))
-    block = F.pmod(F.shiftright("__key", 20), F.lit(max(1, sum(n for _, n in counts) // shards // block_rows + 1)))
+    block = F.pmod(F.shiftright("__key", 20), F.lit(blocks))
     dealt = (rows.join(sent_to, F.col("__part") == F.col("__from"))
              .withColumn("shard", F.expr("size(filter(__ends, e -> e <= __place))").cast("int"))
              .withColumn("__key", F.xxhash64(F.lit(seed), "__id")).withColumn("__block", block))
@@ -93,8 +101,6 @@ def shuffled_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's shard and slot in a uniform shuffle into eight shards."""
     text = F.coalesce("text", F.lit(""))
-    digests = documents(spark, root).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-                                            F.crc32(text).alias("text_crc32"))
-    return shuffled_into_shards(digests, 8).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return shuffled_into_shards(documents(spark, root), 8).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
