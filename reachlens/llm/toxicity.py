@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachlens.llm.frames import documents
@@ -218,15 +218,25 @@ def text_scores(p: Parameters, texts: Texts) -> np.ndarray:
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, per_class: int, max_bytes: int) -> pa.Table:
-    """Up to ``per_class`` labelled texts of each class, none held out or longer than ``max_bytes``."""
+    """Up to ``per_class`` labelled texts of each class, none held out, that average ``max_bytes`` bytes at most.
+
+    Texts of up to ``max_bytes`` come first.  Where a class has too few of them,
+    longer ones follow, the shortest first, while there is room.
+    """
     known = labels.filter(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", "toxic")
     order = F.xxhash64("doc_id")
-    # Twice as many ids as texts, since long texts go; the ids are few by construction.
+    # Twice as many ids as texts, since not all have room; the ids are few by construction.
     some = known.filter("toxic = 1").orderBy(order).limit(2 * per_class).unionByName(
         known.filter("toxic = 0").orderBy(order).limit(2 * per_class))
-    texts = docs.select("doc_id", "text").filter(F.octet_length("text") <= max_bytes).join(F.broadcast(some), "doc_id")
-    parts = [texts.filter(F.col("toxic") == c).orderBy(order).limit(per_class) for c in (0, 1)]
-    return parts[0].unionByName(parts[1]).toArrow()
+    texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(some), "doc_id")
+    by_size = Window.partitionBy("toxic").orderBy(F.greatest("size", F.lit(max_bytes)), order, "size")
+    room = F.sum("size").over(by_size.rowsBetween(Window.unboundedPreceding, 0)) <= per_class * max_bytes
+    chosen = (texts.select("doc_id", "toxic", F.octet_length("text").cast("long").alias("size")).distinct()
+              .select("doc_id", F.row_number().over(by_size).alias("row"), room.alias("room"))
+              .filter((F.col("row") <= per_class) & (F.col("room") | (F.col("row") == 1))).select("doc_id").distinct())
+    # A text that is longer than all the room there is gives its first part.
+    part = F.substring("text", 1, per_class * max_bytes).alias("text")
+    return texts.join(F.broadcast(chosen), "doc_id").orderBy("toxic", order).select("doc_id", part, "toxic").toArrow()
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, per_class: int = 1200,
@@ -234,7 +244,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
     """(doc_id, held_out, score, predicted) for every row of ``docs`` (doc_id, text).
 
     The network learns from at most ``per_class`` labelled texts of each class
-    (``labels``: doc_id, toxic), each of ``max_bytes`` bytes at most; scoring
+    (``labels``: doc_id, toxic), of ``max_bytes`` bytes on average at most; scoring
     reads every window of every text.  NULL and empty texts score 0.
     """
     sample = training_texts(docs, labels, per_class, max_bytes)

@@ -102,3 +102,23 @@ def test_background_comes_from_all_documents(spark):
         F.col("id").alias("doc_id"), F.concat(F.lit("some line "), F.floor(F.col("id") / 1000)).alias("text"))
     rows = license_scan.background_rows(docs, 400, 4000).groupBy(F.element_at("grams", 3).alias("part")).count().collect()
     assert sorted(r["part"] for r in rows) == ["0", "1", "2", "3"] and all(60 < r["count"] < 140 for r in rows)
+
+
+def test_toxicity_is_learned_where_all_labelled_texts_are_long(spark):
+    rng = np.random.default_rng(6)
+    texts, toxic = made_up_texts(rng, 1000)
+    filler = made_up_texts(rng, 400)
+    clean = " ".join(t for t, bad in zip(*filler) if not bad)[:9000]
+    docs = spark.createDataFrame([(i, f"{clean} {t}") for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, None, int(b)) for i, b in enumerate(toxic)], LABELS)
+    assert len(toxicity.training_texts(docs, labels, 100, 8000)) >= 150
+    rows = toxicity.toxicity_scores(docs, labels).filter("held_out").collect()
+    assert np.mean([r["predicted"] == toxic[r["doc_id"]] for r in rows]) > 0.9
+
+
+def test_toxicity_of_empty_tables_and_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (2, None, "x")], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(1, None, 1), (2, None, 0)], LABELS)
+    rows = toxicity.toxicity_scores(docs, labels).collect()
+    assert [r["doc_id"] for r in rows] == [1, 1, 2] and rows[0] == rows[1]
+    assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
