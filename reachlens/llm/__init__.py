@@ -1,7 +1,7 @@
 """Operators for preparing text corpora: filtering, de-duplication, decontamination, tokenising, sharding.
 
-Functions that run inside tasks are sent with the job, so executors need numpy
-and pyarrow but not this package.
+Functions that run inside tasks are sent with the job, so executors need the packages
+that an operator uses (numpy, pyarrow, pandas, regex, xxhash) but not this one.
 """
 
 import sys
