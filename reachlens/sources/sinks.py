@@ -157,6 +157,7 @@ def stage_by_period(df: DataFrame, path: str, period_col: str = "period", period
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(period_col).parquet(path))
     if before:
-        found = {r[0] for r in df.select(period_col).distinct().collect()}
+        # Folder names are text, whatever type the column has.
+        found = {r[0] for r in df.select(F.col(period_col).cast("string")).distinct().collect()}
         for p in before - found:
             df.drop(period_col).limit(0).write.mode("overwrite").parquet(f"{path}/{period_col}={p}")
