@@ -8,7 +8,7 @@ all-zero id before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,3 +90,23 @@ def distinct_per_key(df: DataFrame, key: str, col: str, at_least: int = 1,
 def collect_distinct(df: DataFrame, key: str, col: str, name: str = "values") -> DataFrame:
     """Sorted set of values per key (for bounded per-key sets only)."""
     return df.groupBy(key).agg(F.array_sort(F.collect_set(col)).alias(name))
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], width: float) -> DataFrame:
+    """Per group, the smallest ``value`` that at least the given percentage of its rows do not exceed.
+
+    ``percents`` maps output columns to percentages.  Values are counted in
+    bins of ``width`` first; only the bins that hold an answer are then looked
+    into, so no task holds the values of a whole group.  ``df`` is read twice.
+    """
+    binned = df.withColumn("_bin", F.floor(F.col(value) / width))
+    w = Window.partitionBy(*keys)
+    counts = (binned.groupBy(*keys, "_bin").agg(F.count("*").alias("_n")).withColumn("_total", F.sum("_n").over(w))
+              .withColumn("_end", F.sum("_n").over(w.orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0))))
+    wanted = F.inline(F.array(*[F.struct(F.lit(name).alias("_name"), F.lit(p).alias("_percent")) for name, p in percents.items()]))
+    places = (counts.select("*", wanted).withColumn("_place", F.expr("(_percent * _total + 99) DIV 100"))
+              .filter("_place <= _end AND _place > _end - _n").select(*keys, "_bin", "_name", (F.expr("_place - _end + _n")).alias("_place")))
+    inside = binned.join(places, [*keys, "_bin"]).groupBy(*keys, "_name", "_place", value).agg(F.count("*").alias("_n"))
+    reached = F.sum("_n").over(Window.partitionBy(*keys, "_name").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    return (inside.withColumn("_end", reached).filter("_end >= _place").groupBy(*keys)
+            .agg(*[F.min(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in percents]))

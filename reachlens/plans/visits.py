@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.ids import valid_id
@@ -113,3 +113,32 @@ def home_work_flows(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return (home_and_work(t.days(), t.area_cells).filter(F.col("home").isNotNull() & F.col("work").isNotNull())
             .groupBy("home", "work").agg(F.count("*").alias("devices")))
+
+
+def home_thanas(days: DataFrame, area_cells: DataFrame) -> DataFrame:
+    """(ifa, district, thana): where most distinct night-time sightings of each device lie; ties go to the first name."""
+    night = (elements(valid_snap(days), "gps", ("last_seen", "geohash"), ("ifa",))
+             .filter(hour_in_range(local_hour("last_seen"), 20, 5) & F.col("geohash").isNotNull()).distinct())
+    areas = area_cells.select(F.col("geohash").alias("cell"), "district", "thana")
+    per = night.withColumn("cell", cell_of("geohash", 6)).join(areas, "cell").groupBy("ifa", "district", "thana").agg(F.count("*").alias("n"))
+    return per.groupBy("ifa").agg(F.min(F.struct(-F.col("n"), "district", "thana")).alias("home")).select("ifa", "home.district", "home.thana")
+
+
+def trade_area_report(spark: SparkSession, root: str, core_percent: int = 70) -> DataFrame:
+    """Catchment of each place: the thanas where its visitors live, and which of them make up its core trade area.
+
+    Thanas belong to the core, those with most visitors first, until they hold
+    ``core_percent`` of the place's visitors.  Visitors without a known home do
+    not count.  Each device has one home, so the busiest id adds one visitor to
+    a place like any other.
+    """
+    t = tables(spark, root)
+    places = t.poi_master.select(F.col("unique_id").alias("poi_id"))
+    visits = (t.geofence_hits.filter(valid_id("dev_ifa")).select("poi_id", F.col("dev_ifa").alias("ifa")).distinct()
+              .join(places, "poi_id", "left_semi"))
+    counts = visits.join(home_thanas(t.days(), t.area_cells), "ifa").groupBy("poi_id", "district", "thana").agg(F.count("*").alias("visitors"))
+    place = Window.partitionBy("poi_id")
+    so_far = F.sum("visitors").over(place.orderBy(F.desc("visitors"), "district", "thana").rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("visitors").over(place)
+    return counts.select("poi_id", "district", "thana", "visitors", (F.col("visitors") / total).alias("share"),
+                         (100 * (so_far - F.col("visitors")) < core_percent * total).alias("core"))

@@ -88,13 +88,15 @@ class Tables:
         raise AttributeError(name)
 
 
-def scan_snapshots(spark: SparkSession, root: str, dataset: str, country: str, periods: Iterable[str]) -> DataFrame:
+def scan_snapshots(spark: SparkSession, root: str, dataset: str, country: str, periods: Iterable[str],
+                   folder: str = "{}") -> DataFrame:
     """Snapshots stored one folder per period: ``<root>/<dataset>/<monthly|daily>/<country>/<period>/``.
 
     A 6-digit period is monthly, an 8-digit one daily; all periods of one call
     must be of one kind.  The files carry no period column, so ``period`` is
     taken from each file's folder.  A period without a folder fails the read
-    instead of being skipped.
+    instead of being skipped.  ``folder`` is how a period's folder is named,
+    such as ``period={}``.
     """
     periods = [str(p) for p in periods]
     kinds = {len(p) for p in periods}
@@ -104,8 +106,8 @@ def scan_snapshots(spark: SparkSession, root: str, dataset: str, country: str, p
     name = "device_days" if daily else "device_months"
     base = f"{root.rstrip('/')}/{dataset}/{'daily' if daily else 'monthly'}/{country}"
     schema = StructType([f for f in SCHEMAS[name].fields if f.name != "period"])
-    df = spark.read.schema(schema).parquet(*[f"{base}/{p}" for p in periods])
-    period = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{6}|[0-9]{8})/[^/]*$", 1)
+    df = spark.read.schema(schema).parquet(*[f"{base}/{folder.format(p)}" for p in periods])
+    period = F.regexp_extract(F.col("_metadata.file_path"), r"[/=]([0-9]{6}|[0-9]{8})/[^/]*$", 1)
     return df.withColumn("period", period).select(*SCHEMAS[name].fieldNames())
 
 
