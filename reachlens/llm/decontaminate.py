@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.llm.frames import documents
-from reachlens.llm.words import Texts, slices, window_hashes
+from reachlens.llm.words import Texts, ranges, slices, window_hashes
 
 # Each mask compares six words; 1 marks the compared positions.
 SEEDS = ("111111", "11011011", "1101001011", "1010110011")
@@ -64,49 +64,83 @@ def indexed(items: pa.Table, masks: tuple[str, ...] = SEEDS) -> Benchmark:
     return Benchmark(items["item_id"].to_numpy(), words, first, keys, places, seen)
 
 
-def best_segment(equal: np.ndarray, penalty: int = 3) -> tuple[int, int]:
-    """(start, end) of the stretch with the most equal words, each unequal word costing ``penalty``."""
-    score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -penalty))])
-    gain = score - np.minimum.accumulate(score)
-    end = int(gain.argmax())
-    return int(np.flatnonzero(score[:end + 1] == score[:end + 1].min())[-1]), end
+def best_segments(equal: np.ndarray, penalty: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end) for each row: the stretch with the most equal words, each unequal word costing ``penalty``."""
+    score = np.zeros((len(equal), equal.shape[1] + 1), np.int32)
+    np.cumsum(np.where(equal, 1, -penalty), axis=1, out=score[:, 1:])
+    end = (score - np.minimum.accumulate(score, axis=1)).argmax(axis=1)
+    score[np.arange(score.shape[1]) > end[:, None]] = np.iinfo(np.int32).max
+    lowest = score == score.min(axis=1, keepdims=True)
+    return equal.shape[1] - lowest[:, ::-1].argmax(axis=1), end
 
 
-def whole_or_best(equal: np.ndarray, size: int, percent: int = 80) -> tuple[int, int]:
-    """(start, end) from the first to the last equal word if they make up ``percent`` of an item, else the best segment.
+def whole_or_best(equal: np.ndarray, size: np.ndarray, percent: int = 80) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end) for each row: from its first to its last equal word if they make up ``percent`` of an item, else the best segment.
 
     A best segment ends before a replaced word that only a few equal ones
     follow, which would cost a short item the words it needs to be found.
     """
-    if 100 * equal.sum() >= percent * size:
-        return int(equal.argmax()), len(equal) - int(equal[::-1].argmax())
-    return best_segment(equal)
+    whole = 100 * equal.sum(axis=1) >= percent * size
+    start, end = best_segments(equal)
+    return (np.where(whole, equal.argmax(axis=1), start),
+            np.where(whole, equal.shape[1] - equal[:, ::-1].argmax(axis=1), end))
 
 
-def overlaps(texts: Texts, bench: Benchmark, masks: tuple[str, ...], min_words: int) -> list[tuple[int, ...]]:
-    """(text, item, matched, item words, word in text, word in item) of each overlap of ``min_words`` equal words."""
-    pairs = []
+def distinct_columns(rows: np.ndarray) -> np.ndarray:
+    """The distinct columns in ascending order."""
+    rows = rows[:, np.lexsort(rows[::-1])]
+    return rows[:, np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)])[:rows.shape[1]]]
+
+
+def blocks_of(sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """The positions of ``sizes`` in runs that add up to about ``limit`` each."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1)
+
+
+def alignments(texts: Texts, bench: Benchmark, masks: tuple[str, ...], limit: int = 1 << 21) -> np.ndarray:
+    """Distinct (text, item, shift) columns: a masked window of the text equals one of the item, ``shift`` words before.
+
+    A text of repeated words matches a repeated item at every place; matches are
+    reduced to alignments in blocks of about ``limit``.
+    """
+    found = np.zeros((3, 0), np.int64)
     for mask, keys, places in zip(masks, bench.keys, bench.places):
         hashes = window_hashes(texts.hashes, offsets_of(mask))
         maybe = np.flatnonzero(bench.seen[low_bits(hashes)])
         low, high = (np.searchsorted(keys, hashes[maybe], side=s) for s in ("left", "right"))
         times = high - low
-        at = np.repeat(maybe, times)
-        place = places[np.repeat(low - np.cumsum(times) + times, times) + np.arange(len(at))]
-        pairs.append(np.stack([at - place, np.searchsorted(bench.first, place, side="right") - 1, texts.owner[at]]))
-    # One comparison for each text, item and alignment, however many windows led to it.
-    found: dict[tuple[int, int], tuple[int, ...]] = {}
-    for shift, item, text in np.unique(np.concatenate(pairs, axis=1), axis=1).T.tolist():
-        start = max(bench.first[item], texts.first[text] - shift)
-        end = min(bench.first[item + 1], texts.first[text + 1] - shift)
-        equal = bench.words[start:end] == texts.hashes[start + shift:end + shift]
-        size = int(bench.first[item + 1] - bench.first[item])
-        a, b = whole_or_best(equal, size)
-        matched = int(equal[a:b].sum())
-        if matched >= min(min_words, size) and matched > found.get((text, item), (0,))[0]:
-            found[text, item] = (matched, size, int(start + a + shift - texts.first[text]),
-                                 int(start + a - bench.first[item]))
-    return [(text, item, *rest) for (text, item), rest in found.items()]
+        for part in blocks_of(times, limit):
+            at, place = np.repeat(maybe[part], times[part]), places[ranges(low[part], times[part])]
+            item = np.searchsorted(bench.first, place, side="right") - 1
+            found = distinct_columns(np.concatenate([found, [texts.owner[at], item, at - place]], axis=1))
+    return found
+
+
+def overlaps(texts: Texts, bench: Benchmark, masks: tuple[str, ...], min_words: int, limit: int = 1 << 20) -> list[tuple[int, ...]]:
+    """(text, item, matched, item words, word in text, word in item) of each overlap of ``min_words`` equal words.
+
+    Alignments of similar width are compared together, about ``limit`` words at a time.
+    """
+    text, item, shift = alignments(texts, bench, masks)
+    start = np.maximum(bench.first[item], texts.first[text] - shift)
+    width = np.minimum(bench.first[item + 1], texts.first[text + 1] - shift) - start
+    size = bench.first[item + 1] - bench.first[item]
+    first, matched = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
+    scale = np.frexp(width)[1]
+    for same in (np.flatnonzero(scale == s) for s in np.unique(scale)):
+        for part in (same[b] for b in blocks_of(width[same], limit)):
+            step = np.arange(width[part].max())
+            inside = step < width[part, None]
+            own = np.where(inside, start[part, None] + step, 0)
+            equal = inside & (bench.words[own] == texts.hashes[np.where(inside, own + shift[part, None], 0)])
+            a, b = whole_or_best(equal, size[part])
+            first[part], matched[part] = start[part] + a, (equal & (step >= a[:, None]) & (step < b[:, None])).sum(axis=1)
+    good = np.flatnonzero(matched >= np.minimum(min_words, size))
+    good = good[np.lexsort((shift[good], -matched[good], item[good], text[good]))]
+    pair = np.stack([text[good], item[good]])
+    good = good[np.concatenate([[True], (pair[:, 1:] != pair[:, :-1]).any(axis=0)])[:len(good)]]
+    return list(zip(*(x.tolist() for x in (text[good], item[good], matched[good], size[good],
+                                           (first + shift)[good] - texts.first[text[good]], first[good] - bench.first[item[good]]))))
 
 
 def item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

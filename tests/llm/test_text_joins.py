@@ -150,7 +150,8 @@ def test_passages_are_found_despite_replaced_words(spark, odd_docs, odd_texts):
 
 def test_best_segment_stops_at_long_gaps():
     equal = np.array([1, 1, 1, 1, 0, 1, 1, 1, 1, 0, 0, 0, 1, 1], bool)
-    assert decontaminate.best_segment(equal) == (0, 9)
+    start, end = decontaminate.best_segments(equal[None])
+    assert (start[0], end[0]) == (0, 9)
 
 
 @pytest.mark.parametrize("size", [14, 15, 16, 18])
@@ -161,3 +162,11 @@ def test_short_items_are_found_whichever_word_was_replaced(size):
     for _, texts in words.slices(pa.array(copies)):
         found = decontaminate.overlaps(texts, bench, decontaminate.SEEDS, 13)
     assert sorted(hit[:4] for hit in found) == [(i, 0, size - 1, size) for i in range(size)]
+
+
+def test_long_texts_of_repeated_words_are_compared():
+    items = pa.table({"item_id": [1, 2], "text": ["0 " * 60, "x " + "0 1 " * 20 + "y"]})
+    bench = decontaminate.indexed(items)
+    for text, want in (("0 " * 40_000, {(0, 0, 60, 60)}), ("0 1 " * 20_000, {(0, 1, 40, 42)}), ("0 " * 12, set())):
+        (_, texts), = words.slices(pa.array([text]))
+        assert {hit[:4] for hit in decontaminate.overlaps(texts, bench, decontaminate.SEEDS, 13)} == want
