@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,11 @@ class Vocabulary:
     text: np.ndarray
     ends: np.ndarray
 
+    @cached_property
+    def lists(self) -> tuple[list, list, list, list]:
+        """The trie and the scores as lists, which are faster to read one value at a time."""
+        return self.base.tolist(), self.check.tolist(), self.piece.tolist(), self.score.tolist()
+
 
 def double_array(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(base, check, piece) of a trie over ``pieces``; piece is the id that ends in a state, or -1."""
@@ -123,8 +129,34 @@ def load_vocabulary(path: str) -> Vocabulary:
                       np.frombuffer(b"".join(text), np.uint8), np.cumsum([0, *map(len, text)]))
 
 
-def segmented(v: Vocabulary, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, counts): the best segmentation of each part ``data[start:end]``."""
+def finish(v: Vocabulary, data: bytes, best: list[float], back: list[int], via: list[int]) -> None:
+    """Complete the best segmentation of one part, node by node; the lists have one value for each node, before ``data`` and after."""
+    base, check, piece, score = v.lists
+    size = len(data)
+    for i in range(size):
+        here = best[i]
+        if here == -np.inf:
+            continue
+        to = min(i + max(int(CHAR_BYTES[data[i]]), 1), size)
+        if here + v.unknown > best[to]:
+            best[to], back[to], via[to] = here + v.unknown, i, -1
+        state, at = 0, i
+        while at < size:
+            child = base[state] + data[at]
+            if check[child] != state:
+                break
+            state, at = child, at + 1
+            found = piece[state]
+            if found >= 0 and here + score[found] > best[at]:
+                best[at], back[at], via[at] = here + score[found], i, found
+
+
+def segmented(v: Vocabulary, data: np.ndarray, start: np.ndarray, end: np.ndarray, together: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, counts): the best segmentation of each part ``data[start:end]``.
+
+    All parts advance by one byte at a time; once fewer than ``together`` long
+    ones are left, each of these is finished on its own.
+    """
     order = np.argsort(start - end, kind="stable")
     start, size = start[order], (end - start)[order]
     node = np.cumsum(size + 1) - size - 1  # the node before a part's first byte
@@ -140,6 +172,13 @@ def segmented(v: Vocabulary, data: np.ndarray, start: np.ndarray, end: np.ndarra
 
     for i in range(int(size.max(initial=0))):
         alive = int(np.searchsorted(-size, -i, side="left"))
+        if alive < together and size[0] - i > 100:
+            for k in range(alive):
+                span = slice(node[k] + i, node[k] + size[k] + 1)
+                lists = best[span].tolist(), (back[span] - span.start).tolist(), via[span].tolist()
+                finish(v, data[start[k] + i:start[k] + size[k]].tobytes(), *lists)
+                best[span], back[span], via[span] = lists[0], np.array(lists[1]) + span.start, lists[2]
+            break
         here = node[:alive] + i
         open_ = np.flatnonzero(best[here] > -np.inf)
         here, at, left = here[open_], start[open_] + i, size[open_] - i

@@ -67,3 +67,13 @@ def test_trie_holds_exactly_the_pieces():
         return piece[state]
     assert {p: find(p) for p in pieces} == pieces
     assert find(b"c") == find(b"ac") == find(bytes([255])) == -1
+
+
+def test_long_unbroken_texts_are_finished_one_by_one(vocabulary):
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(list("acgtäé漢"), n)) for n in (20_000, 900, 300, 5)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    end = np.cumsum([len(t.encode()) for t in texts])
+    start = np.concatenate([[0], end[:-1]])
+    one_by_one, together = codec.segmented(vocabulary, data, start, end), codec.segmented(vocabulary, data, start, end, together=0)
+    assert all(np.array_equal(a, b) for a, b in zip(one_by_one, together))
