@@ -60,8 +60,10 @@ class RuleIndex:
         return out
 
 
-def store_rules(rules: DataFrame) -> tuple[str, list[int]]:
-    """Write the rule list for the executors; returns its name and the lengths of the rules' paths.
+def store_rules(rules: DataFrame) -> tuple[str, list[tuple[int, int]]]:
+    """Write the rule list for the executors; returns its name and the shapes of its rules.
+
+    A shape is how many labels a rule's host has, and how long its path is.
 
     Spark sorts the rules by digest and the driver streams them to disk, one
     partition at a time.  ``rules`` has ``rule`` (host and path, at least
@@ -73,7 +75,8 @@ def store_rules(rules: DataFrame) -> tuple[str, list[int]]:
     host, path = F.substring_index("rule", "/", 1), F.expr("substring(rule, instr(rule, '/'))")
     known = (rules.filter(F.col("rule").contains("/")).select(F.concat(ascii_lower(host), path).alias("rule"), "verdict")
              .groupBy("rule").agg(F.max("verdict").alias("verdict")))
-    lengths = [r[0] for r in known.select(F.length("rule") - F.length(F.substring_index("rule", "/", 1))).distinct().collect()]
+    labels = F.size(F.split(F.substring_index("rule", "/", 1), r"\."))
+    shapes = [tuple(r) for r in known.select(labels, F.length("rule") - F.length(F.substring_index("rule", "/", 1))).distinct().collect()]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -96,14 +99,21 @@ def store_rules(rules: DataFrame) -> tuple[str, list[int]]:
     for f in files.values():
         f.close()
         spark.sparkContext.addFile(f.name)
-    return name, lengths
+    return name, shapes
+
 
+def candidates_of(host: str, path: str, shapes: list[tuple[int, int]]) -> list[str]:
+    """Every rule of a known shape that would fit: the host or a parent domain, with a prefix of the path; longest first.
 
-def candidates_of(host: str, path: str, lengths: list[int]) -> list[str]:
-    """Every rule that would fit: the host or a parent domain, with a prefix of the path; longest first."""
-    labels = host.split(".")
-    hosts = [".".join(labels[i:]) for i in range(len(labels))]
-    return sorted((h + path[:n] for h in hosts for n in lengths if n <= len(path)), key=len, reverse=True)
+    Of equally long ones that with the longer host comes first.
+    """
+    most = max((n for n, _ in shapes), default=0)
+    labels = host.rsplit(".", most)
+    # What is left of a longer host comes first and belongs to no rule.
+    own = len(labels) if len(labels) <= most else most
+    hosts = {n: ".".join(labels[len(labels) - n:]) for n in {n for n, _ in shapes} if n <= own}
+    fitting = sorted(((n, size) for n, size in shapes if n in hosts and size <= len(path)), reverse=True)
+    return sorted((hosts[n] + path[:size] for n, size in fitting), key=len, reverse=True)
 
 
 def judged_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise: str = "allow") -> DataFrame:
@@ -115,7 +125,7 @@ def judged_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     subdomains if the path starts with the rule's path.  The longest fitting
     rule decides; without one the verdict is ``otherwise`` and rule is NULL.
     """
-    name, lengths = store_rules(rules)
+    name, shapes = store_rules(rules)
     rest = F.when(F.instr(url, "://") > 0, F.expr(f"substring(`{url}`, instr(`{url}`, '://') + 3)")).otherwise("")
     host = ascii_lower(F.regexp_extract("__rest", r"^[^/?#]*", 0))
     path = F.regexp_extract("__rest", r"^[^/?#]*([^?#]*)", 1)
@@ -125,7 +135,7 @@ def judged_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = RuleIndex(lambda kind: SparkFiles.get(f"{name}-{kind}"))
         for b in batches:
-            options = [candidates_of(h, p, lengths) for h, p in
+            options = [candidates_of(h, p, shapes) for h, p in
                        zip(b.column("host").to_pylist(), b.column("path").to_pylist())]
             found = index.find([c for o in options for c in o])
             rule, verdict, at = [], [], 0

@@ -49,3 +49,10 @@ def test_empty_lists_and_tables(spark):
                                   "rule string, verdict string")
     assert [r["verdict"] for r in url_filter.judged_urls(df, rules).collect()] == ["block"]
     assert url_filter.judged_urls(df.limit(0), rules).count() == 0
+
+
+def test_long_hosts_give_few_candidates():
+    host = ".".join(["a"] * 50_000 + ["example", "com"])
+    shapes = [(1, 1), (2, 4), (2, 1), (3, 1)]
+    assert url_filter.candidates_of(host, "/en/x", shapes) == ["example.com/en/", "a.example.com/", "example.com/", "com/"]
+    assert url_filter.candidates_of("com", "/", shapes) == ["com/"]
