@@ -4,7 +4,8 @@ A sparse logistic regression on word n-grams names the licence family of a
 paragraph or says that it is none.  It is trained on notices and parts of them,
 against paragraphs from all over the corpus.  A comparison with the family's
 notices confirms each prediction, and how sure it must be is calibrated on all
-paragraphs without a licence.
+paragraphs without a licence.  A paragraph worded like a known notice, but
+without the words that only this family uses, holds an unknown licence.
 """
 
 from __future__ import annotations
@@ -21,24 +22,32 @@ from reachlens.llm.frames import documents, written
 NOTICES = {
     "apache": ["licensed under the apache license version 2 0",
                "you may not use this file except in compliance with the license you may obtain a copy of the license at",
-               "released under the apache license"],
-    "mit": ["released under the mit license", "licensed under the mit license",
+               "released under the apache license", "apache license version 2 0", "spdx license identifier apache 2 0"],
+    "mit": ["the mit license mit", "mit license", "spdx license identifier mit",
+            "released under the mit license", "licensed under the mit license",
             "permission is hereby granted free of charge to any person obtaining a copy of this software"],
     "gpl": ["this work is licensed under the gnu general public license version 3",
             "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
-            "released under the gpl license"],
+            "released under the gpl license", "gnu general public license version 2", "gnu lesser general public license version 3",
+            "spdx license identifier gpl 3 0 or later", "spdx license identifier gpl 2 0 only"],
+    "isc": ["isc license", "licensed under the isc license", "spdx license identifier isc",
+            "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted",
-            "licensed under the bsd 3 clause license", "released under the bsd license"],
+            "licensed under the bsd 3 clause license", "released under the bsd license",
+            "bsd 3 clause license", "bsd 2 clause license", "spdx license identifier bsd 3 clause"],
     "creative commons": ["licensed under cc by nc 4 0", "licensed under cc by 4 0", "licensed under cc by sa 4 0",
-                         "this work is licensed under a creative commons attribution license"],
+                         "this work is licensed under a creative commons attribution license",
+                         "cc0 1 0 universal", "dedicated to the public domain under cc0 1 0", "spdx license identifier cc0 1 0",
+                         "spdx license identifier cc by 4 0"],
     "mozilla": ["this source code form is subject to the terms of the mozilla public license v 2 0",
-                "licensed under the mozilla public license version 2 0"],
+                "licensed under the mozilla public license version 2 0", "spdx license identifier mpl 2 0"],
     "proprietary": ["all rights reserved",
                     "all rights reserved unauthorized copying of this file is strictly prohibited"],
 }
-NONE = "none"
+NONE, UNKNOWN = "none", "unknown"
 # Paragraphs with one of these words are no examples of texts without a licence.
-LICENCE_WORDS = ("license", "licensed", "copyright", "redistribution", "redistribute", "gpl", "permission", "reserved")
+LICENCE_WORDS = ("license", "licensed", "copyright", "redistribution", "redistribute", "gpl", "permission", "reserved",
+                 "spdx", "cc0")
 
 
 def normal_words(text: Column) -> Column:
@@ -86,27 +95,36 @@ def background_rows(docs: DataFrame, n: int, total: int) -> DataFrame:
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """(family, words) of every known notice."""
-    rows = [(family, text.split()) for family, texts in NOTICES.items() for text in texts]
-    return spark.createDataFrame(rows, "family string, words array<string>")
+    """(family, words, marks) of every known notice; ``marks`` are its words that no other family's notices have."""
+    used = {family: {w for text in texts for w in text.split()} for family, texts in NOTICES.items()}
+    rows = [(family, text.split(), sorted(set(text.split()) - set().union(*(used[f] for f in used if f != family))))
+            for family, texts in NOTICES.items() for text in texts]
+    return spark.createDataFrame(rows, "family string, words array<string>, marks array<string>")
 
 
 def coverage(templates: DataFrame, df: DataFrame) -> DataFrame:
-    """``df`` (family, grams, around) with ``coverage``: the largest share of a notice's word pairs that is found.
+    """``df`` (family, grams, around) with ``coverage`` and ``confirmed``: the largest share of a notice's word pairs that is found.
 
     Notices are often wrapped, so a line that mostly consists of a notice's
     pairs counts together with the lines around it, any other line alone.
+    ``confirmed`` is the share among notices of which at least half of the
+    marks are found too.
     """
-    known = templates.withColumn("pairs", pairs("words")).groupBy("family").agg(F.collect_list("pairs").alias("known"))
+    notice = F.struct(pairs("words").alias("pairs"), "marks")
+    known = templates.select("family", notice.alias("notice")).groupBy("family").agg(F.collect_list("notice").alias("known"))
 
-    def share(notice: Column) -> Column:
-        own = F.size(F.array_intersect("grams", notice))
+    def shares(notice: Column) -> Column:
+        own = F.size(F.array_intersect("grams", notice["pairs"]))
         # A line of n words has 2n - 1 grams, n - 1 of them pairs.
         part = (own > 0) & (4 * own >= F.size("grams") - 1)
-        return F.when(part, F.size(F.array_intersect("near", notice))).otherwise(own) / F.size(F.array_distinct(notice))
+        share = F.when(part, F.size(F.array_intersect("near", notice["pairs"]))).otherwise(own) / F.size(F.array_distinct(notice["pairs"]))
+        marks = F.size(F.array_intersect(F.when(part, F.col("near_words")).otherwise(F.col("grams")), notice["marks"]))
+        marked = (marks > 0) & (2 * marks >= F.size(notice["marks"]))
+        return F.struct(share.alias("share"), F.when(marked, share).otherwise(0.0).alias("confirmed"))
     return (df.withColumn("near_words", normal_words(F.col("around"))).withColumn("near", pairs("near_words"))
-            .join(known, "family").withColumn("coverage", F.array_max(F.transform("known", share)))
-            .drop("known", "near", "near_words"))
+            .join(known, "family").withColumn("shares", F.transform("known", shares))
+            .withColumns({"coverage": F.array_max("shares.share"), "confirmed": F.array_max("shares.confirmed")})
+            .drop("known", "near", "near_words", "shares"))
 
 
 def training_rows(templates: DataFrame) -> DataFrame:
@@ -124,7 +142,8 @@ def licence_paragraphs(docs: DataFrame, background: int = 4000, false_rate: floa
 
     ``background`` corpus paragraphs stand for texts without a licence in
     training.  Of all paragraphs without a licence word or most of a notice, at
-    most ``false_rate`` reach the probability asked for.  Paragraphs are the
+    most ``false_rate`` reach the probability asked for.  ``family`` is
+    ``unknown`` where the wording is that of a notice and the names are not.  Paragraphs are the
     lines of a text, counted from 0; NULL and empty texts have none.  Each line
     of a notice wrapped over up to three lines is reported.
     """
@@ -152,8 +171,9 @@ def licence_paragraphs(docs: DataFrame, background: int = 4000, false_rate: floa
     likely = F.filter(F.array("best"), lambda b: b["probability"] > 0.2)
     found = named(paragraphs(docs)).select("doc_id", "paragraph", "around", "grams", F.inline(likely))
     plain = ~F.arrays_overlap("grams", F.array(*map(F.lit, LICENCE_WORDS))) & (F.col("coverage") < min_coverage)
-    found = written(coverage(templates, found).select("doc_id", "paragraph", "family", "probability", "coverage",
-                                                      plain.alias("plain")), "licence_candidates")
+    found = written(coverage(templates, found).select(
+        "doc_id", "paragraph", F.when(F.col("confirmed") >= min_coverage, F.col("family")).otherwise(UNKNOWN).alias("family"),
+        "probability", "coverage", plain.alias("plain")), "licence_candidates")
     # The paragraphs that are not stored are all less likely, so the stored ones and the count of all give the percentile.
     false, allowed = found.filter("plain"), int(false_rate * n_plain)
     surplus, least = false.count() - allowed, 0.0

@@ -122,3 +122,17 @@ def test_toxicity_of_empty_tables_and_repeated_rows(spark):
     rows = toxicity.toxicity_scores(docs, labels).collect()
     assert [r["doc_id"] for r in rows] == [1, 1, 2] and rows[0] == rows[1]
     assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
+
+
+def test_other_licences_are_unknown_and_short_forms_are_named(spark, odd_docs):
+    # Notices as projects print them; none of these lines is in the list of known notices as it stands here.
+    lines = {"Licensed under the Eclipse Public License, Version 2.0": "unknown", "Licensed under the Zope Public License, Version 2.1": "unknown",
+             "The MIT License (MIT)": "mit", "MIT License": "mit", "// SPDX-License-Identifier: MIT": "mit",
+             "# SPDX-License-Identifier: Apache-2.0": "apache", "SPDX-License-Identifier: EPL-2.0": "unknown",
+             "Licensed under the ISC License.": "isc", "CC0 1.0 Universal": "creative commons",
+             "This project is licensed under the Apache License, Version 2.0 (see below)": "apache",
+             "licensed under the Mozilla Public License, v. 2.0": "mozilla", "a licence to fish in the public river": None}
+    docs = odd_docs.select((F.col("doc_id") + 100).alias("doc_id"), "text").unionByName(
+        spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    found = {r["doc_id"]: r["family"] for r in license_scan.licence_paragraphs(docs).collect()}
+    assert {line: found.get(i) for i, line in enumerate(lines)} == lines
