@@ -3,9 +3,10 @@
 Every window of ``length`` bytes that also starts earlier is removed.  To deal
 windows to tasks, each gets a key: the hash of the gram in it that sorts first.
 Equal windows have equal keys, and neighbouring windows mostly share one, so a
-stretch of text travels once for all its windows of one key.  Stretches whose
-key occurs once hold nothing repeated and are not shuffled; equal stretches are
-reduced to the earliest.
+stretch of text stands for all its windows of one key.  Stretches whose key
+occurs once hold nothing repeated and are not shuffled; equal stretches are told
+by their digests and reduced to the earliest.  Only the bytes of stretches that
+share a key and differ are read from the texts again and sent to other tasks.
 
 The different stretches of a key are compared by their suffixes.  They are cut
 into shards, each with its own transform.  Refining the interleaving of two
@@ -25,15 +26,17 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from reachlens.llm.frames import documents, hash_mask, in_mask, small_side, written
+from reachlens.llm.frames import documents, hash_mask, in_mask, written
 from reachlens.llm.words import BYTE_VALUE, mixed, powers, ranges, slices, span_hashes
 
 LENGTH, GRAM = 100, 50
 # Symbols that precede a suffix and are sorted by at once; divides LENGTH.
 STEP = 4
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+# Places of stretches are compared in one group for so many bytes of text.
+PLACES_BYTES = 1 << 23
 # Stretches are compared in runs of whole keys that fit in a processor's cache.
 RUN_BYTES = 1 << 17
 # Marks the end of a stretch; no UTF-8 text has this byte.
@@ -84,39 +87,135 @@ def originals(batch: pa.RecordBatch, mask: np.ndarray) -> pa.RecordBatch:
     return batch.filter(pa.array(in_mask(mask, batch.column("document").to_numpy().view(np.uint64))))
 
 
+def sized_mask(hashes: DataFrame) -> np.ndarray:
+    """A mask of 16 to 64 MB with eight bits or more for each hash, as long as that is enough."""
+    return hash_mask(hashes, 1 << min(29, max(27, (8 * hashes.count()).bit_length())))
+
+
 def repeated_keys(texts: DataFrame, first_texts: Broadcast[np.ndarray]) -> DataFrame:
-    """The keys of more than one stretch of the first texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in blocks(originals(batch, first_texts.value).column("text")):
-                key, n = np.unique(stretches(data, offsets)[2], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter("n > 1").select("key")
+    """The keys of more than one stretch of the first texts, as their low 42 bits.
 
+    The upper ten of these bits name a part.  The keys of a batch travel as one
+    array for each part, with four bytes for a key.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [stretches(data, offsets)[2] for _, _, data, offsets in blocks(originals(batch, first_texts.value).column("text"))]
+            key = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys]) & np.uint64((1 << 42) - 1))
+            # Two of a key tell as much as more.
+            key = key[np.concatenate([np.ones(min(2, len(key)), bool), key[2:] != key[:-2]])]
+            part, first = np.unique((key >> np.uint64(32)).astype(np.int32), return_index=True)
+            ends = 4 * np.append(first, len(key)).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(key.astype(np.uint32))])
+            yield pa.RecordBatch.from_arrays([pa.array(part), packed], names=["part", "keys"])
+
+    def repeated(group: pa.Table) -> pa.Table:
+        key = np.sort(np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint32))
+        return pa.table({"key": np.unique(key[1:][key[1:] == key[:-1]]).astype(np.int64) | group["part"][0].as_py() << 32})
+    return texts.mapInArrow(pack, "part int, keys binary").groupBy("part").applyInArrow(repeated, "key long")
+
+
+def with_key_in(batch: pa.RecordBatch, mask: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(data, begin, row, start, windows, key): stretches whose key may be in the mask, at ``begin`` in ``data`` and ``start`` in their text."""
+    for row, skipped, data, offsets in blocks(batch.column("text")):
+        begin, windows, key = stretches(data, offsets)
+        again = in_mask(mask, key)
+        begin, windows, key = begin[again], windows[again], key[again]
+        text = np.searchsorted(offsets, begin, side="right") - 1
+        yield data, begin, row + text, begin - offsets[text] + skipped, windows, key
+
+
+def numbers(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """Columns of a table as numpy arrays, with 0 for NULL."""
+    return [table.column(c).fill_null(0).to_numpy() for c in names]
+
+
+def place_hashes(doc_id: np.ndarray, text_hash: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """One number (uint64) for each place in the corpus."""
+    return mixed(mixed(mixed(doc_id.view(np.uint64)) + text_hash.view(np.uint64)) + start.view(np.uint64))
+
+
+def equal_stretches(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order, first, copy): rows by key, digest and place; which are the earliest of equal stretches, and which come later."""
+    place = [*numbers(table, "start", "text_hash", "doc_id"), table.column("doc_id").is_null().to_numpy()]
+    same = numbers(table, "digest", "key")
+    order = np.lexsort((*place, *same))
+    first = np.ones(len(order), bool)
+    first[1:] = np.any([x[order][1:] != x[order][:-1] for x in same], axis=0)
+    earliest = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+    # A row that is in the corpus twice is one document, so its stretches are no copies of each other.
+    return order, first, np.any([x[order] != x[earliest] for x in place], axis=0)
+
+
+def candidates(texts: DataFrame, first_texts: Broadcast[np.ndarray], keys: np.ndarray, groups: int) -> DataFrame:
+    """Stretches whose key may occur again: place, number of windows, key and digest, and the group that compares them.
+
+    Those that are ``later`` than an equal one of their batch need no
+    comparison.  They are spread over all groups, so that a passage found in
+    very many texts does not fill one.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(keys)
 
-def candidates(texts: DataFrame, first_texts: Broadcast[np.ndarray], mask: np.ndarray) -> DataFrame:
-    """Stretches whose key may occur again: where they start, their number of windows, key, digest and bytes."""
-    shared = texts.sparkSession.sparkContext.broadcast(mask)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = originals(batch, first_texts.value)
+            found = [(row, start, windows, key, span_hashes(data, begin, begin + windows + LENGTH - 1))
+                     for data, begin, row, start, windows, key in with_key_in(batch, shared.value)]
+            if not found:
+                continue
+            row, start, windows, key, digest = map(np.concatenate, zip(*found))
+            table = pa.table({"doc_id": batch.column("doc_id").take(pa.array(row)), "text_hash": batch.column("text_hash").take(pa.array(row)),
+                              "start": start, "windows": windows, "key": key.view(np.int64), "digest": digest.view(np.int64)})
+            order, _, copy = equal_stretches(table)
+            later = np.zeros(len(order), bool)
+            later[order] = copy
+            group = np.where(later, place_hashes(*numbers(table, "doc_id", "text_hash", "start")), key) % np.uint64(groups)
+            # A copy needs its place only; zeros take no room in a shuffle.
+            for c in ("key", "digest"):
+                table = table.set_column(table.column_names.index(c), c, pa.array(np.where(later, 0, table[c].to_numpy())))
+            table = table.append_column("later", pa.array(later)).append_column("group", pa.array(group.astype(np.int64)))
+            yield from table.combine_chunks().to_batches()
+    return texts.mapInArrow(cut, "doc_id long, text_hash long, start long, windows long, key long, digest long, later boolean, group long")
+
+
+def told_apart(group: pa.Table) -> pa.Table:
+    """Copies of earlier stretches (``variants`` is NULL), and the first of equal stretches where a key has several variants."""
+    later = group["later"].to_numpy()
+    known, group = group.filter(pa.array(later)), group.filter(pa.array(~later))
+    order, first, copy = equal_stretches(group)
+    _, which, variants = np.unique(group["key"].to_numpy()[order[first]], return_inverse=True, return_counts=True)
+    several = variants[which] > 1
+    out = pa.concat_tables([known, group.take(pa.array(order[copy])), group.take(pa.array(order[first][several]))])
+    n = np.concatenate([np.zeros(len(out) - several.sum(), np.int64), variants[which][several]])
+    place = place_hashes(*numbers(out, "doc_id", "text_hash", "start")).view(np.int64)
+    # Copies are known by their spans alone.
+    out = pa.table({**{c: out[c] for c in ("doc_id", "text_hash", "start", "windows")}, "key": pa.array(out["key"].to_numpy(), mask=n == 0),
+                    "variants": pa.array(n, mask=n == 0), "place": pa.array(place, mask=n == 0)})
+    # Neighbouring rows of one text are stored in few bytes.
+    return out.sort_by([("doc_id", "ascending"), ("text_hash", "ascending"), ("start", "ascending")])
+
+
+def contents(texts: DataFrame, first_texts: Broadcast[np.ndarray], keys: np.ndarray, places: np.ndarray) -> DataFrame:
+    """The stretches, with their bytes, whose key and place may be in the masks."""
+    context = texts.sparkSession.sparkContext
+    shared_keys, shared_places = context.broadcast(keys), context.broadcast(places)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = originals(batch, first_texts.value)
-            for row, skipped, data, offsets in blocks(batch.column("text")):
-                start, windows, key = stretches(data, offsets)
-                again = in_mask(shared.value, key)
-                start, windows, key = start[again], windows[again], key[again]
-                size = windows + LENGTH - 1
-                text = np.searchsorted(offsets, start, side="right") - 1
-                content = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [
+            doc_id, text_hash = numbers(batch, "doc_id", "text_hash")
+            for data, begin, row, start, windows, key in with_key_in(batch, shared_keys.value):
+                chosen = in_mask(shared_places.value, place_hashes(doc_id[row], text_hash[row], start))
+                size = windows[chosen] + LENGTH - 1
+                content = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [
                     None, pa.py_buffer(np.concatenate([[0], np.cumsum(size)]).astype(np.int64)),
-                    pa.py_buffer(data[ranges(start, size)])])
-                owner = pa.array(row + text)
+                    pa.py_buffer(data[ranges(begin[chosen], size)])])
+                owner = pa.array(row[chosen])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(owner), batch.column("text_hash").take(owner),
-                    pa.array(start - offsets[text] + skipped), pa.array(windows), pa.array(key.view(np.int64)),
-                    pa.array(span_hashes(data, start, start + size).view(np.int64)), content.cast(pa.binary())],
-                    names=["doc_id", "text_hash", "start", "windows", "key", "digest", "content"])
-    return texts.mapInArrow(cut, "doc_id long, text_hash long, start long, windows long, key long, digest long, content binary")
+                    batch.column("doc_id").take(owner), batch.column("text_hash").take(owner), pa.array(start[chosen]),
+                    pa.array(windows[chosen]), pa.array(key[chosen].view(np.int64)), content.cast(pa.binary())],
+                    names=["doc_id", "text_hash", "start", "windows", "key", "content"])
+    return texts.mapInArrow(cut, "doc_id long, text_hash long, start long, windows long, key long, content binary")
 
 
 # ---------------------------------------------------------------- merging transforms
@@ -228,6 +327,8 @@ def compared(group: pa.Table) -> pa.Table:
 # ---------------------------------------------------------------- the operator
 
 SPAN = "doc_id long, text_hash long, begin long, end long"
+PLACES = "doc_id long, text_hash long, start long, windows long, key long, variants long, place long"
+SPANS = StructType().add("begin", ArrayType(LongType())).add("end", ArrayType(LongType()))
 KEPT = (StructType().add("kept", BinaryType()).add("n_removed", LongType()).add("n_spans", LongType()))
 
 
@@ -259,37 +360,40 @@ def repeated_spans(texts: DataFrame, group_bytes: int = 4 << 20, max_variants: i
     first = written(first, "first_texts")
     again = (whole.join(first, ["text_hash", "size"]).filter(moment(start) != F.col("at")).select(*span(start, F.col("size"))))
     mask = texts.sparkSession.sparkContext.broadcast(hash_mask(first.select("first")))
-    found = candidates(texts, mask, hash_mask(repeated_keys(texts, mask)))
-    # Neighbouring stretches share most of their bytes, which this codec stores once.
-    found = written(found, "repeated_stretches", compression="zstd")
-    same = ["key", "digest"]
-    firsts = written(found.groupBy(*same).agg(F.min(moment(F.col("start"))).alias("at"), F.count("*").alias("copies"),
-                                              F.first("windows").alias("size")), "first_stretches")
-    copies = found.drop("content").join(firsts.filter("copies > 1").select(*same, "at"), same)
-    copies = copies.filter(moment(F.col("start")) != F.col("at")).select(*span(F.col("start"), F.col("windows") + LENGTH - 1))
-    variants = firsts.groupBy("key").agg(F.count("*").alias("variants"), F.sum(F.col("size") + LENGTH).alias("bytes")).filter("variants > 1")
-    variants = written(variants, "stretch_variants")
-    total = variants.filter(F.col("variants") <= max_variants).agg(F.sum("bytes")).first()[0] or 0
-    # One number tells a stretch, so that few bytes are sent to all tasks; a chance match only adds a comparison.
-    chosen = firsts.join(variants, "key").select(F.xxhash64(*same, "at").alias("stretch"), "variants")
-    differing = (found.withColumn("stretch", F.xxhash64(*same, moment(F.col("start"))))
-                 .join(small_side(chosen), "stretch"))
+    keys = written(repeated_keys(texts, mask), "repeated_keys")
+    groups = (first.agg(F.sum("size")).first()[0] or 0) // PLACES_BYTES + 1
+    places = written(candidates(texts, mask, sized_mask(keys), groups).groupBy("group").applyInArrow(told_apart, PLACES),
+                     "stretch_places", compression="zstd")
+    copies = places.filter("variants IS NULL").select(*span(F.col("start"), F.col("windows") + LENGTH - 1))
+    variants = places.filter("variants > 1")
+    # A chance match in the masks only adds a comparison.
+    differing = written(contents(texts, mask, sized_mask(variants.select("key")), sized_mask(variants.select("place"))),
+                        "differing_stretches", compression="zstd")
+    total = variants.filter(F.col("variants") <= max_variants).agg(F.sum(F.col("windows") + 2 * LENGTH)).first()[0] or 0
     group = F.pmod("key", F.lit(total // group_bytes + 1)).alias("group")
-    compare = (differing.filter(F.col("variants") <= max_variants)
-               .select("doc_id", "text_hash", "start", "key", "content", group).groupBy("group").applyInArrow(compared, SPAN))
-    return again.unionByName(copies).unionByName(compare).unionByName(repeated_windows(differing.filter(F.col("variants") > max_variants)))
+    # At most one key for every ``max_variants`` stretches.
+    many = F.broadcast(variants.filter(F.col("variants") > max_variants).select("key").distinct())
+    compare = (differing.join(many, "key", "left_anti").select("doc_id", "text_hash", "start", "key", "content", group)
+               .groupBy("group").applyInArrow(compared, SPAN))
+    return again.unionByName(copies).unionByName(compare).unionByName(repeated_windows(differing.join(many, "key", "left_semi")))
 
 
-@F.pandas_udf(KEPT)
-def without_spans(text: pd.Series, begin: pd.Series, end: pd.Series) -> pd.DataFrame:
-    """The bytes outside all spans (ordered by where they begin), the number of bytes inside, and of runs without a gap."""
+@F.pandas_udf(SPANS)
+def united(begin: pd.Series, end: pd.Series) -> pd.DataFrame:
+    """Spans (ordered by where they begin) with those joined that overlap or touch."""
     rows = []
-    for t, b, e in zip(text, begin, end):
+    for b, e in zip(begin, end):
         e = np.maximum.accumulate(e)
-        new = np.concatenate([np.ones(min(1, len(b)), bool), b[1:] > e[:-1]])
-        b, e = b[new], e[np.append(new[1:], True)] if len(b) else e
-        rows.append((b"".join(t[i:j] for i, j in zip([0, *e], [*b, len(t)])), int((e - b).sum()), len(b)))
-    return pd.DataFrame(rows, columns=KEPT.names)
+        new = np.append(True, b[1:] > e[:-1])
+        rows.append((b[new], e[np.append(new[1:], True)]))
+    return pd.DataFrame(rows, columns=SPANS.names)
+
+
+@F.pandas_udf(KEPT)
+def without_spans(text: pd.Series, begin: pd.Series, end: pd.Series) -> pd.DataFrame:
+    """The bytes outside all spans (in order and apart), the number of bytes inside, and of spans."""
+    return pd.DataFrame([(b"".join(t[i:j] for i, j in zip([0, *e], [*b, len(t)])), int((e - b).sum()), len(b))
+                         for t, b, e in zip(text, begin, end)], columns=KEPT.names)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -306,16 +410,25 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     spans = (repeated_spans(texts).groupBy(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__hash"))
-             .agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("__spans")))
-    df = (docs.withColumn("__text_hash", F.xxhash64("text"))
-          .join(spans, F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("__text_hash") == F.col("__hash")), "left"))
+             .agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("s"))
+             .select("__doc", "__hash", united("s.begin", "s.end").alias("__spans")))
+    spans = written(spans, "document_spans")
+    # Only texts that may have spans are shuffled to meet them.
+    shared = docs.sparkSession.sparkContext.broadcast(hash_mask(spans.select(F.xxhash64("__doc", "__hash"))))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(document: pd.Series) -> pd.Series:
+        return pd.Series(in_mask(shared.value, document.to_numpy().view(np.uint64)))
+    df = docs.withColumn("__hash_of_text", F.xxhash64("text"))
+    df = df.withColumn("__may_repeat", may_repeat(F.xxhash64(F.col("doc_id").cast("long"), "__hash_of_text")))
+    met = (df.filter("__may_repeat")
+           .join(spans, F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("__hash_of_text") == F.col("__hash")), "left"))
     none = F.array().cast("array<long>")
-    cut = without_spans(F.when(F.col("__spans").isNotNull(), text).otherwise("").cast("binary"),
-                        F.coalesce("__spans.begin", none), F.coalesce("__spans.end", none))
-    return (df.withColumn("__cut", cut).withColumns({
-        "kept": F.when(F.col("__spans").isNull(), text.cast("binary")).otherwise(F.col("__cut.kept")),
-        "n_bytes": F.octet_length(text).cast("long"), "n_removed": F.col("__cut.n_removed"), "n_spans": F.col("__cut.n_spans")})
-        .drop("__text_hash", "__doc", "__hash", "__spans", "__cut"))
+    met = met.withColumn("__cut", without_spans(text.cast("binary"), F.coalesce("__spans.begin", none), F.coalesce("__spans.end", none)))
+    n_bytes, zero = F.octet_length(text).cast("long"), F.lit(0).cast("long")
+    met = met.withColumns({"kept": F.col("__cut.kept"), "n_bytes": n_bytes, "n_removed": F.col("__cut.n_removed"), "n_spans": F.col("__cut.n_spans")})
+    rest = df.filter("NOT __may_repeat").withColumns({"kept": text.cast("binary"), "n_bytes": n_bytes, "n_removed": zero, "n_spans": zero})
+    return rest.unionByName(met.drop("__doc", "__hash", "__spans", "__cut")).drop("__hash_of_text", "__may_repeat")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

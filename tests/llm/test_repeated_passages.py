@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reachlens.llm import repeated_passages as rp
 from reachlens.llm.frames import documents
@@ -51,7 +53,6 @@ def test_equals_plain_python(spark, texts, monkeypatch, slice_bytes):
 
 
 def test_keys_with_many_variants_are_compared_window_by_window(spark, texts):
-    from pyspark.sql import functions as F
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("text_hash", F.xxhash64("text"))
 
     def covered(df) -> set:
@@ -71,6 +72,21 @@ def test_missing_and_repeated_ids_and_empty_table(spark):
     assert rp.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_without_repeats_are_not_shuffled(spark):
+    """Disk is taken for small numbers about each text, and for the few texts that lose something."""
+    rng = np.random.default_rng(6)
+    texts = [bytes(rng.integers(48, 112, 4000).astype(np.uint8)).decode() for _ in range(800)]
+    docs = spark.createDataFrame([*enumerate(texts), (900, texts[3][:500] + texts[4][:500])], "doc_id long, text string")
+    folders = [Path(d.getPath()) for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffled() -> set[Path]:
+        return {f for d in folders for f in d.glob("*/shuffle_*.data")}
+    before = shuffled()
+    rows = rp.without_repeats(docs).filter("n_removed > 0").select("doc_id", "n_removed", F.length("kept")).collect()
+    assert [tuple(r) for r in rows] == [(900, 1000, 0)]
+    assert sum(f.stat().st_size for f in shuffled() - before) < 0.5 * 4000 * len(texts)
+
+
 def test_merging_sorts_the_suffixes_of_both_shards():
     rng = np.random.default_rng(4)
     data = rng.integers(97, 99, 2000).astype(np.uint8)
