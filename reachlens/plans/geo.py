poi_category_reach_report: count devices where their sightings already lie

Symptom: The report shuffled 133 MB to read a 0.05 GB table, most of it after sightings had met the POI codes.
Evidence: Each sighting becomes about twelve (level, code) rows, and all 3.3 million of them were shuffled with their device id to count devices.
Fix: Drop sightings outside POI cells before the first shuffle, partition the distinct rest by device and month, and match codes there, one level at a time; only counts are shuffled afterwards. The POI catalogue, which does not grow with snapshots, is broadcast.
Effect: at 1 GB of input CPU 341 -> 331 s, shuffle 1.84 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 1960 -> 856 s, shuffle 8.82 -> 1.38 GB, spill 6.71 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 95 -> 14 s, peak JVM execution memory of a task 2181 -> 1343 MB; with hot keys, at 1 GB of input CPU 305 -> 287 s, shuffle 1.54 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -48,14 +48,20 @@ def poi_category_reach(months: DataFrame, poi: DataFrame, taxonomy: DataFrame, p
     """Distinct devices seen in the cells of POIs, per period and category code at levels 1-4.
 
     Every (period, level, code) of the catalogue appears, with reach 0 when no
-    device was seen; codes are named from the taxonomy.
+    device was seen; codes are named from the taxonomy.  The POI catalogue is
+    broadcast: it does not grow with the snapshots.
     """
     if precision not in (6, 7, 8):
         raise ValueError("precision must be 6, 7 or 8")
-    sightings = gps_cells(months, precision).distinct()
-    codes = poi_cells(poi, precision).join(poi_levels(poi, taxonomy).select("unique_id", "level", "code"),
-                                           "unique_id").select("cell", "level", "code").distinct()
-    counts = reach_by(sightings.join(codes, "cell"), ["period", "level", "code"])
+    places = poi_cells(poi, precision)
+    codes = places.join(poi_levels(poi, taxonomy).select("unique_id", "level", "code"),
+                        "unique_id").select("cell", "level", "code").distinct()
+    # One partition holds all cells of a device and month, so its many codes are never shuffled, only their counts.
+    # Repeats collapse before: a busy id brings no more rows than the catalogue has cells.
+    sightings = restrict_to(gps_cells(months, precision), F.broadcast(places), "cell").distinct().repartition("period", "ifa")
+    # Level by level, a task holds the codes of one level at a time.
+    counts = union_all([reach_by(sightings.join(F.broadcast(codes.filter(F.col("level") == level)), "cell"),
+                                 ["period", "level", "code"]) for level in (1, 2, 3, 4)])
     grid = period_grid(code_names(poi, taxonomy), periods)
     return (grid.join(counts, ["period", "level", "code"], "left")
             .select("period", "level", "code", "name", F.coalesce("reach", F.lit(0)).cast("long").alias("reach")))

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from reachlens.plans import apps, audiences, carriers, devices, geo, quality, travel
+from warehouse import made
 
 JOBS = [geo.poi_footfall, geo.area_reach, geo.cell_activity, geo.hourly_poi_reach, geo.geofence_join,
         apps.app_category_reach, apps.top_apps, apps.lifestage_reach, carriers.carrier_share,
@@ -50,3 +51,23 @@ def test_period_filter_reaches_the_scan(spark, sf001):
     (apps.daypart_persona, "device_days", 2)], ids=lambda x: getattr(x, "__name__", str(x)))
 def test_snapshots_are_not_scanned_again(spark, sf001, job, table, scans):
     assert len(re.findall(rf"Location: .*{table}", plan_of(job(spark, sf001)))) == scans
+
+
+def test_poi_report_shuffles_sightings_but_not_their_codes(spark):
+    # Made-up rows: repeated ids and sightings, the id of hidden devices, unusable ids, places without a cell, a repeated place.
+    hidden = "00000000-0000-0000-0000-000000000000"
+    seen = [("a", "202401", ["aaaaaa1", "aaaaaa2", "bbbbbb1"]), ("a", "202401", ["aaaaaa1", None]), ("a", "202402", ["bbbbbb1"]),
+            (hidden, "202401", ["aaaaaa1"]), (hidden, "202401", ["aaaaaa1", "cccccc1"]), ("NULL", "202401", ["aaaaaa1"]),
+            ("", "202401", ["aaaaaa1"]), (None, "202401", ["aaaaaa1"]), ("b", "202402", None), ("c", "202402", []), ("d", "202402", ["aaaaa"])]
+    pois = [("p1", "FNB_01_01_001", "aaaaaa999"), ("p2", "FNB_01_01_002", "aaaaaa111"), ("p3", "FNB_01_02_001", "bbbbbb111"),
+            ("p3", "FNB_01_02_001", "bbbbbb111"), ("p4", "RET_01_01_001", None), ("p5", "RET_01_01_001", "aaaaa"), ("p6", None, "aaaaaa111")]
+    t = made(spark, device_months=[{"ifa": i, "period": p, "gps": g and [{"geohash": h} for h in g]} for i, p, g in seen],
+             poi_master=[{"unique_id": i, "level_id": c, "geohash9": g} for i, c, g in pois], poi_taxonomy=[{"level_id": "FNB_01_01_001", "l1_name": "Food"}])
+    report = geo.poi_category_reach(t.months(), t.poi_master, t.poi_taxonomy, ["202401", "202402"])
+    rows = {(r["period"], r["code"]): r["reach"] for r in report.collect() if r["code"]}
+    assert {k: n for k, n in rows.items() if n} == {
+        ("202401", "FNB"): 2, ("202401", "FNB_01"): 2, ("202401", "FNB_01_01"): 2, ("202401", "FNB_01_01_001"): 2, ("202401", "FNB_01_01_002"): 2,
+        ("202401", "FNB_01_02"): 1, ("202401", "FNB_01_02_001"): 1,
+        ("202402", "FNB"): 1, ("202402", "FNB_01"): 1, ("202402", "FNB_01_02"): 1, ("202402", "FNB_01_02_001"): 1}
+    assert len(rows) == 2 * 11
+    assert not re.search(r"hashpartitioning\([^)]*code#[^)]*ifa#", plan_of(report))
