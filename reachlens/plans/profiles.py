period_market_report: label facts before they are shuffled

Symptom: Reporting on 0.09 GB of snapshots shuffled 538 MB; 278 MB of that lay out the snapshot folders that the report reads, the rest was the report's own.
Evidence: Facts about devices went through up to three shuffles: to drop repeats, to meet the app lookups, and to count devices per value.
Fix: Broadcast the app lookups, which do not grow with the snapshots, and label facts where they are read; one shuffle then both drops repeats and counts.
Effect: at 1 GB of input CPU 681 -> 615 s, shuffle 4.71 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 269 MB; at 6 GB of input CPU 2858 -> 2255 s, shuffle 28.10 -> 21.53 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.40 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 736 -> 613 s, shuffle 4.39 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 269 MB.

@@ -3,7 +3,8 @@
 A report reads its snapshots once: every value a row shows becomes a (device,
 kind, value) fact, and repeated facts collapse before anything is shuffled, so
 a busy id costs no more than its distinct values.  Only then do facts meet the
-audience and the lookups that name categories, life stages and districts.
+audience and the lookups that name categories, life stages and districts; the
+market report, without an audience, labels them first and shuffles them once.
 """
 
 from __future__ import annotations
@@ -26,14 +27,19 @@ from reachlens.sources.tables import scan_snapshots
 
 
 def shown_values(snap: DataFrame, single: Mapping[str, Column], several: Mapping[str, Column],
-                 keep: Sequence[str] = ("ifa",)) -> DataFrame:
-    """Distinct (keep..., kind, value) of valid rows; ``several`` holds arrays of values.  NULL values are dropped."""
+                 keep: Sequence[str] = ("ifa",), repeats: bool = False) -> DataFrame:
+    """Distinct (keep..., kind, value) of valid rows; ``several`` holds arrays of values.  NULL values are dropped.
+
+    With ``repeats`` facts stay as often as they occur, for callers that
+    collapse them later: that takes one shuffle less.
+    """
     def fact(kind: str) -> Callable[[Column], Column]:
         return lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))
 
     facts = F.concat(F.array(*[fact(k)(v) for k, v in single.items()]),
                      *[F.transform(v, fact(k)) for k, v in several.items()])
-    return valid_snap(snap).select(*keep, F.inline(facts)).filter(F.col("value").isNotNull()).distinct()
+    shown = valid_snap(snap).select(*keep, F.inline(facts)).filter(F.col("value").isNotNull())
+    return shown if repeats else shown.distinct()
 
 
 def with_labels(facts: DataFrame, labels: DataFrame, hidden: Sequence[str]) -> DataFrame:
@@ -102,12 +108,14 @@ def period_market_report(spark: SparkSession, lake: str, periods: Sequence[str],
     snaps = [scan_snapshots(spark, lake, dataset, country, k, folder) for k in kinds if k]
     facts = sets.union_all([shown_values(s, {"vendor": F.col("device.device_vendor"), "model": F.col("device.device_model")},
                                          {"app": field_array("app", "asn"), "bundle": field_array("app", "bundle")},
-                                         keep=("period", "ifa")) for s in snaps])
+                                         keep=("period", "ifa"), repeats=True) for s in snaps])
     stages = read_csv(spark, app_lifestages, SCHEMAS["app_lifestages"])
     labels = read_csv(spark, app_master, SCHEMAS["app_master"]).join(stages, "app_lifestage_id").select(
         F.lit("bundle").alias("kind"), F.col("bundle").alias("value"), F.lit("lifestage").alias("section"),
         F.col("lifestage_name").alias("label"))
-    shown = with_labels(facts, labels, hidden=("bundle",)).withColumn("value", F.trim("value"))
+    # The app lookups do not grow with the snapshots.  Broadcast, they label facts where these are read,
+    # so that devices and values are shuffled once, to be counted.
+    shown = with_labels(facts, F.broadcast(labels), hidden=("bundle",)).withColumn("value", F.trim("value"))
     reach = reach_by(shown.filter(~F.lower("value").isin("", "null")), ["period", "section", "value"])
     w = Window.partitionBy("period", "section").orderBy(F.desc("reach"), "value")
     kept = F.create_map(*[F.lit(x) for pair in sections.items() for x in pair])[F.col("section")]

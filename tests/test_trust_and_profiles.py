@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -96,3 +98,23 @@ def test_market_report_of_stored_periods(spark, scratch):
         ("20240102", "vendor", 1, "Bolt", 1), ("20240102", "app", 1, "Ex", 1), ("20240102", "lifestage", 1, "Student", 1)}
     with pytest.raises(AnalysisException):
         report("202401", "202402")
+
+
+def test_market_report_shuffles_devices_once(spark, scratch):
+    def month(ifa: str | None, *apps: tuple[str | None, str | None]) -> dict:
+        return {"ifa": ifa, "device": None, "app": [{"bundle": b, "asn": a} for b, a in apps]}
+
+    hidden = "00000000-0000-0000-0000-000000000000"
+    rows = [month("a", ("x", "Ex"), ("x", "Ex"), ("y", " Ex")), month("a", ("x", "Ex")), month(hidden, ("y", "Why")), month(hidden, ("y", "Why")),
+            month("b", ("unlisted", "Un"), (None, None), ("X", "")), month(None, ("x", "Ex")), month("", ("x", "Ex")), {"ifa": "c", "app": None}]
+    for kind, name, period in (("monthly", "device_months", "202401"), ("daily", "device_days", "20240101")):
+        spark.createDataFrame([r | {"period": period} for r in rows], SCHEMAS[name]).drop("period").write.parquet(f"{scratch}/ids/{kind}/QZ/{period}")
+    listed = [{"bundle": b, "app_lifestage_id": s} for b, s in (("x", 1), ("x", 1), ("x", 2), ("y", 1), ("y", 3), ("y", None), (None, 1))]
+    stages = [{"app_lifestage_id": i, "lifestage_name": n} for i, n in ((1, "Student"), (2, "Parent"), (3, None))]
+    write_csv(spark.createDataFrame(listed, SCHEMAS["app_master"]), f"{scratch}/app_master")
+    write_csv(spark.createDataFrame(stages, SCHEMAS["app_lifestages"]), f"{scratch}/app_lifestages")
+    report = profiles.period_market_report(spark, scratch, ["202401", "20240101"], f"{scratch}/app_master", f"{scratch}/app_lifestages")
+    assert {tuple(r) for r in report.collect()} == {(p, *r) for p in ("202401", "20240101") for r in [
+        ("app", 1, "Ex", 1), ("app", 2, "Un", 1), ("app", 3, "Why", 1), ("lifestage", 1, "Student", 2), ("lifestage", 2, "Parent", 1)]}
+    plan = report._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"hashpartitioning\([^)]*ifa#", plan)) == 1
